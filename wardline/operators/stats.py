@@ -122,7 +122,8 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
             denom = F.stddev_samp(xa) * F.stddev_samp(xb)
             r = F.when((n >= 2) & (denom > 0), cov / denom)
             # Clamp rounding noise so the diagonal and near-perfect pairs stay within [-1, 1].
-            r = F.when(F.lit(a == b) & r.isNotNull(), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+            clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+            r = F.when(r.isNotNull(), F.lit(1.0) if a == b else clamped)
             aggs.append(r.alias(f"{a}\u0001{b}"))
     wide = df.agg(*aggs)
     pairs = []

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions import overall_risk
 from wardline.operators import rollups, stats
-from wardline.plans import common
+from wardline.plans import common, sql_text
 
 # Master metrics whose z-scores average into the composite strain score.
 STRAIN_METRICS = ["total_manual_minutes", "avg_overbooking", "avg_wait_days", "noshow_rate", "error_rate"]
@@ -114,3 +114,107 @@ def driver_outcome_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
         "department_id", "department_name", "manual_workload_multiplier", "total_manual_minutes",
         "base_wait_days", "avg_wait_days", "annual_budget", "composite_strain_score",
     )
+
+
+# Reference SQL (over the raw tables as views) stating what the department jobs return.
+_CLEAN_CTES = (
+    f"cleaned_tasks AS ({sql_text.CLEANED_WORKFLOW_TASKS}), "
+    f"cleaned_providers AS ({sql_text.CLEANED_PROVIDERS}), "
+    f"cleaned_appointments AS ({sql_text.CLEANED_APPOINTMENTS})"
+)
+_ROLLUP_CTES = """
+workflow AS (
+  SELECT department_id, sum(manual_minutes) AS total_manual_minutes, avg(manual_minutes) AS avg_manual_minutes,
+         count(*) AS task_count, avg(CASE WHEN error_flag = 'Y' THEN 1 ELSE 0 END) AS error_rate
+  FROM cleaned_tasks WHERE department_id IS NOT NULL GROUP BY department_id),
+provider AS (
+  SELECT department_id, avg(overbooking_index) AS avg_overbooking, avg(high_admin_strain_flag) AS strain_rate,
+         count(*) AS provider_count
+  FROM cleaned_providers WHERE department_id IS NOT NULL GROUP BY department_id),
+appointment AS (
+  SELECT department_id, avg(wait_days) AS avg_wait_days,
+         avg(CASE WHEN status = 'No Show' THEN 1 ELSE 0 END) AS noshow_rate, count(*) AS appt_count
+  FROM cleaned_appointments GROUP BY department_id)
+"""
+_MASTER_CTE = """
+master AS (
+  SELECT d.department_id, d.department_name, d.location, d.annual_budget, d.base_wait_days,
+         d.manual_workload_multiplier, d.claim_denial_risk, d.lab_delay_risk,
+         w.total_manual_minutes, w.avg_manual_minutes, w.task_count, w.error_rate,
+         p.avg_overbooking, p.strain_rate, p.provider_count,
+         a.avg_wait_days, a.noshow_rate, a.appt_count
+  FROM departments d
+  LEFT JOIN workflow w ON w.department_id = d.department_id
+  LEFT JOIN provider p ON p.department_id = d.department_id
+  LEFT JOIN appointment a ON a.department_id = d.department_id)
+"""
+
+
+def _strain_cte() -> str:
+    stats_cols = ", ".join(
+        f"avg({m}) AS m_{m}, stddev_samp({m}) AS s_{m}, count({m}) AS n_{m}" for m in STRAIN_METRICS
+    )
+    zs = [f"CASE WHEN n_{m} >= 2 AND s_{m} > 0 THEN ({m} - m_{m}) / s_{m} END" for m in STRAIN_METRICS]
+    total = " + ".join(f"coalesce({z}, 0.0)" for z in zs)
+    count = " + ".join(f"(CASE WHEN ({z}) IS NOT NULL THEN 1 ELSE 0 END)" for z in zs)
+    return (
+        f"strain_stats AS (SELECT {stats_cols} FROM master), "
+        f"scored AS (SELECT master.*, CASE WHEN ({count}) > 0 THEN ({total}) / ({count}) END "
+        f"AS composite_strain_score FROM master, strain_stats)"
+    )
+
+
+WORKFLOW_ROLLUP_SQL = f"WITH {_CLEAN_CTES}, {_ROLLUP_CTES} SELECT * FROM workflow"
+PROVIDER_ROLLUP_SQL = f"WITH {_CLEAN_CTES}, {_ROLLUP_CTES} SELECT * FROM provider"
+APPOINTMENT_ROLLUP_SQL = f"WITH {_CLEAN_CTES}, {_ROLLUP_CTES} SELECT * FROM appointment"
+DEPARTMENT_MASTER_SQL = f"WITH {_CLEAN_CTES}, {_ROLLUP_CTES}, {_MASTER_CTE} SELECT * FROM master"
+
+STRAIN_RANKING_SQL = f"""
+WITH {_CLEAN_CTES}, {_ROLLUP_CTES}, {_MASTER_CTE}, {_strain_cte()}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY composite_strain_score DESC NULLS LAST, department_id) AS INTEGER) AS rank,
+         department_id, department_name, composite_strain_score,
+         total_manual_minutes, avg_overbooking, avg_wait_days, noshow_rate, error_rate
+  FROM scored) r
+WHERE rank <= 10
+"""
+
+DRIVER_OUTCOME_PAIRS_SQL = f"""
+WITH {_CLEAN_CTES}, {_ROLLUP_CTES}, {_MASTER_CTE}, {_strain_cte()}
+SELECT department_id, department_name, manual_workload_multiplier, total_manual_minutes,
+       base_wait_days, avg_wait_days, annual_budget, composite_strain_score
+FROM scored
+"""
+
+DEPARTMENT_RANKINGS_SQL = " UNION ALL ".join(
+    f"""SELECT '{m}' AS metric, department_id, department_name, CAST({expr} AS DOUBLE) AS value,
+       CAST(row_number() OVER (ORDER BY {expr} DESC NULLS LAST, department_id) AS INTEGER) AS position
+FROM departments"""
+    for m, expr in [
+        ("annual_budget", "annual_budget"),
+        ("base_wait_days", "base_wait_days"),
+        ("claim_denial_risk", "claim_denial_risk"),
+        ("lab_delay_risk", "lab_delay_risk"),
+        ("overall_risk", "(manual_workload_multiplier + claim_denial_risk + lab_delay_risk)"),
+    ]
+)
+
+
+def _correlation_sql(source: str, cols: list[str]) -> str:
+    parts = []
+    for a in cols:
+        for b in cols:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            xa = f"CASE WHEN {both} THEN CAST({a} AS DOUBLE) END"
+            xb = f"CASE WHEN {both} THEN CAST({b} AS DOUBLE) END"
+            denom = f"(stddev_samp({xa}) * stddev_samp({xb}))"
+            r = f"CASE WHEN count({xa}) >= 2 AND {denom} > 0 THEN covar_samp({xa}, {xb}) / {denom} END"
+            r = f"CASE WHEN ({r}) IS NULL THEN NULL ELSE {'1.0' if a == b else f'greatest(-1.0, least(1.0, {r}))'} END"
+            parts.append(f"SELECT '{a}' AS x, '{b}' AS y, {r} AS corr FROM {source}")
+    return " UNION ALL ".join(parts)
+
+
+DEPARTMENT_CORRELATIONS_SQL = _correlation_sql("departments", DEPARTMENT_ATTRIBUTES)
+MASTER_METRIC_CORRELATIONS_SQL = (
+    f"WITH {_CLEAN_CTES}, {_ROLLUP_CTES}, {_MASTER_CTE} " + _correlation_sql("master", MASTER_CORRELATION_METRICS)
+)
