@@ -12,6 +12,7 @@ from wardline.functions.dates import (
     elapsed_days,
     month_of,
     parse_dates,
+    with_parsed_dates,
 )
 from wardline.functions.numbers import (
     coerce_decimal,
@@ -57,4 +58,5 @@ __all__ = [
     "round_half_even",
     "strip_ws",
     "title_case",
+    "with_parsed_dates",
 ]

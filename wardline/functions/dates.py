@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.text import strip_ws
@@ -37,31 +37,56 @@ _DATE_TIME = r"^(.+?)(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def parse_dates(col: Column | str, formats: list[str] | None = None) -> Column:
-    """Read mixed-form date text as ``timestamp_ntz``; unreadable or impossible dates give null.
-
-    The text is trimmed of Unicode white space. The date part is read by the
-    first matching form; a time of day, when present, must be a real time
-    (hour 0-23, minutes and seconds 0-59) or the value is unreadable.
-    """
+def _date_parts(col: Column | str) -> tuple[Column, Column, Column, Column]:
+    """Date text and hour, minute, second (0 when absent) of trimmed date-time text."""
     s = strip_ws(col)
     day_text = F.regexp_extract(s, _DATE_TIME, 1)
-    hour = F.regexp_extract(s, _DATE_TIME, 2)
-    minute = F.regexp_extract(s, _DATE_TIME, 3)
-    second = F.regexp_extract(s, _DATE_TIME, 4)
+    nums = []
+    for group in (2, 3, 4):
+        part = F.regexp_extract(s, _DATE_TIME, group)
+        nums.append(F.when(part != "", part.cast("int")).otherwise(F.lit(0)))
+    return day_text, nums[0], nums[1], nums[2]
+
+
+def _compose(day_text: Column, h: Column, m: Column, sec: Column, formats: list[str] | None) -> Column:
     attempts = []
     for fmt in formats or DATE_FORMATS:
         parsed = F.try_to_date(day_text, fmt)
         start = _FORM_START.get(fmt)
         attempts.append(F.when(day_text.rlike(start), parsed) if start else parsed)
     day = F.coalesce(*attempts)
-    h = F.when(hour != "", hour.cast("int")).otherwise(F.lit(0))
-    m = F.when(minute != "", minute.cast("int")).otherwise(F.lit(0))
-    sec = F.when(second != "", second.cast("int")).otherwise(F.lit(0))
     valid_time = (h <= 23) & (m <= 59) & (sec <= 59)
     return F.when(valid_time, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), h, m, sec))
 
 
+def parse_dates(col: Column | str, formats: list[str] | None = None) -> Column:
+    """Read mixed-form date text as ``timestamp_ntz``; unreadable or impossible dates give null.
+
+    The text is trimmed of Unicode white space. The date part is read by the
+    first matching form; a time of day, when present, must be a real time
+    (hour 0-23, minutes and seconds 0-59) or the value is unreadable.
+    """
+    return _compose(*_date_parts(col), formats)
+
+
+def with_parsed_dates(df: DataFrame, columns: dict[str, str], formats: list[str] | None = None) -> DataFrame:
+    """Add parsed timestamps ``{output: source text column}``, as :func:`parse_dates` reads them.
+
+    The date text and time parts are projected first and then parsed, so each
+    regular expression runs once per value and the generated code stays small
+    enough for whole-stage code generation.
+    """
+    parts = {}
+    for out, src in columns.items():
+        for name, expr in zip(("day", "h", "m", "s"), _date_parts(src)):
+            parts[f"__{out}__{name}"] = expr
+    staged = df.withColumns(parts)
+    parsed = {
+        out: _compose(*[F.col(f"__{out}__{n}") for n in ("day", "h", "m", "s")], formats) for out in columns
+    }
+    return staged.withColumns(parsed).drop(*parts)
+
+
 def elapsed_days(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour days from ``start`` to ``end``, rounded down (so possibly negative)."""
     a = F.col(start) if isinstance(start, str) else start

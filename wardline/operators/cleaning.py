@@ -21,9 +21,9 @@ from wardline.functions import (
     normalize_postal_code,
     normalize_status,
     normalize_task_type,
-    parse_dates,
     strip_ws,
     title_case,
+    with_parsed_dates,
 )
 
 APPOINTMENT_COLUMNS = [
@@ -49,15 +49,19 @@ MINUTES_RANGE = (0.0, 720.0)
 STRAIN_OVERBOOKING_THRESHOLD = 1.5
 
 
+def _with_appointment_dates(raw: DataFrame) -> DataFrame:
+    return with_parsed_dates(raw, {"_scheduled": "scheduled_date", "_appointment": "appointment_date"})
+
+
 def _normalized_exprs() -> dict[str, F.Column]:
-    """Normalising expression per appointment column, over the raw columns."""
+    """Normalising expression per appointment column, over raw columns plus parsed dates."""
     return {
         "appointment_id": F.col("appointment_id"),
         "patient_id": normalize_patient_id("patient_id"),
         "provider_id": F.col("provider_id"),
         "department_id": F.col("department_id"),
-        "scheduled_date": parse_dates("scheduled_date"),
-        "appointment_date": parse_dates("appointment_date"),
+        "scheduled_date": F.col("_scheduled"),
+        "appointment_date": F.col("_appointment"),
         "visit_type": F.col("visit_type"),
         "wait_days": F.when(F.col("wait_days") >= 0, F.col("wait_days")),
         "status": normalize_status("status"),
@@ -68,7 +72,7 @@ def _normalized_exprs() -> dict[str, F.Column]:
 
 def normalize_appointments(raw: DataFrame) -> DataFrame:
     """Raw appointment rows with ids, dates, wait and status normalised (nothing dropped)."""
-    return raw.select(*[e.alias(c) for c, e in _normalized_exprs().items()])
+    return _with_appointment_dates(raw).select(*[e.alias(c) for c, e in _normalized_exprs().items()])
 
 
 def clean_appointments(raw: DataFrame) -> DataFrame:
@@ -95,7 +99,11 @@ def appointment_rejects(raw: DataFrame) -> DataFrame:
     Together with :func:`clean_appointments` every raw row is accounted for once.
     """
     reason = _reject_reason(_normalized_exprs())
-    return raw.select(*APPOINTMENT_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return (
+        _with_appointment_dates(raw)
+        .select(*APPOINTMENT_COLUMNS, reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
 
 
 def clean_patients(raw: DataFrame) -> DataFrame:
@@ -114,13 +122,14 @@ def clean_patients(raw: DataFrame) -> DataFrame:
         "chronic_hypertension",
     ).dropDuplicates()
     unknown = F.lit("Unknown")
+    trimmed = with_parsed_dates(trimmed, {"_dob": "dob", "_registration": "registration_date"})
     return trimmed.select(
         "patient_id",
         F.coalesce(title_case("first_name"), unknown).alias("first_name"),
         F.coalesce(title_case("last_name"), unknown).alias("last_name"),
         normalize_gender("gender").alias("gender"),
-        parse_dates("dob").alias("dob"),
-        parse_dates("registration_date").alias("registration_date"),
+        F.col("_dob").alias("dob"),
+        F.col("_registration").alias("registration_date"),
         F.coalesce(normalize_postal_code("postal_code"), unknown).alias("postal_code"),
         F.coalesce(F.col("region"), unknown).alias("region"),
         F.coalesce(F.col("insurance_type"), unknown).alias("insurance_type"),
@@ -175,9 +184,11 @@ def clean_workflow_tasks(raw: DataFrame) -> DataFrame:
     """
     lo, hi = MINUTES_RANGE
     plausible = raw.where(F.col("manual_minutes").between(lo, hi) & ~F.isnan("manual_minutes"))
-    distinct_rows = plausible.dropDuplicates()
-    created = parse_dates("created_date")
-    completed = parse_dates("completed_date")
+    distinct_rows = with_parsed_dates(
+        plausible.dropDuplicates(), {"_created": "created_date", "_completed": "completed_date"}
+    )
+    created = F.col("_created")
+    completed = F.col("_completed")
     return distinct_rows.select(
         "task_id",
         "department_id",

@@ -50,9 +50,17 @@ def output_path(spark: SparkSession, source_dir: str, name: str) -> str:
     return f"{output_root(spark)}/{dataset_tag(source_dir)}/{name}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for reliable checkpoints.
+
+    The cluster names it in ``spark.checkpoint.dir``; only when neither that
+    setting nor the context's folder is set does this fall back to a
+    ``_checkpoints`` folder under :func:`output_root`.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    sc.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
+    return sc.getCheckpointDir()
