@@ -7,6 +7,8 @@ one shuffle keyed on the row or id being de-duplicated.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from wardline.functions import (
     title_case,
     with_parsed_dates,
 )
+from wardline.operators.tables import filter_computed
 
 APPOINTMENT_COLUMNS = [
     "appointment_id", "patient_id", "provider_id", "department_id", "scheduled_date",
@@ -77,7 +80,9 @@ def normalize_appointments(raw: DataFrame) -> DataFrame:
 
 def clean_appointments(raw: DataFrame) -> DataFrame:
     """Normalise appointments and drop every row with a missing value; repeats stay."""
-    return normalize_appointments(raw).na.drop(how="any")
+    normalized = normalize_appointments(raw)
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in APPOINTMENT_COLUMNS])
+    return filter_computed(normalized, complete)
 
 
 def _reject_reason(norm: dict[str, F.Column]) -> F.Column:
@@ -99,11 +104,8 @@ def appointment_rejects(raw: DataFrame) -> DataFrame:
     Together with :func:`clean_appointments` every raw row is accounted for once.
     """
     reason = _reject_reason(_normalized_exprs())
-    return (
-        _with_appointment_dates(raw)
-        .select(*APPOINTMENT_COLUMNS, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    tagged = _with_appointment_dates(raw).select(*APPOINTMENT_COLUMNS, reason.alias("reason"))
+    return filter_computed(tagged, F.col("reason").isNotNull())
 
 
 def clean_patients(raw: DataFrame) -> DataFrame:

@@ -45,3 +45,16 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """The first ``k`` rows in ``order``, numbered from 1 (Spark plans this as a take-ordered)."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that ``df`` computes, evaluating each computation once.
+
+    Catalyst normally pushes a filter below the projection that computes its
+    columns by copying the computing expressions into the filter, so costly
+    expressions (date parsing, regular expressions) run twice and the
+    generated code can exceed the JVM method limit. A non-deterministic column
+    in the projection keeps the filter above it.
+    """
+    marked = df.withColumn("_keep_above", F.rand(0))
+    return marked.where(condition & (F.col("_keep_above") >= 0)).drop("_keep_above")

@@ -18,7 +18,7 @@ from wardline.functions import (
 )
 from wardline.functions.dates import AGE_BANDS
 from wardline.operators import history, stats, tables
-from wardline.plans import common
+from wardline.plans import common, sql_text
 
 HISTOGRAM_BINS = 30
 # Reference date for patient ages in the age-band profile.
@@ -348,3 +348,212 @@ def approx_manual_minutes_quantiles_job(spark: SparkSession, source_dir: str) ->
 
 
 
+
+
+# Reference SQL (over the raw tables as views) stating what each report returns.
+def _with(*ctes: str) -> str:
+    bodies = {
+        "appointments_clean": sql_text.CLEANED_APPOINTMENTS,
+        "report_appointments": "SELECT DISTINCT * FROM appointments_clean",
+        "patients_clean": sql_text.CLEANED_PATIENTS,
+        "providers_clean": sql_text.CLEANED_PROVIDERS,
+        "tasks_clean": sql_text.CLEANED_WORKFLOW_TASKS,
+        "training": """
+            SELECT t.task_id, t.department_id, d.department_name, t.task_type, t.system_used, t.manual_minutes,
+                   d.manual_workload_multiplier, d.claim_denial_risk, t.processing_days,
+                   CASE WHEN t.error_flag = 'Y' THEN 1 ELSE 0 END AS error_target
+            FROM tasks_clean t LEFT JOIN departments d ON d.department_id = t.department_id
+            WHERE t.error_flag IN ('Y', 'N')""",
+        "task_summary": """
+            SELECT department_name, task_type, sum(manual_minutes) AS total_manual_minutes,
+                   count(*) AS task_count, avg(manual_minutes) AS avg_manual_minutes
+            FROM training WHERE department_name IS NOT NULL AND task_type IS NOT NULL
+            GROUP BY department_name, task_type""",
+        "history": """
+            SELECT *, CAST(row_number() OVER w - 1 AS BIGINT) AS past_appointments,
+                   CAST(coalesce(sum(CASE WHEN status = 'No Show' THEN 1 ELSE 0 END)
+                        OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS past_no_shows
+            FROM appointments_clean
+            WINDOW w AS (PARTITION BY patient_id ORDER BY appointment_date, appointment_id, ingested_at, status)""",
+    }
+    needs = {
+        "report_appointments": ["appointments_clean"],
+        "training": ["tasks_clean"],
+        "task_summary": ["tasks_clean", "training"],
+        "history": ["appointments_clean"],
+    }
+    order: list[str] = []
+    for c in ctes:
+        for dep in needs.get(c, []) + [c]:
+            if dep not in order:
+                order.append(dep)
+    return "WITH " + ", ".join(f"{name} AS ({bodies[name]})" for name in order) + " "
+
+
+_round = sql_text.round_even
+
+WAIT_SUMMARY_STATS_SQL = _with("report_appointments") + """
+SELECT count(wait_days) AS n, avg(wait_days) AS mean,
+       CASE WHEN count(wait_days) >= 2 THEN stddev_samp(wait_days) END AS std,
+       min(wait_days) AS min, quantile_cont(wait_days, 0.25) AS q1, quantile_cont(wait_days, 0.5) AS median,
+       quantile_cont(wait_days, 0.75) AS q3, max(wait_days) AS max
+FROM report_appointments"""
+
+WAIT_HISTOGRAM_SQL = _with("report_appointments") + f"""
+, rng AS (SELECT CASE WHEN min(wait_days) = max(wait_days) THEN min(wait_days) - 0.5 ELSE min(wait_days) END AS lo,
+                 CASE WHEN min(wait_days) = max(wait_days) THEN max(wait_days) + 0.5 ELSE max(wait_days) END AS hi
+          FROM report_appointments),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, lo + b * ((hi - lo) / {HISTOGRAM_BINS}.0) AS lower,
+                lo + (b + 1) * ((hi - lo) / {HISTOGRAM_BINS}.0) AS upper
+         FROM rng, range({HISTOGRAM_BINS}) t(b) WHERE lo IS NOT NULL),
+counts AS (SELECT CAST(least(floor((wait_days - lo) / ((hi - lo) / {HISTOGRAM_BINS}.0)), {HISTOGRAM_BINS - 1}) AS INTEGER) AS bin,
+                  count(*) AS c FROM report_appointments, rng GROUP BY 1)
+SELECT bins.bin, lower, upper, CAST(coalesce(c, 0) AS BIGINT) AS count FROM bins LEFT JOIN counts USING (bin)"""
+
+WAIT_BY_VISIT_TYPE_SQL = _with("report_appointments") + """
+, q AS (SELECT visit_type, count(wait_days) AS n, avg(wait_days) AS mean_wait,
+               quantile_cont(wait_days, 0.5) AS median_wait, quantile_cont(wait_days, 0.25) AS q1,
+               quantile_cont(wait_days, 0.75) AS q3
+        FROM report_appointments GROUP BY visit_type),
+w AS (SELECT a.visit_type, min(CASE WHEN wait_days >= q1 - 1.5 * (q3 - q1) THEN wait_days END) AS whisker_low,
+             max(CASE WHEN wait_days <= q3 + 1.5 * (q3 - q1) THEN wait_days END) AS whisker_high
+      FROM report_appointments a JOIN q USING (visit_type) GROUP BY a.visit_type),
+o AS (SELECT a.visit_type, count_if(wait_days < whisker_low OR wait_days > whisker_high) AS outliers
+      FROM report_appointments a JOIN w USING (visit_type) GROUP BY a.visit_type)
+SELECT q.visit_type, n, mean_wait, median_wait, q1, q3, whisker_low, whisker_high, outliers
+FROM q JOIN w USING (visit_type) JOIN o USING (visit_type)"""
+
+STATUS_MIX_SQL = _with("report_appointments") + """
+SELECT status, count(*) AS count, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM report_appointments WHERE status IS NOT NULL GROUP BY status"""
+
+VISIT_MIX_WITHIN_STATUS_SQL = _with("report_appointments") + f"""
+, s AS (SELECT DISTINCT status FROM report_appointments WHERE status IS NOT NULL),
+v AS (SELECT DISTINCT visit_type FROM report_appointments WHERE visit_type IS NOT NULL),
+c AS (SELECT status, visit_type, count(*) AS n FROM report_appointments GROUP BY status, visit_type),
+p AS (SELECT s.status, v.visit_type, CAST(coalesce(c.n, 0) AS BIGINT) AS count
+      FROM s CROSS JOIN v LEFT JOIN c ON c.status = s.status AND c.visit_type = v.visit_type)
+SELECT status, visit_type, count,
+       CASE WHEN sum(count) OVER (PARTITION BY status) > 0
+            THEN {_round('100.0 * count / sum(count) OVER (PARTITION BY status)')} ELSE 0.0 END AS pct
+FROM p"""
+
+_MONTHLY = """SELECT CAST(date_trunc('month', appointment_date) AS DATE) AS month, count(*) AS appointments
+FROM report_appointments GROUP BY 1"""
+
+MONTHLY_VOLUME_SQL = _with("report_appointments") + _MONTHLY
+
+MONTHLY_VOLUME_EXTREMES_SQL = _with("report_appointments") + f"""
+, m AS ({_MONTHLY})
+SELECT * FROM (SELECT 'peak' AS kind, month, appointments FROM m ORDER BY appointments DESC, month LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'lowest' AS kind, month, appointments FROM m ORDER BY appointments, month LIMIT 1)"""
+
+VISIT_TYPE_SUMMARY_SQL = _with("report_appointments") + f"""
+SELECT visit_type, count(*) AS volume, {_round('avg(wait_days)')} AS avg_wait_days,
+       {_round('100.0 * avg(future_no_show_flag)')} AS noshow_pct,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, visit_type) AS INTEGER) AS position
+FROM report_appointments GROUP BY visit_type"""
+
+PATIENT_APPOINTMENT_HISTORY_SQL = _with("history") + """
+SELECT appointment_id, patient_id, appointment_date, status, ingested_at, past_appointments, past_no_shows,
+       CASE WHEN past_appointments = 0 THEN 0.0 ELSE past_no_shows / past_appointments END AS past_no_show_rate
+FROM history"""
+
+COMORBIDITY_UTILIZATION_SQL = _with("appointments_clean", "patients_clean") + """
+, r AS (SELECT a.patient_id, a.visit_type, a.status,
+               CASE WHEN p.chronic_diabetes IS NULL OR p.chronic_hypertension IS NULL THEN NULL
+                    WHEN p.chronic_diabetes = 1 AND p.chronic_hypertension = 1 THEN 'Both'
+                    WHEN p.chronic_diabetes = 1 THEN 'Diabetes only'
+                    WHEN p.chronic_hypertension = 1 THEN 'Hypertension only' ELSE 'Neither' END AS segment
+        FROM appointments_clean a LEFT JOIN patients_clean p ON p.patient_id = a.patient_id),
+seg AS (SELECT segment, count(*) AS rows, avg(CASE WHEN status = 'No Show' THEN 1 ELSE 0 END) AS noshow,
+               count(DISTINCT patient_id) AS patients FROM r WHERE segment IS NOT NULL GROUP BY segment)
+SELECT r.segment, r.visit_type, count(*) / any_value(seg.rows) AS visit_share,
+       any_value(seg.noshow) AS segment_noshow_rate, any_value(seg.rows) / any_value(seg.patients) AS appts_per_patient
+FROM r JOIN seg USING (segment) GROUP BY r.segment, r.visit_type"""
+
+PATIENT_DEMOGRAPHICS_SQL = _with("patients_clean") + """
+SELECT attribute, value, count(*) AS patients FROM (
+  SELECT 'gender' AS attribute, gender AS value FROM patients_clean
+  UNION ALL SELECT 'region', region FROM patients_clean
+  UNION ALL SELECT 'chronic_diabetes', CAST(chronic_diabetes AS VARCHAR) FROM patients_clean
+  UNION ALL SELECT 'chronic_hypertension', CAST(chronic_hypertension AS VARCHAR) FROM patients_clean
+) l WHERE value IS NOT NULL GROUP BY attribute, value"""
+
+_AGE = sql_text.elapsed_days("dob", f"TIMESTAMP '{AGE_AS_OF:%Y-%m-%d %H:%M:%S}'") + " / 365.25"
+AGE_BAND_PROFILE_SQL = _with("patients_clean") + f"""
+, banded AS (SELECT CASE WHEN {_AGE} > 0 AND {_AGE} <= 18 THEN '0-18'
+                         WHEN {_AGE} > 18 AND {_AGE} <= 35 THEN '19-35'
+                         WHEN {_AGE} > 35 AND {_AGE} <= 50 THEN '36-50'
+                         WHEN {_AGE} > 50 AND {_AGE} <= 65 THEN '51-65'
+                         WHEN {_AGE} > 65 AND {_AGE} <= 120 THEN '65+' END AS age_band,
+                    chronic_diabetes, chronic_hypertension FROM patients_clean),
+bands AS (SELECT * FROM (VALUES ('0-18', 1), ('19-35', 2), ('36-50', 3), ('51-65', 4), ('65+', 5)) b(age_band, band_order))
+SELECT bands.age_band, CAST(band_order AS INTEGER) AS band_order, count(banded.age_band) AS patients,
+       avg(chronic_diabetes) AS diabetes_rate, avg(chronic_hypertension) AS hypertension_rate
+FROM bands LEFT JOIN banded USING (age_band) GROUP BY bands.age_band, band_order"""
+
+INSURANCE_BY_REGION_SQL = _with("patients_clean") + """
+, r AS (SELECT DISTINCT region FROM patients_clean WHERE region IS NOT NULL),
+i AS (SELECT DISTINCT insurance_type FROM patients_clean WHERE insurance_type IS NOT NULL),
+c AS (SELECT region, insurance_type, count(*) AS n FROM patients_clean GROUP BY region, insurance_type)
+SELECT r.region, i.insurance_type, CAST(coalesce(c.n, 0) AS BIGINT) AS patients
+FROM r CROSS JOIN i LEFT JOIN c ON c.region = r.region AND c.insurance_type = i.insurance_type"""
+
+PROVIDER_LOAD_BY_SPECIALTY_SQL = _with("providers_clean") + """
+, s AS (SELECT specialty, count(*) AS providers, avg(overbooking_index) AS avg_overbooking,
+               avg(provider_panel_size) AS avg_panel_size
+        FROM providers_clean WHERE specialty IS NOT NULL GROUP BY specialty)
+SELECT specialty, providers, avg_overbooking, avg_panel_size,
+       CAST(row_number() OVER (ORDER BY avg_overbooking ASC NULLS LAST, specialty) AS INTEGER) AS overbooking_position,
+       CAST(row_number() OVER (ORDER BY avg_panel_size DESC NULLS LAST, specialty) AS INTEGER) AS panel_position
+FROM s"""
+
+TOP_OVERBOOKED_DEPARTMENTS_SQL = _with("providers_clean") + f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY avg(overbooking_index) DESC NULLS LAST, department_id) AS INTEGER) AS rank,
+         department_id, avg(overbooking_index) AS avg_overbooking
+  FROM providers_clean WHERE department_id IS NOT NULL GROUP BY department_id) t
+WHERE rank <= {TOP_OVERBOOKED}"""
+
+TASK_TYPE_SUMMARY_SQL = _with("tasks_clean") + f"""
+SELECT task_type, count(*) AS tasks, sum(manual_minutes) AS total_manual_minutes,
+       {_round('avg(manual_minutes)')} AS avg_manual_minutes, {_round('avg(processing_days)')} AS avg_processing_days,
+       CAST(row_number() OVER (ORDER BY {_round('avg(manual_minutes)')} DESC, task_type) AS INTEGER) AS position_by_minutes
+FROM tasks_clean WHERE task_type IS NOT NULL GROUP BY task_type"""
+
+SYSTEM_SUMMARY_SQL = _with("tasks_clean") + f"""
+SELECT system_used, count(*) AS tasks, 100.0 * count(*) / sum(count(*)) OVER () AS pct,
+       sum(manual_minutes) AS total_manual_minutes, {_round('avg(manual_minutes)')} AS avg_manual_minutes,
+       {_round('avg(processing_days)')} AS avg_processing_days
+FROM tasks_clean WHERE system_used IS NOT NULL GROUP BY system_used"""
+
+ERROR_FLAG_COUNTS_SQL = _with("tasks_clean") + """
+SELECT attribute, value, count(*) AS count, 100.0 * count(*) / sum(count(*)) OVER (PARTITION BY attribute) AS pct
+FROM (SELECT 'error_flag' AS attribute, error_flag AS value FROM tasks_clean
+      UNION ALL SELECT 'task_type', task_type FROM tasks_clean) l
+WHERE value IS NOT NULL GROUP BY attribute, value"""
+
+ERROR_TRAINING_SET_SQL = _with("training") + "SELECT * FROM training"
+
+DEPARTMENT_TASK_SUMMARY_SQL = _with("task_summary") + "SELECT * FROM task_summary"
+
+DEPARTMENT_DRILLDOWN_SQL = _with("task_summary") + f"""
+SELECT task_type, total_manual_minutes, task_count, avg_manual_minutes,
+       CAST(row_number() OVER (ORDER BY total_manual_minutes DESC, task_type) AS INTEGER) AS position
+FROM task_summary
+WHERE department_name IN (SELECT department_name FROM departments WHERE department_id = {sql_text.q(DRILLDOWN_DEPARTMENT)})"""
+
+NOSHOW_TRAINING_SET_SQL = _with("history", "patients_clean", "providers_clean") + f"""
+SELECT * FROM (
+  SELECT h.appointment_id, h.patient_id, h.department_id, h.visit_type, p.insurance_type, h.wait_days,
+         CAST(floor({sql_text.elapsed_days('p.dob', 'h.appointment_date')} / 365.0) AS BIGINT) AS patient_age,
+         p.chronic_diabetes, p.chronic_hypertension, v.overbooking_index, v.high_admin_strain_flag,
+         h.past_appointments,
+         CASE WHEN h.past_appointments = 0 THEN 0.0 ELSE h.past_no_shows / h.past_appointments END AS past_no_show_rate,
+         h.future_no_show_flag
+  FROM history h
+  LEFT JOIN patients_clean p ON p.patient_id = h.patient_id
+  LEFT JOIN providers_clean v ON v.provider_id = h.provider_id AND v.department_id = h.department_id) t
+WHERE future_no_show_flag IS NOT NULL AND patient_age IS NOT NULL AND wait_days IS NOT NULL"""
