@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline import session
 from wardline.operators import cleaning
 from wardline.sources import raw as raw_io
-from wardline.sources.sinks import read_table, write_table
+from wardline.sources.sinks import write_table
 
 
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -45,12 +45,12 @@ def publish(df: DataFrame, spark: SparkSession, source_dir: str, name: str,
             partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the output table ``name`` and return the written table.
 
-    Reading the written table back cuts the lineage: later steps start from the
-    stored rows instead of recomputing them.
+    Each call writes a new committed version (see :mod:`wardline.sources.sinks`).
+    Reading the written version back cuts the lineage: later steps start from
+    the stored rows instead of recomputing them.
     """
-    path = session.output_path(spark, source_dir, name)
-    write_table(df, path, partition_by)
-    return read_table(spark, path)
+    path = write_table(df, session.output_path(spark, source_dir, name), partition_by)
+    return spark.read.parquet(path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

@@ -6,6 +6,9 @@ times; everything else is a plain Spark plan.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -21,7 +24,7 @@ from wardline import session
 from wardline.functions import feature_label
 from wardline.operators import evaluation, features, models
 from wardline.plans import common, reports
-from wardline.sources.sinks import write_csv, write_table
+from wardline.sources.sinks import latest_version_path, save_model, write_csv, write_table
 
 SEED = 42
 
@@ -42,6 +45,21 @@ WORKFLOW_TOP = 10
 NETWORK_ITERATIONS = 60
 
 
+@contextmanager
+def persisted(*frames: DataFrame):
+    """Keep ``frames`` in executor memory (spilling to disk) for the block, then release them.
+
+    MLlib and the evaluation pass over the same rows several times; without this
+    each pass would recompute cleaning, joins and history from the raw tables.
+    """
+    kept = [f.persist(StorageLevel.MEMORY_AND_DISK) for f in frames]
+    try:
+        yield kept if len(kept) > 1 else kept[0]
+    finally:
+        for f in kept:
+            f.unpersist()
+
+
 def _forest_classifier(trees: int = 50, depth: int = 12) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
                                   featureSubsetStrategy="sqrt", seed=SEED)
@@ -68,24 +86,21 @@ def train_error_driver_model_job(spark: SparkSession, source_dir: str) -> DataFr
 
     Also writes the department-by-task-type summary alongside the model.
     """
-    rows = error_rows(spark, source_dir).cache()
-    try:
+    with persisted(error_rows(spark, source_dir)) as rows:
         fitted = models.fit_pipeline(rows, ERROR_NUMERIC, ERROR_CATEGORICAL, _forest_classifier())
-    finally:
-        rows.unpersist()
     path = _model_path(spark, source_dir, "error_driver")
-    fitted.model.write().overwrite().save(path + "/pipeline")
+    save_model(fitted.model, path + "/pipeline")
     names = spark.createDataFrame([(i, n) for i, n in enumerate(fitted.feature_names)], "position int, feature string")
     write_table(names.coalesce(1), path + "/feature_names")
     imp = spark.createDataFrame(models.importances(fitted), "feature string, importance double")
-    write_table(imp.coalesce(1), session.output_path(spark, source_dir, "error_feature_importance"))
+    imp_path = write_table(imp.coalesce(1), session.output_path(spark, source_dir, "error_feature_importance"))
     summary = reports.department_task_summary(reports.error_training_set_job(spark, source_dir))
     write_csv(summary, path + "/department_task_summary_csv")
-    return spark.read.parquet(session.output_path(spark, source_dir, "error_feature_importance"))
+    return spark.read.parquet(imp_path)
 
 
 def load_error_driver_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    return PipelineModel.load(_model_path(spark, source_dir, "error_driver") + "/pipeline")
+    return PipelineModel.load(latest_version_path(spark, _model_path(spark, source_dir, "error_driver") + "/pipeline"))
 
 
 def error_driver_report(importance: DataFrame) -> DataFrame:
@@ -109,41 +124,33 @@ def error_driver_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _report_with_auc(scored: DataFrame) -> DataFrame:
-    report = evaluation.classification_report(scored, "label", "predicted")
-    auc, _, _ = evaluation.roc_auc_value(scored, "label", "score")
-    return report.withColumn("auc", F.lit(auc).cast("double"))
-
-
-def _split(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    tagged = features.train_test_split(rows, key, SEED)
-    return tagged.where(F.col("split") == "train"), tagged.where(F.col("split") == "test")
+    """Classification report of held-out predictions with the AUC of their scores on every row."""
+    with persisted(scored.select("label", "predicted", "score")) as kept:
+        report = evaluation.classification_report(kept, "label", "predicted")
+        auc, _, _ = evaluation.roc_auc_value(kept, "label", "score")
+        rows = report.withColumn("auc", F.lit(auc).cast("double")).collect()
+    return scored.sparkSession.createDataFrame(rows, report.schema.add("auc", "double"))
 
 
 def error_model_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logistic, tree and forest task-error classifiers compared on the same held-out tasks."""
-    rows = error_rows(spark, source_dir)
-    train, test = _split(rows, "task_id")
-    train = features.with_class_weight(train.drop("weight"), "label").cache()
-    test = test.cache()
-    n_weight = train.agg(F.sum("weight")).first()[0] or 1.0
-    candidates = {
-        # L2 strength 1 on the summed weighted loss equals regParam = 1 / total weight on MLlib's mean loss.
-        "logistic": LogisticRegression(labelCol="label", weightCol="weight", maxIter=1000,
-                                       regParam=1.0 / n_weight, elasticNetParam=0.0, standardization=False),
-        "tree": _tree_classifier(5),
-        "forest": _forest_classifier(),
-    }
-    out = None
-    try:
+    with persisted(features.train_test_split(error_rows(spark, source_dir).drop("weight"), "task_id", SEED)) as rows:
+        train = features.with_class_weight(rows.where(F.col("split") == "train"), "label")
+        test = rows.where(F.col("split") == "test")
+        n_weight = train.agg(F.sum("weight")).first()[0] or 1.0
+        candidates = {
+            # L2 strength 1 on the summed weighted loss is regParam = 1 / total weight on MLlib's mean loss.
+            "logistic": LogisticRegression(labelCol="label", weightCol="weight", maxIter=1000,
+                                           regParam=1.0 / n_weight, elasticNetParam=0.0, standardization=False),
+            "tree": _tree_classifier(5),
+            "forest": _forest_classifier(),
+        }
+        out = None
         for name, estimator in candidates.items():
             fitted = models.fit_pipeline(train, ERROR_NUMERIC, ERROR_CATEGORICAL, estimator)
             report = _report_with_auc(models.score(fitted.model, test)).withColumn("model", F.lit(name))
             out = report if out is None else out.unionByName(report)
-        return spark.createDataFrame(out.collect(), out.schema).select(
-            "model", "row_label", "precision", "recall", "f1", "support", "auc")
-    finally:
-        train.unpersist()
-        test.unpersist()
+    return out.select("model", "row_label", "precision", "recall", "f1", "support", "auc")
 
 
 def delay_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -151,16 +158,14 @@ def delay_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     training = reports.error_training_set_job(spark, source_dir)
     rows = models.drop_incomplete(training, ERROR_NUMERIC + ERROR_CATEGORICAL + ["processing_days"])
     rows = rows.withColumn("label", F.col("processing_days").cast("double"))
-    train, test = _split(rows, "task_id")
-    train = train.cache()
-    try:
+    with persisted(features.train_test_split(rows, "task_id", SEED)) as tagged:
+        train = tagged.where(F.col("split") == "train")
+        test = tagged.where(F.col("split") == "test")
         forest = RandomForestRegressor(labelCol="label", numTrees=50, maxDepth=10, featureSubsetStrategy="all",
                                        seed=SEED)
         fitted = models.fit_pipeline(train, ERROR_NUMERIC, ERROR_CATEGORICAL, forest)
         scored = fitted.model.transform(test)
         m = evaluation.regression_metrics(scored, "label", "prediction").first()
-    finally:
-        train.unpersist()
     data = [("r2", m["r2"], m["n"]), ("rmse", m["rmse"], m["n"]), ("mae", m["mae"], m["n"])]
     return spark.createDataFrame(data, "metric string, value double, n bigint")
 
@@ -174,31 +179,25 @@ def noshow_rows(spark: SparkSession, source_dir: str, history: bool = False) ->
 
 def noshow_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Balanced forest for future no-shows; classification report and AUC on held-out appointments."""
-    train, test = _split(noshow_rows(spark, source_dir), "appointment_id")
-    train = features.with_class_weight(train, "label").cache()
-    try:
+    with persisted(features.train_test_split(noshow_rows(spark, source_dir), "appointment_id", SEED)) as rows:
+        train = features.with_class_weight(rows.where(F.col("split") == "train"), "label")
+        test = rows.where(F.col("split") == "test")
         fitted = models.fit_pipeline(train, NOSHOW_NUMERIC, NOSHOW_CATEGORICAL, _forest_classifier())
-        report = _report_with_auc(models.score(fitted.model, test))
-        return spark.createDataFrame(report.collect(), report.schema)
-    finally:
-        train.unpersist()
+        return _report_with_auc(models.score(fitted.model, test))
 
 
 def noshow_tree_with_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Depth-5 balanced trees without and with past attendance, compared on the same held-out rows."""
     rows = noshow_rows(spark, source_dir, history=True)
-    train, test = _split(rows, "appointment_id")
-    train = features.with_class_weight(train, "label").cache()
     out = None
-    try:
+    with persisted(features.train_test_split(rows, "appointment_id", SEED)) as tagged:
+        train = features.with_class_weight(tagged.where(F.col("split") == "train"), "label")
+        test = tagged.where(F.col("split") == "test")
         for variant, numeric in (("base", NOSHOW_NUMERIC), ("history", NOSHOW_NUMERIC + NOSHOW_HISTORY)):
             fitted = models.fit_pipeline(train, numeric, NOSHOW_CATEGORICAL, _tree_classifier(5))
             report = _report_with_auc(models.score(fitted.model, test)).withColumn("variant", F.lit(variant))
             out = report if out is None else out.unionByName(report)
-        return spark.createDataFrame(out.collect(), out.schema).select(
-            "variant", "row_label", "precision", "recall", "f1", "support", "auc")
-    finally:
-        train.unpersist()
+    return out.select("variant", "row_label", "precision", "recall", "f1", "support", "auc")
 
 
 def rebalance(train: DataFrame, label: str = "label", seed: int = SEED) -> DataFrame:
@@ -225,16 +224,71 @@ def noshow_network_job(spark: SparkSession, source_dir: str) -> DataFrame:
     width is the number of assembled features.
     """
     rows = noshow_rows(spark, source_dir, history=True)
-    train, test = _split(rows, "appointment_id")
-    train = rebalance(train).cache()
-    try:
+    with persisted(features.train_test_split(rows, "appointment_id", SEED)) as tagged:
+        train = rebalance(tagged.where(F.col("split") == "train"))
+        test = tagged.where(F.col("split") == "test")
         numeric = NOSHOW_NUMERIC + NOSHOW_HISTORY
         prep = Pipeline(stages=models.feature_stages(train, numeric, NOSHOW_CATEGORICAL)).fit(train)
         width = len(models.feature_names(prep, numeric, NOSHOW_CATEGORICAL))
         network = MultilayerPerceptronClassifier(labelCol="label", layers=[width, 64, 32, 2], maxIter=NETWORK_ITERATIONS,
                                                  tol=1e-4, blockSize=128, seed=SEED)
-        fitted = PipelineModel(stages=prep.stages + [network.fit(prep.transform(train))])
-        report = _report_with_auc(models.score(fitted, test))
-        return spark.createDataFrame(report.collect(), report.schema)
-    finally:
-        train.unpersist()
+        with persisted(prep.transform(train)) as prepared:
+            fitted = PipelineModel(stages=prep.stages + [network.fit(prepared)])
+        return _report_with_auc(models.score(fitted, test))
+
+
+def tree_nodes(spark: SparkSession, fitted: models.FittedModel, saved_path: str, name: str) -> DataFrame:
+    """Nodes of a saved decision tree: split feature and threshold in original units, impurity, count, class.
+
+    Reads the node table MLlib writes with the model. A continuous split sends
+    values <= ``threshold`` left; a scaled numeric threshold t is reported as
+    t x deviation + mean. An indicator is split as a category: ``left_values``
+    lists the values (0 or 1) that go left.
+    """
+    nodes = spark.read.parquet(saved_path + "/data")
+    names = fitted.feature_names
+    scale = fitted.scaling
+    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("split.featureIndex") + 1)
+    raw_threshold = F.element_at(F.col("split.leftCategoriesOrThreshold"), 1)
+    unscaled = raw_threshold
+    for i, feat in enumerate(names):
+        if feat in scale:
+            mean, std = scale[feat]
+            unscaled = F.when(F.col("split.featureIndex") == i, raw_threshold * F.lit(std) + F.lit(mean)).otherwise(unscaled)
+    is_leaf = F.col("leftChild") < 0
+    categorical = F.col("split.numCategories") > 0
+    return nodes.select(
+        F.lit(name).alias("model"),
+        F.col("id").alias("node_id"),
+        is_leaf.alias("is_leaf"),
+        F.when(~is_leaf, name_of).alias("feature"),
+        F.when(~is_leaf & ~categorical, unscaled).alias("threshold"),
+        F.when(~is_leaf & categorical, F.col("split.leftCategoriesOrThreshold")).alias("left_values"),
+        F.col("impurity"),
+        F.col("rawCount").alias("samples"),
+        F.col("prediction").cast("int").alias("predicted_class"),
+        F.when(~is_leaf, F.col("leftChild")).alias("left_child"),
+        F.when(~is_leaf, F.col("rightChild")).alias("right_child"),
+    )
+
+
+def tree_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Node-by-node table of the depth-5 error tree and the depth-5 no-show tree (with history features).
+
+    Each tree is fitted on its training split with balanced class weights and saved;
+    the table is read back from the saved models.
+    """
+    out = None
+    specs = (
+        ("error", lambda: error_rows(spark, source_dir).drop("weight"), "task_id", ERROR_NUMERIC, ERROR_CATEGORICAL),
+        ("noshow", lambda: noshow_rows(spark, source_dir, history=True), "appointment_id",
+         NOSHOW_NUMERIC + NOSHOW_HISTORY, NOSHOW_CATEGORICAL),
+    )
+    for name, rows_fn, key, numeric, categorical in specs:
+        with persisted(features.train_test_split(rows_fn(), key, SEED)) as tagged:
+            train = features.with_class_weight(tagged.where(F.col("split") == "train"), "label")
+            fitted = models.fit_pipeline(train, numeric, categorical, _tree_classifier(5))
+        path = save_model(fitted.model.stages[-1], _model_path(spark, source_dir, f"{name}_tree"))
+        nodes = tree_nodes(spark, fitted, path, name)
+        out = nodes if out is None else out.unionByName(nodes)
+    return out

@@ -269,8 +269,7 @@ def department_task_summary_job(spark: SparkSession, source_dir: str) -> DataFra
     from wardline.sources.sinks import write_csv
 
     summary = department_task_summary(error_training_set_job(spark, source_dir))
-    path = session.output_path(spark, source_dir, "exports/department_task_summary_csv")
-    write_csv(summary, path)
+    path = write_csv(summary, session.output_path(spark, source_dir, "exports/department_task_summary_csv"))
     return spark.read.schema(summary.schema).option("header", True).option("escape", '"').csv(path)
 
 

@@ -1,27 +1,83 @@
-"""Writing and reading the tables that jobs publish."""
+"""Writing and reading the tables and files that jobs publish.
+
+Published outputs are versioned: every run writes a new version folder under
+the table's root and then appends a one-row commit record naming it. Readers
+take the newest committed version, so a reader never sees a half-written
+table, a rerun never deletes what an earlier run wrote, and a job may keep
+reading an older version while it publishes a newer one.
+"""
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+COMMITS = "_commits"
+
+
+def new_version() -> str:
+    """A version name that sorts by creation time and is unique across writers."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
 
+def commit(spark: SparkSession, root: str, version: str) -> None:
+    """Record ``version`` as the newest complete version of the table at ``root``."""
+    record = spark.createDataFrame([(version,)], "version string")
+    record.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite a Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
+
+def latest_version_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest committed version under ``root``, or None when nothing is committed."""
+    try:
+        row = spark.read.parquet(f"{root}/{COMMITS}").agg(F.max("version")).first()
+    except Exception:
+        return None
+    return f"{root}/v={row[0]}" if row and row[0] else None
+
+
+def write_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new Parquet version under ``root``, commit it and return its folder."""
+    version = new_version()
+    path = f"{root}/v={version}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    commit(df.sparkSession, root, version)
+    return path
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest committed version of the table at ``root``."""
+    path = latest_version_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write a header CSV folder at ``path``.
+def write_csv(df: DataFrame, root: str, single_file: bool = True) -> str:
+    """Write a header CSV as a new committed version under ``root`` and return its folder.
 
     ``single_file`` gathers the rows into one part file; use it only for
     report-sized outputs, whose size is bounded by their grouping keys.
     """
+    version = new_version()
+    path = f"{root}/v={version}"
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    commit(df.sparkSession, root, version)
+    return path
+
+
+def save_model(model, root: str) -> str:
+    """Save an MLlib model (or pipeline) as a new committed version under ``root``."""
+    from pyspark.sql import SparkSession as _S
+
+    version = new_version()
+    path = f"{root}/v={version}"
+    model.write().save(path)
+    commit(_S.getActiveSession(), root, version)
+    return path
