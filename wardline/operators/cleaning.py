@@ -184,10 +184,18 @@ def clean_workflow_tasks(raw: DataFrame) -> DataFrame:
     The minutes filter reads a raw column, so it runs before the de-duplicating
     shuffle; both orders keep the same rows.
     """
+    return clean_workflow_tasks_distinct(plausible_minutes(raw).dropDuplicates())
+
+
+def plausible_minutes(raw: DataFrame) -> DataFrame:
     lo, hi = MINUTES_RANGE
-    plausible = raw.where(F.col("manual_minutes").between(lo, hi) & ~F.isnan("manual_minutes"))
+    return raw.where(F.col("manual_minutes").between(lo, hi) & ~F.isnan("manual_minutes"))
+
+
+def clean_workflow_tasks_distinct(distinct_raw: DataFrame) -> DataFrame:
+    """The task cleaning rules applied to raw rows that are already free of whole-row repeats."""
     distinct_rows = with_parsed_dates(
-        plausible.dropDuplicates(), {"_created": "created_date", "_completed": "completed_date"}
+        plausible_minutes(distinct_raw), {"_created": "created_date", "_completed": "completed_date"}
     )
     created = F.col("_created")
     completed = F.col("_completed")
