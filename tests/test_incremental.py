@@ -124,3 +124,19 @@ def test_master_refresh_equals_full_rebuild(spark, odd_dir):
     assert_same_rows(rows_of(second), rows_of(department.build_master(spark, odd_dir)))
     third = refresh.department_master_refresh_job(spark, source)
     assert_same_rows(rows_of(third), rows_of(second))
+
+
+@pytest.mark.parametrize("name", ["upsert_appointments", "stream_appointment_current_state",
+                                  "stream_daily_appointments", "stream_clean_workflow_tasks",
+                                  "stream_workflow_rollup", "department_master_refresh"])
+def test_incremental_job_matches_reference_sql(spark, odd_dir, name):
+    from tests.compare import check_against_sql
+    from wardline.plans import refresh as refresh_mod
+
+    module = {
+        "upsert_appointments": appt_stream, "stream_appointment_current_state": appt_stream,
+        "stream_daily_appointments": appt_stream, "stream_clean_workflow_tasks": task_stream,
+        "stream_workflow_rollup": task_stream, "department_master_refresh": refresh_mod,
+    }[name]
+    job = getattr(module, f"{name}_job")
+    check_against_sql(job(spark, odd_dir), getattr(module, f"{name.upper()}_SQL"), odd_dir)

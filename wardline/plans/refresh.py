@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline import session
 from wardline.operators import cleaning, rollups
-from wardline.plans import common
+from wardline.plans import common, department
 from wardline.sources.sinks import new_version
 
 STATE = "master_refresh"
@@ -93,3 +93,7 @@ def department_master_refresh_job(spark: SparkSession, source_dir: str) -> DataF
     record = spark.createDataFrame([(version, json.dumps(state))], "version string, state string")
     record.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
     return spark.read.parquet(state["master"])
+
+
+# Reference SQL (over the raw tables as views): after a refresh the master equals a full rebuild.
+DEPARTMENT_MASTER_REFRESH_SQL = department.DEPARTMENT_MASTER_SQL

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from wardline import session
 from wardline.operators import cleaning
-from wardline.plans import common
+from wardline.plans import common, sql_text
 from wardline.sources.raw import RAW_SCHEMAS
 from wardline.sources.state import BucketedState
 from wardline.streaming.common import (
@@ -128,3 +128,19 @@ def stream_daily_appointments_job(spark: SparkSession, source_dir: str) -> DataF
 def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows set aside as late by :func:`stream_daily_appointments_job` (committed files only)."""
     return spark.read.parquet(f"{daily_counts_root(spark, source_dir)}/late_rows")
+
+
+# Reference SQL (over the raw tables as views) stating the final tables once every load has arrived.
+UPSERT_APPOINTMENTS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY ingested_at DESC, status DESC) AS rn
+  FROM ({sql_text.CLEANED_APPOINTMENTS}) c) r
+WHERE rn = 1"""
+
+STREAM_APPOINTMENT_CURRENT_STATE_SQL = UPSERT_APPOINTMENTS_SQL
+
+STREAM_DAILY_APPOINTMENTS_SQL = f"""
+SELECT department_id, CAST(appointment_date AS DATE) AS day, count(DISTINCT appointment_id) AS appointments
+FROM ({sql_text.CLEANED_APPOINTMENTS}) c
+WHERE ingested_at <= CAST(CAST(appointment_date AS DATE) AS TIMESTAMP) + INTERVAL {ALLOWED_LATENESS_DAYS} DAY
+GROUP BY 1, 2"""
