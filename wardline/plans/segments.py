@@ -298,3 +298,31 @@ def load_risk_forest(spark: SparkSession, source_dir: str, master: DataFrame) ->
         fit_and_save_risk_forest(spark, source_dir, master)
         path = latest_version_path(spark, root)
     return PipelineModel.load(path)
+
+
+# Department metrics summarised per profile for the executive view.
+PROFILE_SUMMARY_METRICS = [
+    "total_manual_minutes", "avg_overbooking", "avg_wait_days", "noshow_rate", "error_rate",
+    "composite_strain_score", "annual_budget", "provider_count", "task_count", "appt_count",
+    "claim_denial_risk", "lab_delay_risk", "strain_rate",
+]
+
+
+def cluster_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per profile: member count and the mean of each summary metric, one row per (profile, metric).
+
+    The mean of ``total_manual_minutes`` is the profile's mean of department totals.
+    """
+    master = master_table(spark, source_dir)
+    scored = department.master_with_strain(master)
+    state = fit_clusters(master)
+    save_clusters(spark, source_dir, state)
+    assigned = assign(complete_departments(master, CLUSTER_FEATURES), state).select("department_id", "profile")
+    rows = scored.join(assigned, "department_id")
+    wide = rows.groupBy("profile").agg(
+        F.count(F.lit(1)).cast("bigint").alias("departments"),
+        *[F.avg(m).alias(m) for m in PROFILE_SUMMARY_METRICS],
+    )
+    entries = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("mean")) for m in PROFILE_SUMMARY_METRICS]
+    return wide.select("profile", "departments", F.explode(F.array(*entries)).alias("e")).select(
+        "profile", "departments", "e.metric", "e.mean")
