@@ -82,10 +82,14 @@ def title_case(col: Column | str) -> Column:
     """Capitalise the first letter after every non-letter and lower-case the rest.
 
     ``o'neil-SMITH`` becomes ``O'Neil-Smith``; accented letters count as letters.
+    ``initcap`` starts a word only after a space, so a space is put after every
+    non-letter, ``initcap`` applied, and exactly those spaces removed again
+    (each non-letter is followed by its own inserted space, so the pairs are
+    matched in order).
     """
     c = F.col(col) if isinstance(col, str) else col
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.when(c.isNotNull(), F.array_join(F.transform(runs, lambda t: F.initcap(t)), ""))
+    spaced = F.regexp_replace(c, r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def normalize_patient_id(col: Column | str) -> Column:

@@ -225,10 +225,13 @@ def noshow_network_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rows = noshow_rows(spark, source_dir, history=True)
     with persisted(features.train_test_split(rows, "appointment_id", SEED)) as tagged:
-        train = rebalance(tagged.where(F.col("split") == "train"))
+        original = tagged.where(F.col("split") == "train")
+        train = rebalance(original)
         test = tagged.where(F.col("split") == "test")
         numeric = NOSHOW_NUMERIC + NOSHOW_HISTORY
-        prep = Pipeline(stages=models.feature_stages(train, numeric, NOSHOW_CATEGORICAL)).fit(train)
+        # Scaling statistics come from the training rows as they are, before oversampling.
+        params = features.scaling_parameters(original, numeric)
+        prep = Pipeline(stages=models.feature_stages(train, numeric, NOSHOW_CATEGORICAL, params=params)).fit(train)
         width = len(models.feature_names(prep, numeric, NOSHOW_CATEGORICAL))
         network = MultilayerPerceptronClassifier(labelCol="label", layers=[width, 64, 32, 2], maxIter=NETWORK_ITERATIONS,
                                                  tol=1e-4, blockSize=128, seed=SEED)
