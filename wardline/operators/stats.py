@@ -108,32 +108,33 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair, as a long (x, y, corr) table.
 
-    One aggregate computes all pairs' moments; null when a pair has fewer than two
-    complete rows or a zero deviation among them.
+    Each row is expanded into its unordered column pairs where both values are
+    present, and one small aggregate per pair gives the moments; null when a pair
+    has fewer than two complete rows or no spread among them. The expansion
+    multiplies rows by the number of pairs, which suits department-level tables.
     """
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            n = F.count(xa)
-            cov = F.covar_samp(xa, xb)
-            denom = F.stddev_samp(xa) * F.stddev_samp(xb)
-            r = F.when((n >= 2) & (denom > 0), cov / denom)
-            # Clamp rounding noise so the diagonal and near-perfect pairs stay within [-1, 1].
-            clamped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-            r = F.when(r.isNotNull(), F.lit(1.0) if a == b else clamped)
-            aggs.append(r.alias(f"{a}\u0001{b}"))
-    wide = df.agg(*aggs)
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            name = f"`{a}\u0001{b}`"
-            pairs.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(name).alias("corr")))
-            if a != b:
-                pairs.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(name).alias("corr")))
-    return wide.select(F.explode(F.array(*pairs)).alias("p")).select("p.x", "p.y", "p.corr")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = [
+        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+               F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
+                        F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv")))
+        for a, b in pairs
+    ]
+    long = df.select(F.explode(F.array(*entries)).alias("p")).where(F.col("p").isNotNull()).select("p.*")
+    n = F.count(F.lit(1))
+    denom = F.stddev_samp("xv") * F.stddev_samp("yv")
+    moments = long.groupBy("x", "y").agg(
+        F.when((n >= 2) & (denom > 0), F.covar_samp("xv", "yv") / denom).alias("r")
+    )
+    clamped = F.when(F.col("r").isNotNull(),
+                     F.when(F.col("x") == F.col("y"), F.lit(1.0))
+                     .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))))
+    upper = moments.select("x", "y", clamped.alias("corr"))
+    # Every pair appears, with a null correlation when it has no complete rows at all.
+    names = df.sparkSession.createDataFrame(pairs, "x string, y string")
+    upper = names.join(upper, ["x", "y"], "left")
+    mirrored = upper.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
+    return upper.unionByName(mirrored)
 
 
 def zscore_parameters(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:

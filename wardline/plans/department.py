@@ -103,8 +103,13 @@ def department_correlations_job(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def master_metric_correlations_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pairwise-complete correlations among eleven master metrics (121 ordered pairs)."""
-    return stats.correlation_matrix(build_master(spark, source_dir), MASTER_CORRELATION_METRICS)
+    """Pairwise-complete correlations among eleven master metrics (121 ordered pairs).
+
+    The master is written first, so the correlation aggregate runs over the stored
+    department rows rather than on top of the cleaning plans.
+    """
+    master = department_master_job(spark, source_dir)
+    return stats.correlation_matrix(master, MASTER_CORRELATION_METRICS)
 
 
 def driver_outcome_pairs_job(spark: SparkSession, source_dir: str) -> DataFrame:
