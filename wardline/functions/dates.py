@@ -19,32 +19,46 @@ DATE_FORMATS = [
     "d MMM yyyy",
 ]
 
-# A form can only match text that starts this way; checking the start first
-# skips parse attempts that are bound to fail.
-_FORM_START = {
-    "yyyy-MM-dd": r"^[0-9]{4,}-",
-    "yyyy/M/d": r"^[0-9]{4,}/",
-    "M/d/yyyy": r"^[0-9]{1,2}/",
-    "d/M/yyyy": r"^[0-9]{1,2}/",
-    "dd-MM-yyyy": r"^[0-9]{2}-",
-    "MMM d, yyyy": r"^[A-Za-z]",
-    "d MMM yyyy": r"^[0-9]{1,2} ",
-}
-
-# Date text, then an optional time of day: hour of one or two digits, minutes, optional seconds.
-_DATE_TIME = r"^(.+?)(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+# A form can only match text whose start has this shape; checking the shape first
+# skips parse attempts that are bound to fail (a failed parse is costly).
+def _form_start(fmt: str, day_text: Column) -> Column | None:
+    first = F.substring(day_text, 1, 1)
+    is_letter = F.upper(first) != F.lower(first)
+    slash = F.instr(day_text, "/")
+    space = F.instr(day_text, " ")
+    return {
+        "yyyy-MM-dd": F.substring(day_text, 5, 1) == "-",
+        "yyyy/M/d": slash == 5,
+        "M/d/yyyy": slash.between(2, 3),
+        "d/M/yyyy": slash.between(2, 3),
+        "dd-MM-yyyy": F.substring(day_text, 3, 1) == "-",
+        "MMM d, yyyy": is_letter,
+        "d MMM yyyy": space.between(2, 3),
+    }.get(fmt)
+
+
+# A time of day: hour of one or two digits, minutes, optional seconds.
+_TIME = r"^[0-9]{1,2}:[0-9]{2}(:[0-9]{2})?$"
 
 MICROS_PER_DAY = 86_400_000_000
 
 
 def _date_parts(col: Column | str) -> tuple[Column, Column, Column, Column]:
-    """Date text and hour, minute, second (0 when absent) of trimmed date-time text."""
+    """Date text and hour, minute, second (0 when absent) of trimmed date-time text.
+
+    A time of day is the last space-separated word when it has the ``H:mm`` or
+    ``H:mm:ss`` shape; the date text is what comes before it.
+    """
     s = strip_ws(col)
-    day_text = F.regexp_extract(s, _DATE_TIME, 1)
+    last_word = F.substring_index(s, " ", -1)
+    has_time = F.instr(s, ":") > 0
+    timed = has_time & last_word.rlike(_TIME) & (F.length(s) > F.length(last_word))
+    day_text = F.when(timed, F.substring(s, F.lit(1), F.length(s) - F.length(last_word) - 1)).otherwise(s)
+    parts = F.split(last_word, ":")
     nums = []
-    for group in (2, 3, 4):
-        part = F.regexp_extract(s, _DATE_TIME, group)
-        nums.append(F.when(part != "", part.cast("int")).otherwise(F.lit(0)))
+    for i in range(3):
+        part = F.when(timed & (F.size(parts) > i), parts[i].cast("int"))
+        nums.append(F.coalesce(part, F.lit(0)))
     return day_text, nums[0], nums[1], nums[2]
 
 
@@ -52,8 +66,8 @@ def _compose(day_text: Column, h: Column, m: Column, sec: Column, formats: list[
     attempts = []
     for fmt in formats or DATE_FORMATS:
         parsed = F.try_to_date(day_text, fmt)
-        start = _FORM_START.get(fmt)
-        attempts.append(F.when(day_text.rlike(start), parsed) if start else parsed)
+        start = _form_start(fmt, day_text)
+        attempts.append(F.when(start, parsed) if start is not None else parsed)
     day = F.coalesce(*attempts)
     valid_time = (h <= 23) & (m <= 59) & (sec <= 59)
     return F.when(valid_time, day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), h, m, sec))

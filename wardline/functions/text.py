@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() removes it (tabs, no-break and
-# typographic spaces included); Spark's trim() removes only the ASCII space.
+# Unicode white space (the White_Space property): tab to carriage return, space,
+# next line, no-break space, ogham space, the typographic spaces U+2000 to U+200A,
+# line and paragraph separators, narrow no-break, medium mathematical and
+# ideographic space. Spark's trim() without arguments removes only the ASCII space.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression class, for patterns that need it.
 WHITE_SPACE = (
     r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_EDGE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 
 # Task-type spellings (after trim and lower case) and the label each one means.
 TASK_TYPE_ALIASES = {
@@ -75,7 +81,7 @@ def _lookup(mapping: dict[str, str]) -> Column:
 
 def strip_ws(col: Column | str) -> Column:
     """Remove Unicode white space at both ends; null stays null."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_SPACE, "")
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(WHITE_SPACE_CHARS))
 
 
 def title_case(col: Column | str) -> Column:
