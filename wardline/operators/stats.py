@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline import session
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -36,40 +38,47 @@ def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None) -> Dat
     return grouped.agg(*aggs)
 
 
+def value_counts(df: DataFrame, col: str, keys: list[str] | None = None) -> DataFrame:
+    """Rows per (keys, value) of a non-null column, stored once for the steps that read it.
+
+    One pass over the input; for discrete columns (whole wait days) the result is
+    tiny whatever the input size.
+    """
+    keys = keys or []
+    counts = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(*keys, F.col(col).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return session.materialize(counts)
+
+
 def box_stats(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
     """Per group: n, mean, median, quartiles, Tukey whiskers (1.5 IQR) and outlier count.
 
-    Two aggregates: quartiles per group, then whiskers and outliers against the
-    group's quartiles joined back by key (one row per group).
+    The input is read once into per-value counts; quartiles weight each value by
+    its count, and whiskers and outliers are found against the group's fences.
     """
-    x = F.col(col).cast("double")
-    quart = df.groupBy(*keys).agg(
-        F.count(x).alias("n"),
-        F.avg(x).alias("mean"),
-        F.percentile(x, 0.5).alias("median"),
-        F.percentile(x, 0.25).alias("q1"),
-        F.percentile(x, 0.75).alias("q3"),
+    counts = value_counts(df, col, keys)
+    quart = counts.groupBy(*keys).agg(
+        F.sum("_n").alias("n"),
+        (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"),
+        F.percentile("_v", 0.5, F.col("_n")).alias("median"),
+        F.percentile("_v", 0.25, F.col("_n")).alias("q1"),
+        F.percentile("_v", 0.75, F.col("_n")).alias("q3"),
     )
-    fence = quart.select(
+    fences = quart.select(
         *keys,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    within = (
-        df.where(x.isNotNull())
-        .join(fence, keys, "inner")
-        .groupBy(*keys)
-        .agg(
-            F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_low"),
-            F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_high"),
-        )
+    within = counts.join(fences, keys, "inner").groupBy(*keys).agg(
+        F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
+        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"),
     )
-    # Outliers are the values outside the whiskers, counted in a second pass against them.
-    outliers = (
-        df.where(x.isNotNull())
-        .join(within, keys, "inner")
-        .groupBy(*keys)
-        .agg(F.count_if((x < F.col("whisker_low")) | (x > F.col("whisker_high"))).alias("outliers"))
+    outliers = counts.join(within, keys, "inner").groupBy(*keys).agg(
+        F.sum(F.when((F.col("_v") < F.col("whisker_low")) | (F.col("_v") > F.col("whisker_high")), F.col("_n"))
+              .otherwise(F.lit(0))).alias("outliers")
     )
     return quart.join(within, keys, "left").join(outliers, keys, "left")
 
@@ -77,12 +86,12 @@ def box_stats(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
 def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     """Equal-width bins from min to max (last bin closed); empty bins kept.
 
-    One aggregate finds the range (two numbers brought to the driver), a second
-    counts rows per bin; the bin list is generated from the range, so its size
-    is the bin count, never the data size.
+    The input is read once into per-value counts; the range (two numbers) and the
+    bin counts come from those. The bin list is generated from the range, so its
+    size is the bin count, never the data size.
     """
-    x = F.col(col).cast("double")
-    lo, hi = df.agg(F.min(x), F.max(x)).first()
+    counts = value_counts(df, col)
+    lo, hi = counts.agg(F.min("_v"), F.max("_v")).first()
     spark = df.sparkSession
     if lo is None:
         return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
@@ -94,13 +103,13 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
         (F.lit(lo) + F.col("id") * F.lit(width)).alias("lower"),
         (F.lit(lo) + (F.col("id") + 1) * F.lit(width)).alias("upper"),
     )
-    counted = (
-        df.where(x.isNotNull())
-        .select(F.least(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int").alias("bin"))
+    per_bin = (
+        counts.select(F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+                      .alias("bin"), "_n")
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_n").alias("count"))
     )
-    return edges.join(counted, "bin", "left").select(
+    return edges.join(per_bin, "bin", "left").select(
         "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")
     )
 

@@ -17,19 +17,26 @@ def observed_values(df: DataFrame, col: str, max_values: int = 10_000) -> list:
 def crosstab_long(df: DataFrame, row: str, col: str, value_name: str = "count") -> DataFrame:
     """Counts of every (row, col) pair of observed values, zero-filled, in long form.
 
-    Pivots on the observed column values (passed explicitly, so the pivot needs
-    no extra pass), then unpivots; no cross product of the inputs is formed.
+    The input is read once into pair counts (one row per observed pair), which
+    are stored; the observed column values come from them and the pivot on them
+    (with the values passed explicitly) fills the missing pairs with zero. No
+    cross product of the inputs is formed.
     """
-    values = observed_values(df, col)
-    present = df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+    from wardline import session
+
+    pairs = session.materialize(
+        df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
+        .groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"))
+    )
+    values = observed_values(pairs, col)
     if not values:
-        return present.select(F.col(row), F.col(col), F.lit(0).cast("bigint").alias(value_name)).limit(0)
-    wide = present.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
-    pairs = [
+        return pairs.select(row, col, F.col("_n").cast("bigint").alias(value_name))
+    wide = pairs.groupBy(row).pivot(col, values).agg(F.sum("_n"))
+    cells = [
         F.struct(F.lit(v).alias(col), F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("bigint").alias(value_name))
         for v in values
     ]
-    return wide.select(row, F.explode(F.array(*pairs)).alias("p")).select(row, f"p.{col}", f"p.{value_name}")
+    return wide.select(row, F.explode(F.array(*cells)).alias("p")).select(row, f"p.{col}", f"p.{value_name}")
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", by: list[str] | None = None) -> DataFrame:

@@ -11,9 +11,24 @@ from wardline.sources import raw as raw_io
 from wardline.sources.sinks import write_table
 
 
+# Raw tables large enough that their cleaning work should use every core.
+FACT_TABLES = {"patients", "appointments", "workflow_tasks"}
+
+
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """A raw extract with its fixed schema, spread over the cores when its scan has too few splits.
+
+    A large extract scans as many more splits than there are cores and is left
+    as it is; a small file written as one block would otherwise be cleaned by a
+    single task.
+    """
     session.prepare(spark)
-    return raw_io.read_raw(spark, source_dir, table)
+    df = raw_io.read_raw(spark, source_dir, table)
+    if table in FACT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def departments(spark: SparkSession, source_dir: str) -> DataFrame:

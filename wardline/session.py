@@ -64,3 +64,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     sc.setCheckpointDir(configured or output_root(spark) + "/_checkpoints")
     return sc.getCheckpointDir()
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For small intermediate results that several later steps read: they read the
+    stored rows instead of re-running the plan that produced them, and a lost
+    executor does not force that plan to run again.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
