@@ -60,9 +60,15 @@ def persisted(*frames: DataFrame):
             f.unpersist()
 
 
+# Tree-training settings that change speed, not the model: node ids are cached
+# (and checkpointed to the shared folder) instead of re-walking every tree for
+# every row at each level, and a larger buffer lets one pass serve more nodes.
+TREE_SPEED = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 512}
+
+
 def _forest_classifier(trees: int = 50, depth: int = 12) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="label", weightCol="weight", numTrees=trees, maxDepth=depth,
-                                  featureSubsetStrategy="sqrt", seed=SEED)
+                                  featureSubsetStrategy="sqrt", seed=SEED, **TREE_SPEED)
 
 
 def _tree_classifier(depth: int = 5) -> DecisionTreeClassifier:
@@ -162,7 +168,7 @@ def delay_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
         train = tagged.where(F.col("split") == "train")
         test = tagged.where(F.col("split") == "test")
         forest = RandomForestRegressor(labelCol="label", numTrees=50, maxDepth=10, featureSubsetStrategy="all",
-                                       seed=SEED)
+                                       seed=SEED, **TREE_SPEED)
         fitted = models.fit_pipeline(train, ERROR_NUMERIC, ERROR_CATEGORICAL, forest)
         scored = fitted.model.transform(test)
         m = evaluation.regression_metrics(scored, "label", "prediction").first()
