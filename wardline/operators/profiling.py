@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.functions import parse_dates, strip_ws, title_case
+from wardline.functions import strip_ws, title_case, with_parsed_dates
 
 # Text that stands in for a missing value in the raw extracts (after trimming; case-sensitive).
 PLACEHOLDERS = ["", "?", "NULL", "None", "nan"]
@@ -170,16 +170,17 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def date_parse_audit(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     """Per date column: rows, missing, readable and unreadable values, earliest and latest date."""
+    parsed = with_parsed_dates(df.select(*cols), {f"__parsed_{c}": c for c in cols})
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in cols:
-        parsed = parse_dates(c)
+        p = F.col(f"__parsed_{c}")
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"missing__{c}"),
-            F.count(parsed).alias(f"parsed__{c}"),
-            F.min(parsed).alias(f"min_date__{c}"),
-            F.max(parsed).alias(f"max_date__{c}"),
+            F.count(p).alias(f"parsed__{c}"),
+            F.min(p).alias(f"min_date__{c}"),
+            F.max(p).alias(f"max_date__{c}"),
         ]
-    wide = df.agg(*aggs)
+    wide = parsed.agg(*aggs)
     structs = [
         F.struct(
             F.lit(table).alias("table_name"),

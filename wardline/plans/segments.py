@@ -8,6 +8,7 @@ model) is saved under the output folder so that scoring reuses it.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -24,6 +25,8 @@ from wardline.sources.sinks import latest_version_path, save_model, write_table
 SEED = 42
 CLUSTERS = 3
 STARTS = 10
+# k-means starts fitted at the same time.
+PARALLEL_STARTS = 5
 
 # Master metrics the department profiles are built from.
 CLUSTER_FEATURES = [
@@ -109,15 +112,19 @@ def fit_clusters(master: DataFrame, k: int = CLUSTERS, starts: int = STARTS) ->
         *[features.scaled(c, *params[c]).alias(z) for c, z in zip(CLUSTER_FEATURES, scaled_cols)],
     )
     vectors = VectorAssembler(inputCols=scaled_cols, outputCol="features").transform(scaled).cache()
+
+    def fit(seed: int):
+        km = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster")
+        model = km.fit(vectors)
+        return model.summary.trainingCost, seed, model
+
     try:
-        best = None
-        for seed in range(starts):
-            km = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster")
-            model = km.fit(vectors)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[0]:
-                best = (cost, model)
-        assigned = best[1].transform(vectors)
+        # The starts are independent chains of small jobs; submitting them from
+        # several driver threads lets Spark run them side by side.
+        with ThreadPoolExecutor(max_workers=min(starts, PARALLEL_STARTS)) as pool:
+            fits = list(pool.map(fit, range(starts)))
+        best = min(fits, key=lambda f: (f[0], f[1]))
+        assigned = best[2].transform(vectors)
         # Centroids as the means of their members, in scaled units, plus the profile-naming means.
         agg = assigned.groupBy("cluster").agg(
             *[F.avg(z).alias(z) for z in scaled_cols],
