@@ -36,6 +36,7 @@ def test_saved_model_predicts_identically(spark, medium_dir, importances):
 def test_error_driver_report_groups(spark, medium_dir):
     from wardline.plans.models import error_driver_report
 
+    # Importances made up for the test.
     imp = spark.createDataFrame(
         [("manual_minutes", 0.5), ("system_used_EMR", 0.1), ("system_used_Paper Form", 0.05),
          ("manual_workload_multiplier", 0.2), ("task_type_Excel Report", 0.15)],
@@ -141,6 +142,7 @@ def test_rebalance_evens_classes(spark):
 
 
 def test_fit_pipeline_unseen_level_gives_zero_indicators(spark):
+    # Rows made up for the test.
     train = spark.createDataFrame([(1.0, "a", 0.0), (2.0, "b", 1.0), (3.0, "a", 0.0), (4.0, "b", 1.0)],
                                   "x double, c string, label double")
     from pyspark.ml.classification import LogisticRegression

@@ -118,7 +118,7 @@ def category_consistency(df: DataFrame, table: str, cols: list[str]) -> DataFram
 def id_format_audit(df: DataFrame, prefixes: dict[str, str]) -> DataFrame:
     """Length distribution of id columns and whether every value carries the column's prefix.
 
-    The per-column verdict is combined over the (column, length) groups, whose
+    The per-column result is combined over the (column, length) groups, whose
     number is bounded by the distinct id lengths.
     """
     entries = [
