@@ -2,10 +2,10 @@
 correlations and composite z-scores.
 
 All are aggregates that return long tables. Exact quantiles use Spark's
-``percentile`` (linear interpolation between order statistics); it keeps the
-group's values in memory, which suits the report-level groups it is used on.
-Large, continuous groups should use the approximate versions in
-:mod:`wardline.operators.sketches`.
+``percentile`` (linear interpolation between order statistics), which keeps one
+entry per distinct value of a group: small for whole wait days or department
+scores. Large groups of continuous values should use ``percentile_approx``, as
+the approximate quantile reports do.
 """
 
 from __future__ import annotations
@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from wardline import session
 
 
-def _c(col: Column | str) -> Column:
-    return F.col(col) if isinstance(col, str) else col
-
-
 def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (linear interpolation) and max of a column."""
     x = F.col(col)
