@@ -6,6 +6,7 @@ times; everything else is a plain Spark plan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -129,6 +130,19 @@ def error_driver_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return error_driver_report(train_error_driver_model_job(spark, source_dir))
 
 
+def _in_parallel(fn, items: list) -> list:
+    """Run independent fits from several driver threads so Spark schedules their jobs side by side."""
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        return list(pool.map(fn, items))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def _report_with_auc(scored: DataFrame) -> DataFrame:
     """Classification report of held-out predictions with the AUC of their scores on every row."""
     with persisted(scored.select("label", "predicted", "score")) as kept:
@@ -151,12 +165,13 @@ def error_model_comparison_job(spark: SparkSession, source_dir: str) -> DataFram
             "tree": _tree_classifier(5),
             "forest": _forest_classifier(),
         }
-        out = None
-        for name, estimator in candidates.items():
+        def evaluate(item):
+            name, estimator = item
             fitted = models.fit_pipeline(train, ERROR_NUMERIC, ERROR_CATEGORICAL, estimator)
-            report = _report_with_auc(models.score(fitted.model, test)).withColumn("model", F.lit(name))
-            out = report if out is None else out.unionByName(report)
-    return out.select("model", "row_label", "precision", "recall", "f1", "support", "auc")
+            return _report_with_auc(models.score(fitted.model, test)).withColumn("model", F.lit(name))
+
+        reports_ = _in_parallel(evaluate, list(candidates.items()))
+    return _union(reports_).select("model", "row_label", "precision", "recall", "f1", "support", "auc")
 
 
 def delay_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -195,15 +210,17 @@ def noshow_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def noshow_tree_with_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Depth-5 balanced trees without and with past attendance, compared on the same held-out rows."""
     rows = noshow_rows(spark, source_dir, history=True)
-    out = None
     with persisted(features.train_test_split(rows, "appointment_id", SEED)) as tagged:
         train = features.with_class_weight(tagged.where(F.col("split") == "train"), "label")
         test = tagged.where(F.col("split") == "test")
-        for variant, numeric in (("base", NOSHOW_NUMERIC), ("history", NOSHOW_NUMERIC + NOSHOW_HISTORY)):
+
+        def evaluate(item):
+            variant, numeric = item
             fitted = models.fit_pipeline(train, numeric, NOSHOW_CATEGORICAL, _tree_classifier(5))
-            report = _report_with_auc(models.score(fitted.model, test)).withColumn("variant", F.lit(variant))
-            out = report if out is None else out.unionByName(report)
-    return out.select("variant", "row_label", "precision", "recall", "f1", "support", "auc")
+            return _report_with_auc(models.score(fitted.model, test)).withColumn("variant", F.lit(variant))
+
+        reports_ = _in_parallel(evaluate, [("base", NOSHOW_NUMERIC), ("history", NOSHOW_NUMERIC + NOSHOW_HISTORY)])
+    return _union(reports_).select("variant", "row_label", "precision", "recall", "f1", "support", "auc")
 
 
 def rebalance(train: DataFrame, label: str = "label", seed: int = SEED) -> DataFrame:
