@@ -102,14 +102,21 @@ def name_profiles(means: dict[int, tuple[float, float]]) -> dict[int, str]:
     return names
 
 
-def fit_clusters(master: DataFrame, k: int = CLUSTERS, starts: int = STARTS) -> dict:
-    """Scaled k-means, best of ``starts`` seeded runs; returns the scaler, centroids and profile names."""
-    rows = complete_departments(master, CLUSTER_FEATURES)
-    params = features.scaling_parameters(rows, CLUSTER_FEATURES)
-    scaled_cols = [f"{c}__z" for c in CLUSTER_FEATURES]
+def fit_clusters(master: DataFrame, k: int = CLUSTERS, starts: int = STARTS,
+                 feature_cols: list[str] | None = None) -> dict:
+    """Scaled k-means, best of ``starts`` seeded runs; returns the scaler, centroids and profile names.
+
+    ``feature_cols`` defaults to the thirteen profile metrics; the five strain
+    metrics, or every numeric master column, are other sets used for comparison.
+    Profiles are named from the members' mean manual minutes and mean wait.
+    """
+    feats = feature_cols or CLUSTER_FEATURES
+    rows = complete_departments(master, feats)
+    params = features.scaling_parameters(rows, feats)
+    scaled_cols = [f"{c}__z" for c in feats]
     scaled = rows.select(
-        "department_id", "avg_manual_minutes", "avg_wait_days",
-        *[features.scaled(c, *params[c]).alias(z) for c, z in zip(CLUSTER_FEATURES, scaled_cols)],
+        "department_id", F.col("avg_manual_minutes").alias("_minutes_raw"), F.col("avg_wait_days").alias("_wait_raw"),
+        *[features.scaled(c, *params[c]).alias(z) for c, z in zip(feats, scaled_cols)],
     )
     vectors = VectorAssembler(inputCols=scaled_cols, outputCol="features").transform(scaled).cache()
 
@@ -128,8 +135,8 @@ def fit_clusters(master: DataFrame, k: int = CLUSTERS, starts: int = STARTS) ->
         # Centroids as the means of their members, in scaled units, plus the profile-naming means.
         agg = assigned.groupBy("cluster").agg(
             *[F.avg(z).alias(z) for z in scaled_cols],
-            F.avg("avg_manual_minutes").alias("_minutes"),
-            F.avg("avg_wait_days").alias("_wait"),
+            F.avg("_minutes_raw").alias("_minutes"),
+            F.avg("_wait_raw").alias("_wait"),
         ).orderBy("cluster").collect()
     finally:
         vectors.unpersist()
@@ -137,9 +144,9 @@ def fit_clusters(master: DataFrame, k: int = CLUSTERS, starts: int = STARTS) ->
     centroids = [[float(r[z]) for z in scaled_cols] for r in agg]
     names_by_cluster = name_profiles({r["cluster"]: (r["_minutes"], r["_wait"]) for r in agg})
     return {
-        "features": CLUSTER_FEATURES,
-        "means": [params[c][0] for c in CLUSTER_FEATURES],
-        "stds": [params[c][1] for c in CLUSTER_FEATURES],
+        "features": feats,
+        "means": [params[c][0] for c in feats],
+        "stds": [params[c][1] for c in feats],
         "centroids": centroids,
         "names": [names_by_cluster[c] for c in order],
     }
