@@ -340,3 +340,26 @@ def cluster_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
     entries = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("mean")) for m in PROFILE_SUMMARY_METRICS]
     return wide.select("profile", "departments", F.explode(F.array(*entries)).alias("e")).select(
         "profile", "departments", "e.metric", "e.mean")
+
+
+def cluster_profile_wide_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The profile summary transposed: one row per metric, one column of means per profile.
+
+    A ``departments`` row carries each profile's member count. The three profile
+    names are fixed, so the pivot needs no pass to find them.
+    """
+    long = cluster_profile_job(spark, source_dir)
+    names = [FRICTION, DEMAND, STANDARD]
+    counts = long.select("profile", F.lit("departments").alias("metric"),
+                         F.col("departments").cast("double").alias("mean")).distinct()
+    rows = long.select("profile", "metric", "mean").unionByName(counts)
+    order = {m: i for i, m in enumerate(["departments"] + PROFILE_SUMMARY_METRICS)}
+    position = F.coalesce(*[F.when(F.col("metric") == m, F.lit(i)) for m, i in order.items()])
+    wide = rows.groupBy("metric").pivot("profile", names).agg(F.first("mean"))
+    return wide.withColumn("position", position.cast("int")).select("position", "metric", *names)
+
+
+def risk_forest_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """R², RMSE and MAE of the department risk forest on its held-out departments."""
+    fitted = risk_forest_job(spark, source_dir)
+    return evaluation.regression_metrics(fitted.where(F.col("split") == "test"))
