@@ -152,3 +152,28 @@ def test_fit_pipeline_unseen_level_gives_zero_indicators(spark):
     unseen = spark.createDataFrame([(1.0, "zzz", 0.0)], "x double, c string, label double")
     vec = fitted.model.transform(unseen).first().features.toArray()
     assert list(vec[1:]) == [0.0, 0.0]
+
+
+def test_profile_summaries_agree_with_clustering(spark, medium_dir):
+    assigned = segments.cluster_departments_job(spark, medium_dir).collect()
+    long = segments.cluster_profile_job(spark, medium_dir).collect()
+    sizes = {r.profile: r.departments for r in long}
+    assert sum(sizes.values()) == len(assigned)
+    wide = {r.metric: r for r in segments.cluster_profile_wide_job(spark, medium_dir).collect()}
+    for profile, size in sizes.items():
+        assert wide["departments"][profile] == size
+    for r in long:
+        got = wide[r.metric][r.profile]
+        assert (got is None and r.mean is None) or abs(got - r.mean) < 1e-9
+
+
+def test_risk_metrics_match_held_out_rows(spark, medium_dir):
+    rows = [r for r in segments.risk_forest_job(spark, medium_dir).collect() if r.split == "test"]
+    m = segments.risk_forest_metrics_job(spark, medium_dir).first()
+    resid = [r.actual - r.predicted for r in rows]
+    mean = sum(r.actual for r in rows) / len(rows)
+    ss_tot = sum((r.actual - mean) ** 2 for r in rows)
+    assert m.n == len(rows)
+    assert abs(m.rmse - (sum(x * x for x in resid) / len(rows)) ** 0.5) < 1e-9
+    assert abs(m.mae - sum(abs(x) for x in resid) / len(rows)) < 1e-9
+    assert abs(m.r2 - (1 - sum(x * x for x in resid) / ss_tot)) < 1e-9
