@@ -74,10 +74,8 @@ def write_csv(df: DataFrame, root: str, single_file: bool = True) -> str:
 
 def save_model(model, root: str) -> str:
     """Save an MLlib model (or pipeline) as a new committed version under ``root``."""
-    from pyspark.sql import SparkSession as _S
-
     version = new_version()
     path = f"{root}/v={version}"
     model.write().save(path)
-    commit(_S.getActiveSession(), root, version)
+    commit(SparkSession.active(), root, version)
     return path
