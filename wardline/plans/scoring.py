@@ -16,6 +16,8 @@ from wardline.plans import common, department, segments
 # What-if grid: workload multiplier 0.5 to 3.0 by 0.1, claim denial risk 0.0 to 1.0 by 0.05.
 MULTIPLIER_STEPS = (0.5, 0.1, 26)
 DENIAL_STEPS = (0.0, 0.05, 21)
+# Most action lists (one per profile) that are broadcast to the scored departments.
+MAX_PROFILES = 10_000
 
 
 def _predict_risk(model, master: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def department_recommendations_job(spark: SparkSession, source_dir: str) -> Data
     ).select(F.col("profile_name").alias("profile"), F.col("a.text").alias("actions"))
     return (
         scored.join(master, "department_id", "left")
-        .join(F.broadcast(actions), "profile", "left")
+        .join(common.bounded_broadcast(actions, MAX_PROFILES), "profile", "left")
         .select("department_id", "department_name", "profile", "predicted_risk", "composite_strain_score",
                 "avg_manual_minutes", "avg_wait_days", "error_rate", "noshow_rate",
                 F.coalesce(F.col("actions"), F.array().cast("array<string>")).alias("actions"))
