@@ -25,8 +25,13 @@ def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     session.prepare(spark)
     df = raw_io.read_raw(spark, source_dir, table)
     if table in FACT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:
+            # Sessions without direct access to the planned scan keep the scan as it is.
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
 
