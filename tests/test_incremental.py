@@ -140,3 +140,18 @@ def test_incremental_job_matches_reference_sql(spark, odd_dir, name):
     }[name]
     job = getattr(module, f"{name}_job")
     check_against_sql(job(spark, odd_dir), getattr(module, f"{name.upper()}_SQL"), odd_dir)
+
+
+def test_lateness_boundary(spark):
+    import datetime as dt
+
+    day = dt.datetime(2024, 3, 1, 15, 30)
+    start = dt.datetime(2024, 3, 1)
+    # Appointments made up for the test, loaded just before, at and after the 30-day limit.
+    rows = [("A1", day, start + dt.timedelta(days=30)),
+            ("A2", day, start + dt.timedelta(days=30, microseconds=1)),
+            ("A3", day, start + dt.timedelta(days=29, hours=23))]
+    df = spark.createDataFrame(rows, "appointment_id string, appointment_date timestamp_ntz, ingested_at timestamp_ntz")
+    got = {r.appointment_id: (r.day, r.late) for r in appt_stream.with_day_and_lateness(df).collect()}
+    assert got == {"A1": (dt.date(2024, 3, 1), False), "A2": (dt.date(2024, 3, 1), True),
+                   "A3": (dt.date(2024, 3, 1), False)}
