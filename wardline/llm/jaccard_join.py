@@ -28,7 +28,8 @@ columns are ignored. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -46,7 +47,7 @@ LEAST_PERCENT = 75
 
 #: Segments beyond the largest difference, as a factor: room for empty segments.
 SLACK = 1.12
-SKETCH = 256
+SKETCH = 128
 #: Sets compared with each other in one task around a centre.
 BLOCK = 2000
 FILTER_BITS = 1 << 24
@@ -161,14 +162,15 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, S
 
 
 def members(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``node`` (the hash of its set, 0 if empty) of every row."""
+    """``doc_id``, ``n_shingles``, ``node`` (the hash of its set, 0 if empty) and ``sketch`` of every row."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches):
-            columns = [part.column("doc_id"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.nodes())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node"])
+            sketches = pa.array([s.tobytes() for s in sets.sketches()], pa.binary())
+            columns = [part.column("doc_id"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.nodes()), sketches]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, node long")
+    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, node long, sketch binary")
 
 
 def centred_pairs(docs: DataFrame) -> DataFrame:
@@ -231,65 +233,85 @@ def may_hold(ids: DataFrame) -> Column:
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node``, ``size``, ``sketch`` and ``elements`` of the ``wanted`` sets (``doc_id`` of one text and its ``node``)."""
+    """``node`` and ``elements`` of the ``wanted`` sets (``doc_id`` of one text and its ``node``)."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches):
-            same = np.flatnonzero(sets.nodes() == np.array(part.column("node")))
-            sketches = sets.sketches()
-            yield pa.RecordBatch.from_arrays([
-                pa.array(sets.nodes()[same]), pa.array(sets.sizes[same].astype(np.int64)),
-                pa.array([sketches[i].tobytes() for i in same], pa.binary()),
-                pa.array([sets.elements[sets.bounds[i]:sets.bounds[i + 1]].tobytes() for i in same], pa.binary()),
-            ], ["node", "size", "sketch", "elements"])
+            nodes = sets.nodes()
+            same = np.flatnonzero(nodes == np.array(part.column("node")))
+            elements = [sets.elements[sets.bounds[i]:sets.bounds[i + 1]].tobytes() for i in same]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[same]), pa.array(elements, pa.binary())], ["node", "elements"])
 
     found = docs.select("doc_id", "text").where(may_hold(wanted)).join(wanted, "doc_id").select("text", "node")
-    return found.mapInArrow(spell, "node long, size long, sketch binary, elements binary").dropDuplicates(["node"])
+    return found.mapInArrow(spell, "node long, elements binary")
+
+
+def beside_centre(pairs: DataFrame, sets: DataFrame, column: str, alike: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> DataFrame:
+    """The pairs (``centre``, ``node``) that ``alike`` accepts, given ``column`` of both sets.
+
+    Rows are sorted so that each centre comes first and is held while the rows
+    around it pass by. ``alike`` gets a batch and, for each row, that of its centre.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            if not len(batch):
+                continue
+            rows = batch if held is None else pa.concat_batches([held, batch])
+            centre, node = (np.array(rows.column(c)) for c in ("centre", "node"))
+            start = np.append(True, centre[1:] != centre[:-1])
+            first = np.maximum.accumulate(np.where(start, np.arange(len(rows)), 0))
+            held = rows.slice(int(first[-1]), 1)
+            keep = (node[first] == centre) & (node != centre)
+            keep[keep] = alike(rows.filter(pa.array(keep)), rows.take(pa.array(first[keep])))
+            yield rows.select(["centre", "node"]).filter(pa.array(keep))
+
+    around = pairs.union(pairs.select("centre", "centre").distinct())
+    joined = around.join(sets.select(F.col("node").alias("of"), column), F.col("node") == F.col("of")).drop("of")
+    return joined.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(scan, "centre long, node long")
 
 
-def with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """``pairs`` (two columns of nodes) with ``columns`` of both sets, prefixed ``a_`` and ``b_``."""
-    for prefix, name in zip("ab", pairs.columns):
-        side = sets.select(F.col("node").alias("of"), *(F.col(c).alias(f"{prefix}_{c}") for c in columns))
-        pairs = pairs.join(side, F.col(name) == F.col("of")).drop("of")
-    return pairs
+def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least difference of the sets behind two sketches."""
+    return (np.maximum(a, b) - np.minimum(a, b)).sum(axis=-1, dtype=np.int64)
 
 
-def plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def plausible(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs that sizes and sketches do not rule out."""
-    one, two = pairs.columns
-    close = 100 * F.least("a_size", "b_size") >= LEAST_PERCENT * F.greatest("a_size", "b_size")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("a_sketch", "b_sketch"))
-            apart = (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64)
-            most = most_different(np.array(batch.column("a_size")), np.array(batch.column("b_size")))
-            yield batch.select([one, two]).filter(pa.array(apart <= most))
+    def alike(rows: pa.RecordBatch, centres: pa.RecordBatch) -> np.ndarray:
+        sketch, size = zip(*(unpacked(r.column("summary")) for r in (rows, centres)))
+        near = 100 * np.minimum(*size) >= LEAST_PERCENT * np.maximum(*size)
+        return near & (apart(*sketch) <= most_different(*size))
+
+    return beside_centre(pairs, known, "summary", alike)
 
-    return with_sets(pairs, sets, "size", "sketch").where(close).mapInArrow(compare, f"{one} long, {two} long")
+
+def unpacked(summary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sketches and sizes."""
+    sketch = np.frombuffer(b"".join(summary.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+    return sketch, np.array(summary.field("n_shingles"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough, by exact comparison."""
-    one, two = pairs.columns
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("a_elements"), batch.column("b_elements")):
-                both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b)])
-                both.sort()
-                common = np.count_nonzero(both[1:] == both[:-1])
-                keep.append(100 * common >= LEAST_PERCENT * (len(both) - common))
-            yield batch.select([one, two]).filter(pa.array(keep, pa.bool_()))
+    def alike(rows: pa.RecordBatch, centres: pa.RecordBatch) -> np.ndarray:
+        keep = []
+        for a, b in zip(rows.column("elements"), centres.column("elements")):
+            both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b)])
+            both.sort()
+            common = np.count_nonzero(both[1:] == both[:-1])
+            keep.append(100 * common >= LEAST_PERCENT * (len(both) - common))
+        return np.array(keep, bool)
 
-    return with_sets(pairs, sets, "elements").mapInArrow(compare, f"{one} long, {two} long")
+    return beside_centre(pairs, sets, "elements", alike)
 
 
-def open_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+def open_pairs(pairs: DataFrame, groups: DataFrame, known: DataFrame) -> DataFrame:
     """Pairs around one centre that are in different components of ``groups`` but may be similar."""
-    around = pairs.union(pairs.select("centre", "centre")).distinct()
+    around = pairs.union(pairs.select("centre", "centre").distinct())
     placed = around.join(groups.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
         "centre", "node", F.coalesce("component", "node").alias("component")
     )
@@ -299,54 +321,90 @@ def open_pairs(pairs: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFram
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     rows = (
         placed.join(split, F.col("centre") == F.col("of")).select("centre", "node", "component", block.alias("block"), other.alias("other"))
-        .join(sets.select(F.col("node").alias("of"), "size", "sketch"), F.col("node") == F.col("of"))
-        .select("node", "component", "size", "sketch", "block", "centre",
-                F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+        .join(known.select(F.col("node").alias("of"), "summary"), F.col("node") == F.col("of"))
+        .select("centre", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                "node", "component", "block", "summary")
     )
+    keys = ["centre", "one", "two"]
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:  # at most about two blocks of rows
-        group = group.sort_values("size", ignore_index=True)
-        node, component, size, block = (group[c].to_numpy() for c in ("node", "component", "size", "block"))
-        sketch = np.array([np.frombuffer(s, np.uint8) for s in group["sketch"]])
-        across = group["one"].iloc[0] != group["two"].iloc[0]
-        found = []
-        common = pd.Series(component).mode().iloc[0]
-        for i in np.flatnonzero(component != common):
-            low, high = np.searchsorted(size, [-(-LEAST_PERCENT * size[i] // 100), 100 * size[i] // LEAST_PERCENT + 1])
-            near = np.arange(low, high)
-            near = near[(component[near] != component[i]) & ((component[near] == common) | (near > i))]
-            if across:
-                near = near[block[near] != block[i]]
-            apart = (np.maximum(sketch[near], sketch[i]) - np.minimum(sketch[near], sketch[i])).sum(axis=1, dtype=np.int64)
-            near = near[apart <= most_different(size[near], size[i])]
-            found.append(np.column_stack([np.full(len(near), node[i]), node[near]]))
-        return pd.DataFrame(np.concatenate(found) if found else np.zeros((0, 2), np.int64), columns=["one", "two"])
-
-    found = rows.groupBy("centre", F.col("one").alias("first"), F.col("two").alias("second")).applyInPandas(compare, "one long, two long")
-    return found.select(F.least("one", "two").alias("one"), F.greatest("one", "two").alias("two")).distinct()
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in whole_groups(batches, keys):
+            node, component, block, one, two = (np.array(batch.column(c)) for c in ("node", "component", "block", "one", "two"))
+            sketch, size = unpacked(batch.column("summary"))
+            found = [np.zeros((0, 2), np.int64)]
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                own = slice(start, end)
+                i, j = close_pairs(component[own], size[own], sketch[own], block[own] if one[start] != two[start] else None)
+                found.append(np.column_stack([node[own][i], node[own][j]]))
+            low_high = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(low_high[:, 0]), pa.array(low_high[:, 1])], ["centre", "node"])
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "centre long, node long").distinct()
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut sorted batches anew so that no group of equal ``keys`` is split, with the bounds of the groups."""
+    rest = None
+    for batch in chain(batches, [None]):  # None: the end
+        rows = pa.concat_batches([b for b in (rest, batch) if b is not None]) if rest or batch else None
+        if not rows:
+            continue
+        values = np.column_stack([np.array(rows.column(k)) for k in keys])
+        starts = np.flatnonzero(np.append(True, (values[1:] != values[:-1]).any(axis=1)))
+        if batch is None:
+            yield rows, np.append(starts, len(rows))
+        else:
+            rest = rows.slice(int(starts[-1]))
+            if len(starts) > 1:
+                yield rows.slice(0, int(starts[-1])), starts
+
+
+def close_pairs(component: np.ndarray, size: np.ndarray, sketch: np.ndarray, block: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows in different components (and different blocks, if given) that sizes and sketches do not rule out."""
+    order = np.argsort(size, kind="stable")
+    size, component, sketch = size[order], component[order], sketch[order]
+    values, counts = np.unique(component, return_counts=True)
+    common = component == values[counts.argmax()]  # most rows, often; pairs among them need no look
+    ones, twos = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for i in np.flatnonzero(~common):
+        low, high = np.searchsorted(size, [-(-LEAST_PERCENT * size[i] // 100), 100 * size[i] // LEAST_PERCENT + 1])
+        near = np.arange(low, high)
+        near = near[(component[near] != component[i]) & (common[near] | (near > i))]
+        if block is not None:
+            near = near[block[order[near]] != block[order[i]]]
+        near = near[apart(sketch[near], sketch[i]) <= most_different(size[near], size[i])]
+        ones.append(np.full(len(near), i))
+        twos.append(near)
+    return order[np.concatenate(ones)], order[np.concatenate(twos)]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links, itself included) of every row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = stored(members(docs), "jaccard-members")
+    rows = stored(members(docs), "jaccard-members")
+    known = rows.where("node != 0 and doc_id is not null").select(
+        "node", "doc_id", F.struct("n_shingles", "sketch").alias("summary")
+    ).dropDuplicates(["node"])
+    known = stored(known, "jaccard-nodes")
     pairs = stored(centred_pairs(docs), "jaccard-pairs")
-    involved = pairs.select("centre").union(pairs.select("node")).distinct().withColumnRenamed("centre", "of")
-    texts = known.where("node != 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(texts.join(involved, F.col("node") == F.col("of"), "left_semi").where("doc_id is not null"), "jaccard-wanted")
-    sets = stored(shingle_sets(docs, wanted), "jaccard-sets")
 
-    links = stored(verified(plausible(pairs, sets), sets), "jaccard-links")
+    def confirmed(candidates: DataFrame, name: str) -> DataFrame:
+        candidates = stored(candidates, f"{name}-candidates")
+        involved = candidates.select("centre").union(candidates.select("node")).distinct().toDF("of")
+        wanted = stored(known.join(involved, F.col("node") == F.col("of"), "left_semi").select("doc_id", "node"), f"{name}-wanted")
+        return stored(verified(candidates, stored(shingle_sets(docs, wanted), f"{name}-sets")), f"{name}-links")
+
+    links = confirmed(plausible(pairs, known), "jaccard-first")
     groups = stored(components(links), "jaccard-groups")
-    more = stored(verified(open_pairs(pairs, groups, sets), sets), "jaccard-more-links")
+    more = confirmed(open_pairs(pairs, groups, known), "jaccard-open")
     groups = components(links.union(more))
 
-    placed = known.join(groups.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left").select(
-        "doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component")
-    )
+    placed = rows.select("doc_id", "n_shingles", "node").join(
+        groups.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left"
+    ).select("doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component"))
     placed = stored(placed, "jaccard-placed")
-    smallest = placed.where("node != 0").groupBy("component").agg(F.min("doc_id").alias("first_id"))
-    named = placed.join(smallest.withColumnRenamed("component", "of"), (F.col("component") == F.col("of")) & (F.col("node") != 0), "left")
+    smallest = placed.where("node != 0").groupBy(F.col("component").alias("of")).agg(F.min("doc_id").alias("first_id"))
+    named = placed.join(smallest, (F.col("component") == F.col("of")) & (F.col("node") != 0), "left")
     return named.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("component_id"))
 
 
