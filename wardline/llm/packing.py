@@ -78,9 +78,12 @@ class Packer:
         self.windows.append(pieces)
 
     def pack(self, keep: int) -> None:
-        """Build windows until at most about ``keep`` tokens are pending."""
-        while self.pool and self.pending > max(keep, self.tiers[-1]):
-            self.window(next(t for t in self.tiers if t >= self.pool[-1][0]))
+        """Build windows, longest pieces first, as long as ``keep`` tokens stay pending."""
+        while self.pool:
+            size = next(t for t in self.tiers if t >= self.pool[-1][0])
+            if self.pending - size < keep:
+                break
+            self.window(size)
 
     def finish(self) -> None:
         self.pack(0)
