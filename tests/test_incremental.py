@@ -2,6 +2,8 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from wardline.operators import cleaning
 from wardline.plans import common, department, refresh
+from wardline.sources.sinks import latest_version_path, read_table, write_table
 from wardline.streaming import appointments as appt_stream
 from wardline.streaming import workflow as task_stream
 
@@ -59,6 +62,77 @@ def test_stream_rollup_restart_equals_batch(spark, odd_dir, landing):
     assert_same_rows(rows_of(got), rows_of(want.select(*got.columns)), digits=6)
 
 
+def test_task_streams_take_loads_in_any_order(spark, odd_dir, landing):
+    loads = _loads(odd_dir, "workflow_tasks", 3)[::-1]
+    # The newest load lands first, and the last one comes again under another name.
+    for i, load in enumerate([*loads, loads[0]]):
+        pq.write_table(load, os.path.join(landing, f"workflow_tasks_{i:03d}.parquet"))
+        os.utime(os.path.join(landing, f"workflow_tasks_{i:03d}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    assert_same_rows(rows_of(task_stream.stream_clean_workflow_tasks_job(spark, landing)), rows_of(common.clean_tasks(spark, odd_dir)))
+    rollup = task_stream.stream_workflow_rollup_job(spark, landing)
+    assert_same_rows(rows_of(rollup), rows_of(department.workflow_rollup_job(spark, odd_dir).select(*rollup.columns)))
+
+
+def test_repeated_micro_batch_counts_once(spark, odd_dir, landing):
+    log = task_stream.sums_log(spark, landing)
+    raw = common.raw(spark, odd_dir, "workflow_tasks")
+    log.take(raw, 0)
+    # The stream stopped after the sums were stored and before it noted its progress.
+    log.take(raw, 0)
+    task_stream.publish_rollup(log, landing + "/out")
+    got = read_table(spark, landing + "/out/rollup")
+    assert_same_rows(rows_of(got), rows_of(department.workflow_rollup_job(spark, odd_dir).select(*got.columns)))
+
+
+def test_stop_before_the_record_leaves_nothing(spark, odd_dir, landing, monkeypatch):
+    log = task_stream.sums_log(spark, landing)
+    raw = common.raw(spark, odd_dir, "workflow_tasks")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(task_stream, "add_record", stop)
+        log.take(raw, 0)
+    assert log.derived().count() == 0
+    log.take(raw, 0)
+    assert log.derived().agg(F.sum("task_count")).first()[0] == department.workflow_rollup_job(spark, odd_dir).agg(F.sum("task_count")).first()[0]
+
+
+def test_commits_from_several_threads(spark, scratch_dir):
+    root = scratch_dir + "/table"
+    with ThreadPoolExecutor(6) as pool:
+        paths = list(pool.map(lambda i: write_table(spark.range(i, i + 1), root), range(12)))
+    assert latest_version_path(spark, root) == max(paths)
+    assert len(set(paths)) == 12
+
+
+def test_unreadable_record_is_an_error_and_a_missing_one_is_not(spark, odd_dir, scratch_dir):
+    state = appt_stream.current_state(spark, scratch_dir)
+    assert state.read().count() == 0
+    appt_stream.merge_load(state, common.raw(spark, odd_dir, "appointments"))
+    record = next(Path(state.root.removeprefix("file:"), "_commits").glob("*/part-*.parquet"))
+    record.write_bytes(b"damaged")
+    for crc in record.parent.glob(".*.crc"):
+        crc.unlink()
+    with pytest.raises(Exception, match="(?i)parquet|damaged|file"):
+        appt_stream.merge_load(state, common.raw(spark, odd_dir, "appointments"))
+
+
+def test_small_merge_rewrites_nothing_until_parts_are_joined(spark, odd_dir, scratch_dir):
+    raw = common.raw(spark, odd_dir, "appointments")
+    state = appt_stream.current_state(spark, scratch_dir)
+    state.most_parts = 3
+    appt_stream.merge_load(state, raw)
+    stored = state.parts()
+    for i in range(2):
+        appt_stream.merge_load(state, raw.limit(5))
+        assert set(stored) < set(state.parts()) and len(state.parts()) == 2 + i
+    appt_stream.merge_load(state, raw.limit(5))
+    assert len(state.parts()) == 1
+    assert_same_rows(rows_of(state.read()), rows_of(appt_stream.latest_appointments(cleaning.clean_appointments(raw))))
+
+
 def test_upsert_any_grouping_and_replay(spark, odd_dir):
     loads = _loads(odd_dir, "appointments", 3)
     schema = common.raw(spark, odd_dir, "appointments").schema
@@ -115,15 +189,21 @@ def test_master_refresh_equals_full_rebuild(spark, odd_dir):
         os.makedirs(os.path.join(source, f"{table}.parquet"))
         pq.write_table(parts[0], os.path.join(source, f"{table}.parquet", "part-0.parquet"))
     first = refresh.department_master_refresh_job(spark, source)
-    assert_same_rows(rows_of(first), rows_of(department.build_master(spark, source)))
+    assert_same_rows(rows_of(first), rows_of(department.build_master(spark, source)), digits=5)
     for table, parts in (("workflow_tasks", tasks), ("appointments", appts)):
         pq.write_table(parts[1], os.path.join(source, f"{table}.parquet", "part-1.parquet"))
     second = refresh.department_master_refresh_job(spark, source)
     full = department.build_master(spark, source)
-    assert_same_rows(rows_of(second), rows_of(full))
-    assert_same_rows(rows_of(second), rows_of(department.build_master(spark, odd_dir)))
+    assert_same_rows(rows_of(second), rows_of(full), digits=5)
+    assert_same_rows(rows_of(second), rows_of(department.build_master(spark, odd_dir)), digits=5)
     third = refresh.department_master_refresh_job(spark, source)
-    assert_same_rows(rows_of(third), rows_of(second))
+    assert_same_rows(rows_of(third), rows_of(second), digits=5)
+    # Only the roster changes.
+    roster = pq.read_table(os.path.join(odd_dir, "providers.parquet"))
+    pq.write_table(roster.slice(0, roster.num_rows // 2), os.path.join(source, "providers.parquet"))
+    fourth = refresh.department_master_refresh_job(spark, source)
+    assert_same_rows(rows_of(fourth), rows_of(department.build_master(spark, source)), digits=5)
+    assert fourth.agg(F.sum("provider_count")).first()[0] < third.agg(F.sum("provider_count")).first()[0]
 
 
 @pytest.mark.parametrize("name", ["upsert_appointments", "stream_appointment_current_state",

@@ -11,88 +11,65 @@ way leaves the previous state in force and a rerun never counts a row twice.
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import session
 from wardline.operators import cleaning, rollups
 from wardline.plans import common, department
-from wardline.sources.sinks import new_version
+from wardline.sources.sinks import COMMITS, add_record, new_version, read_records
 
 STATE = "master_refresh"
+RECORD = "version string, task_sums string, appointment_sums string, master string, tasks_until string, appointments_until string"
 
 
-def _last_commit(spark: SparkSession, root: str) -> dict | None:
-    try:
-        row = spark.read.parquet(f"{root}/_commits").orderBy(F.col("version").desc()).first()
-    except Exception:
-        return None
-    return json.loads(row["state"]) if row else None
-
-
-def _new_rows(raw: DataFrame, cutoff: str | None) -> DataFrame:
-    return raw if cutoff is None else raw.where(F.col("ingested_at") > F.lit(cutoff).cast("timestamp_ntz"))
-
-
-def _add(stored: DataFrame | None, new: DataFrame, sums: list[str]) -> DataFrame:
-    if stored is None:
-        return new
-    return stored.unionByName(new).groupBy("department_id").agg(*[F.sum(c).alias(c) for c in sums])
+def _new_sums(raw: DataFrame, until: str | None, sums: Callable[[DataFrame], DataFrame], path: str) -> str | None:
+    """Write the department sums of rows loaded after ``until``; return the latest load time among them, if any."""
+    new = raw if until is None else raw.where(F.col("ingested_at") > F.lit(until).cast("timestamp_ntz"))
+    seen = Observation()
+    sums(new.observe(seen, F.max("ingested_at").cast("string").alias("latest"))).write.mode("errorifexists").parquet(path)
+    return seen.get["latest"]
 
 
 def department_master_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Refresh the department master from rows loaded since the last refresh; equals a full rebuild."""
-    root = session.output_path(spark, source_dir, STATE)
-    last = _last_commit(spark, root)
-    tasks_raw = common.raw(spark, source_dir, "workflow_tasks")
-    appts_raw = common.raw(spark, source_dir, "appointments")
-    tasks_cut = last["tasks_cutoff"] if last else None
-    appts_cut = last["appointments_cutoff"] if last else None
-
-    new_tasks = _new_rows(tasks_raw, tasks_cut)
-    new_appts = _new_rows(appts_raw, appts_cut)
-    task_sums = rollups.workflow_partials(cleaning.clean_workflow_tasks(new_tasks)).collect()
-    appt_sums = rollups.appointment_partials(cleaning.clean_appointments(new_appts)).collect()
-    cutoffs = {
-        "tasks": new_tasks.agg(F.max("ingested_at").cast("string")).first()[0] or tasks_cut,
-        "appointments": new_appts.agg(F.max("ingested_at").cast("string")).first()[0] or appts_cut,
-    }
-    if last and cutoffs["tasks"] == tasks_cut and cutoffs["appointments"] == appts_cut:
-        return spark.read.parquet(last["master"])
-
-    # Department-level sums: one row per department, so they are handled as small tables.
-    task_schema = "department_id string, minutes_sum double, task_count bigint, error_count bigint"
-    appt_schema = "department_id string, wait_sum double, appt_count bigint, noshow_count bigint"
-    task_new = spark.createDataFrame(task_sums, task_schema)
-    appt_new = spark.createDataFrame(appt_sums, appt_schema)
-    task_total = _add(spark.read.parquet(last["task_sums"]) if last else None, task_new,
-                      ["minutes_sum", "task_count", "error_count"])
-    appt_total = _add(spark.read.parquet(last["appointment_sums"]) if last else None, appt_new,
-                      ["wait_sum", "appt_count", "noshow_count"])
+    """Refresh the department master from rows loaded since the last refresh; equals a full rebuild.
 
+    Departments and providers are small and may change in place, so their part of
+    the master is always computed anew.
+    """
+    root = session.output_path(spark, source_dir, STATE)
+    last = max(read_records(spark, f"{root}/{COMMITS}", RECORD), key=lambda r: r["version"], default=None)
     version = new_version()
     base = f"{root}/v={version}"
-    task_total.coalesce(1).write.mode("errorifexists").parquet(f"{base}/task_sums")
-    appt_total.coalesce(1).write.mode("errorifexists").parquet(f"{base}/appointment_sums")
+
+    def refreshed(table: str, name: str, until: str, sums: Callable[[DataFrame], DataFrame]) -> tuple[str, str | None]:
+        """Folder of the table's sums over all rows so far, and the latest load time they cover."""
+        latest = _new_sums(common.raw(spark, source_dir, table), last and last[until], sums, f"{base}/new_{name}")
+        if last and latest is None:
+            return last[name], last[until]
+        added = spark.read.parquet(f"{base}/new_{name}", *([last[name]] if last else []))
+        columns = [c for c in added.columns if c != "department_id"]
+        total = added.groupBy("department_id").agg(*(F.sum(c).alias(c) for c in columns))
+        total.write.mode("errorifexists").parquet(f"{base}/{name}")
+        return f"{base}/{name}", latest
+
+    task_sums, tasks_until = refreshed(
+        "workflow_tasks", "task_sums", "tasks_until", lambda rows: rollups.workflow_partials(cleaning.clean_workflow_tasks(rows)))
+    appointment_sums, appointments_until = refreshed(
+        "appointments", "appointment_sums", "appointments_until",
+        lambda rows: rollups.appointment_partials(cleaning.clean_appointments(rows)))
     master = rollups.department_master(
         common.departments(spark, source_dir),
-        rollups.workflow_from_partials(spark.read.parquet(f"{base}/task_sums")),
+        rollups.workflow_from_partials(spark.read.parquet(task_sums)),
         rollups.provider_rollup(common.clean_providers(spark, source_dir)),
-        rollups.appointment_from_partials(spark.read.parquet(f"{base}/appointment_sums")),
+        rollups.appointment_from_partials(spark.read.parquet(appointment_sums)),
     )
-    master.coalesce(1).write.mode("errorifexists").parquet(f"{base}/master")
-    state = {
-        "task_sums": f"{base}/task_sums",
-        "appointment_sums": f"{base}/appointment_sums",
-        "master": f"{base}/master",
-        "tasks_cutoff": cutoffs["tasks"],
-        "appointments_cutoff": cutoffs["appointments"],
-    }
-    record = spark.createDataFrame([(version, json.dumps(state))], "version string, state string")
-    record.coalesce(1).write.mode("append").parquet(f"{root}/_commits")
-    return spark.read.parquet(state["master"])
+    master.write.mode("errorifexists").parquet(f"{base}/master")
+    add_record(spark, f"{root}/{COMMITS}", version, RECORD,
+               version, task_sums, appointment_sums, f"{base}/master", tasks_until, appointments_until)
+    return spark.read.parquet(f"{base}/master")
 
 
 # Reference SQL (over the raw tables as views): after a refresh the master equals a full rebuild.

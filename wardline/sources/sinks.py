@@ -12,8 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 
 COMMITS = "_commits"
 
@@ -23,19 +23,33 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
+def add_record(spark: SparkSession, root: str, name: str, schema: str, *values) -> None:
+    """Write one row as the record ``name`` under ``root``.
+
+    Every record has a folder of its own, so writers never touch each other's files.
+    """
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("errorifexists").parquet(f"{root}/{name}")
+
+
+def read_records(spark: SparkSession, root: str, schema: str) -> list[Row]:
+    """All complete records under ``root``, none if the folder does not exist. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/*").collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
+
+
 def commit(spark: SparkSession, root: str, version: str) -> None:
     """Record ``version`` as the newest complete version of the table at ``root``."""
-    record = spark.createDataFrame([(version,)], "version string")
-    record.coalesce(1).write.mode("append").parquet(f"{root}/{COMMITS}")
+    add_record(spark, f"{root}/{COMMITS}", version, "version string", version)
 
 
 def latest_version_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed version under ``root``, or None when nothing is committed."""
-    try:
-        row = spark.read.parquet(f"{root}/{COMMITS}").agg(F.max("version")).first()
-    except Exception:
-        return None
-    return f"{root}/v={row[0]}" if row and row[0] else None
+    versions = [r["version"] for r in read_records(spark, f"{root}/{COMMITS}", "version string")]
+    return f"{root}/v={max(versions)}" if versions else None
 
 
 def write_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
@@ -66,7 +80,7 @@ def write_csv(df: DataFrame, root: str, single_file: bool = True) -> str:
     """
     version = new_version()
     path = f"{root}/v={version}"
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
     commit(df.sparkSession, root, version)
     return path

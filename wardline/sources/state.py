@@ -1,89 +1,66 @@
-"""Keyed current-state tables that take merges, stored as hash buckets.
+"""Keyed current-state tables that take merges in any order, from any number of writers.
 
-Rows are spread over a fixed number of buckets by a hash of the key. A merge
-rewrites only the buckets its incoming rows touch, as a new version folder,
-and commits a manifest naming the folder that holds each bucket; untouched
-buckets keep pointing at the version that last wrote them. Nothing is
-deleted, readers never see a half-applied merge, and a merge of a small load
-costs the size of the buckets it touches, not of the whole table.
+A merge writes its rows as a part of their own and commits it; nothing that is
+stored is read or rewritten, so a small load costs its own size. Readers combine the
+live parts into one row per key. When many parts have gathered, a merge also writes
+them together as one new part, whose record names the parts it replaces. A part is
+live unless a committed record replaces it, so merges and compactions may run side by
+side, and one that stops half way leaves no trace.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wardline.sources.sinks import new_version
+from wardline.sources.sinks import COMMITS, add_record, new_version, read_records
 
-MANIFESTS = "_manifests"
+RECORD = "part string, replaces array<string>"
+#: Live parts at which a merge writes them together.
+MOST_PARTS = 16
 
 
-def bucket_of(key: Column | str, buckets: int) -> Column:
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(k), F.lit(buckets)).cast("int")
+class MergedTable:
+    """A table at ``root`` whose rows ``combine`` reduces to one per key.
 
+    ``combine`` must give the same rows whatever the order and grouping in which it
+    is applied, and when rows are merged again.
+    """
 
-class BucketedState:
-    """A current-state table at ``root`` keyed by ``key`` over ``buckets`` hash buckets."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame],
+                 most_parts: int = MOST_PARTS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
         self.schema = schema
-        self.buckets = buckets
+        self.combine = combine
+        self.most_parts = most_parts
 
-    def manifest(self) -> dict[int, str]:
-        """Bucket -> folder of the newest committed manifest (empty before the first merge)."""
-        try:
-            row = (
-                self.spark.read.parquet(f"{self.root}/{MANIFESTS}")
-                .orderBy(F.col("version").desc()).select("files").first()
-            )
-        except Exception:
-            return {}
-        return {int(k): v for k, v in json.loads(row["files"]).items()} if row else {}
+    def parts(self) -> list[str]:
+        """Names of the live parts."""
+        records = read_records(self.spark, f"{self.root}/{COMMITS}", RECORD)
+        replaced = {name for r in records for name in r["replaces"]}
+        return sorted(r["part"] for r in records if r["part"] not in replaced)
 
-    def read(self, only: list[int] | None = None) -> DataFrame:
-        """Rows of the table (optionally of some buckets only)."""
-        files = self.manifest()
-        paths = [p for b, p in sorted(files.items()) if only is None or b in only]
-        if not paths:
+    def _rows(self, parts: list[str]) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.fieldNames())
+        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.root}/{p}" for p in parts))
+        return self.combine(rows) if len(parts) > 1 else rows
+
+    def read(self) -> DataFrame:
+        """One row per key."""
+        return self._rows(self.parts())
 
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Merge ``incoming`` rows: per touched bucket, ``combine(stored + incoming)`` becomes the bucket.
+    def _add(self, rows: DataFrame, replaces: list[str]) -> None:
+        part = f"v={new_version()}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        add_record(self.spark, f"{self.root}/{COMMITS}", part.removeprefix("v="), RECORD, part, replaces)
 
-        ``combine`` must return one row per key and be idempotent and order-free
-        (re-merging the same rows, or merging in any grouping, gives the same
-        table). Each bucket is written by one task, so ``buckets`` should be
-        chosen so that a bucket is a comfortable task (about table size / 1 GB).
-        """
-        tagged = (
-            incoming.select(*self.schema.fieldNames())
-            .withColumn("bucket", bucket_of(self.key, self.buckets))
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        try:
-            touched = sorted(r[0] for r in tagged.select("bucket").distinct().collect())
-            if not touched:
-                return
-            stored = self.read(touched).withColumn("bucket", bucket_of(self.key, self.buckets))
-            merged = combine(stored.unionByName(tagged).drop("bucket"))
-            version = new_version()
-            out = f"{self.root}/v={version}"
-            (merged.withColumn("bucket", bucket_of(self.key, self.buckets))
-             .repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(out))
-        finally:
-            tagged.unpersist()
-        files = self.manifest()
-        for b in touched:
-            files[b] = f"{out}/bucket={b}"
-        record = self.spark.createDataFrame([(version, json.dumps(files))], "version string, files string")
-        record.coalesce(1).write.mode("append").parquet(f"{self.root}/{MANIFESTS}")
+    def merge(self, incoming: DataFrame) -> None:
+        """Merge ``incoming`` rows into the table."""
+        self._add(self.combine(incoming.select(*self.schema.fieldNames())), [])
+        parts = self.parts()
+        if len(parts) > self.most_parts:
+            self._add(self._rows(parts), parts)

@@ -10,32 +10,23 @@ from wardline import session
 from wardline.operators import cleaning
 from wardline.plans import common, sql_text
 from wardline.sources.raw import RAW_SCHEMAS
-from wardline.sources.state import BucketedState
-from wardline.streaming.common import (
-    checkpoint_location,
-    committed_epochs,
-    latest,
-    mark_epoch,
-    read_loads,
-    run_until_caught_up,
-)
+from wardline.sources.state import MergedTable
+from wardline.streaming.common import checkpoint_location, latest, read_loads, run_until_caught_up
 
 # Distinct on-time appointment keys per department and day.
 _KEY_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("department_id", T.StringType()),
-    T.StructField("day", T.DateType()), T.StructField("appointment_id", T.StringType()),
+    T.StructField("department_id", T.StringType()), T.StructField("day", T.DateType()),
+    T.StructField("appointment_id", T.StringType()),
 ])
 
-# Hash buckets of the current-state table; choose about table size / 1 GB at scale.
-STATE_BUCKETS = 16
 # A row counts for its day only if loaded within this many days of the day's start.
 ALLOWED_LATENESS_DAYS = 30
 
 
-def current_state(spark: SparkSession, source_dir: str) -> BucketedState:
+def current_state(spark: SparkSession, source_dir: str, name: str = "appointments_current") -> MergedTable:
+    """The current-state table ``name``; batch merges and the stream keep one each."""
     schema = cleaning.clean_appointments(spark.createDataFrame([], RAW_SCHEMAS["appointments"])).schema
-    root = session.output_path(spark, source_dir, "appointments_current")
-    return BucketedState(spark, root, "appointment_id", schema, STATE_BUCKETS)
+    return MergedTable(spark, session.output_path(spark, source_dir, name), schema, latest_appointments)
 
 
 def latest_appointments(rows: DataFrame) -> DataFrame:
@@ -43,9 +34,9 @@ def latest_appointments(rows: DataFrame) -> DataFrame:
     return latest(rows, "appointment_id", ["ingested_at", "status"])
 
 
-def merge_load(state: BucketedState, raw_load: DataFrame) -> None:
+def merge_load(state: MergedTable, raw_load: DataFrame) -> None:
     """Clean one load and merge it into the current state; rows cleaning drops never enter."""
-    state.merge(cleaning.clean_appointments(raw_load), latest_appointments)
+    state.merge(cleaning.clean_appointments(raw_load))
 
 
 def upsert_appointments_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,7 +55,7 @@ def stream_appointment_current_state_job(spark: SparkSession, source_dir: str) -
     Each micro-batch is merged with :func:`merge_load`; the merge is idempotent,
     so a batch replayed after a failure changes nothing.
     """
-    state = current_state(spark, source_dir)
+    state = current_state(spark, source_dir, "streams/appointments_current")
     loads = read_loads(spark, source_dir, "appointments")
     writer = (
         loads.writeStream.foreachBatch(lambda batch, epoch: merge_load(state, batch))
@@ -85,18 +76,15 @@ def daily_counts_root(spark: SparkSession, source_dir: str) -> str:
     return session.output_path(spark, source_dir, "daily_appointments")
 
 
-def _merge_daily(spark: SparkSession, source_dir: str, batch: DataFrame, epoch: int) -> None:
-    """Add one micro-batch's on-time (department, day, appointment) keys to the daily state, once per epoch."""
-    root = daily_counts_root(spark, source_dir)
-    if epoch in committed_epochs(spark, root):
-        return
+def on_time_keys(spark: SparkSession, source_dir: str) -> MergedTable:
+    """The distinct on-time appointments per department and day."""
+    return MergedTable(spark, f"{daily_counts_root(spark, source_dir)}/keys", _KEY_SCHEMA, lambda rows: rows.dropDuplicates())
+
+
+def _merge_daily(spark: SparkSession, source_dir: str, batch: DataFrame) -> None:
+    """Add one micro-batch's on-time appointments; adding them again changes nothing."""
     rows = with_day_and_lateness(cleaning.clean_appointments(batch))
-    keys = BucketedState(spark, f"{root}/keys", "key", _KEY_SCHEMA, STATE_BUCKETS)
-    on_time = rows.where(~F.col("late")).select(
-        F.concat_ws("|", "department_id", F.col("day").cast("string"), "appointment_id").alias("key"),
-        "department_id", "day", "appointment_id")
-    keys.merge(on_time, lambda df: df.dropDuplicates(["key"]))
-    mark_epoch(spark, root, epoch)
+    on_time_keys(spark, source_dir).merge(rows.where(~F.col("late")))
 
 
 def stream_daily_appointments_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -117,12 +105,12 @@ def stream_daily_appointments_job(spark: SparkSession, source_dir: str) -> DataF
     )
     loads = read_loads(spark, source_dir, "appointments")
     writer = (
-        loads.writeStream.foreachBatch(lambda batch, epoch: _merge_daily(spark, source_dir, batch, epoch))
+        loads.writeStream.foreachBatch(lambda batch, epoch: _merge_daily(spark, source_dir, batch))
         .option("checkpointLocation", checkpoint_location(spark, source_dir, "daily_appointments"))
     )
     run_until_caught_up(writer)
-    keys = BucketedState(spark, f"{daily_counts_root(spark, source_dir)}/keys", "key", _KEY_SCHEMA, STATE_BUCKETS)
-    return keys.read().groupBy("department_id", "day").agg(F.count(F.lit(1)).cast("bigint").alias("appointments"))
+    keys = on_time_keys(spark, source_dir).read()
+    return keys.groupBy("department_id", "day").agg(F.count(F.lit(1)).cast("bigint").alias("appointments"))
 
 
 def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
