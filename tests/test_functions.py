@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline import functions as W
+from wardline.functions.numbers import coerce_decimal
 from wardline.operators import stats
+from wardline.operators.stats import histogram
+from wardline.operators.tables import crosstab_long
 
 
 def _one(spark, expr, values, dtype="string"):
@@ -130,3 +133,25 @@ def test_csv_round_trip_with_missing_tokens(spark, scratch_dir):
     assert back["PR2"].department_id is None and back["PR2"].specialty is None
     assert back["PR2"].years_experience is None and back["PR2"].overbooking_index is None
     assert back["PR3"].specialty == 'Say "hi", ok'
+
+
+def test_only_decimal_numbers_are_read(spark):
+    texts = [" 12 ", "12.0", "12d", "3f", "1e3", "-.5", "+7.", "NaN", "Infinity", "0x10", "1,5", "", None, "."]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(coerce_decimal("t")).collect()]
+    assert got == [12.0, 12.0, None, None, 1000.0, -0.5, 7.0, None, None, None, None, None, None, None]
+
+
+def test_histogram_bins_agree_with_their_edges(spark):
+    df = spark.range(71).select(F.col("id").cast("double").alias("wait"))
+    rows = histogram(df, "wait", 30).orderBy("bin").collect()
+    for r in rows:
+        inside = [v for v in range(71) if r["lower"] <= v < r["upper"] or (r["bin"] == 29 and v == 70)]
+        assert r["count"] == len(inside), r
+
+
+def test_crosstab_of_many_values(spark):
+    df = spark.range(10_001).select(F.lit("a").alias("row"), F.col("id").cast("string").alias("col"))
+    out = crosstab_long(df.union(df.limit(1).select(F.lit("b"), F.lit("0"))), "row", "col")
+    assert out.count() == 20_002
+    assert out.where("row = 'b'").agg(F.sum("count")).first()[0] == 1

@@ -2,6 +2,7 @@
 
 import pytest
 
+from wardline.operators.history import patient_history
 from wardline.plans import cleaning, common, department, reports
 
 
@@ -31,18 +32,13 @@ def test_narrow_query_reads_only_its_columns(spark, small_dir, capsys):
     assert "ReadSchema: struct<department_id:string>" in plan
 
 
-def test_completeness_filter_stays_above_parsing(spark, small_dir, capsys):
+def test_incomplete_appointments_are_left_out_by_the_scan(spark, small_dir, capsys):
     plan = _plan(common.clean_appointments(spark, small_dir), capsys)
-    filters = [line for line in plan.splitlines() if line.startswith("Condition")]
-    assert filters and not any("regexp_extract" in f for f in filters)
+    pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(wait_days,0.0)" in pushed and "IsNotNull(department_id)" in pushed
 
 
-def test_history_window_is_split_by_block(spark, small_dir, capsys):
-    from wardline.operators.history import patient_history
-
-    appts = common.clean_appointments(spark, small_dir)
-    plan = _plan(patient_history(appts), capsys)
-    windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "_block" in line]
-    # The per-patient window is partitioned by (patient, block), never by patient alone.
-    assert windows
-    assert not any("windowspecdefinition(patient_id#" in line and "_block" not in line for line in plan.splitlines())
+def test_history_window_is_split_by_month(spark, small_dir, capsys):
+    plan = _plan(patient_history(common.clean_appointments(spark, small_dir)), capsys)
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "row_number()" in line]
+    assert windows and all("windowspecdefinition(patient_id#" in w and "_month#" in w.split("appointment_date")[0] for w in windows)

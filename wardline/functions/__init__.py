@@ -18,7 +18,6 @@ from wardline.functions.numbers import (
     coerce_decimal,
     coerce_whole,
     flag,
-    null_if_negative,
     overall_risk,
     round_half_even,
 )
@@ -52,7 +51,6 @@ __all__ = [
     "normalize_postal_code",
     "normalize_status",
     "normalize_task_type",
-    "null_if_negative",
     "overall_risk",
     "parse_dates",
     "round_half_even",

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wardline.functions.text import strip_ws
 
 _LONG_LIMIT = 9.2e18
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def coerce_decimal(col: Column | str) -> Column:
-    """Trimmed text read as a double; unreadable text and NaN give null."""
-    x = strip_ws(col).try_cast("double")
-    return F.when(~F.isnan(x), x)
+    """Trimmed text read as a double; anything but a decimal number (``12d``, ``NaN``) gives null."""
+    text = strip_ws(col)
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def coerce_whole(col: Column | str) -> Column:
@@ -23,11 +24,6 @@ def coerce_whole(col: Column | str) -> Column:
     return F.when(whole, x.cast("bigint"))
 
 
-def null_if_negative(col: Column | str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c >= 0, c)
-
-
 def flag(condition: Column) -> Column:
     """1 when the condition holds, else 0 (a null condition gives 0)."""
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions import (
@@ -79,8 +79,12 @@ def normalize_appointments(raw: DataFrame) -> DataFrame:
 
 
 def clean_appointments(raw: DataFrame) -> DataFrame:
-    """Normalise appointments and drop every row with a missing value; repeats stay."""
-    normalized = normalize_appointments(raw)
+    """Normalise appointments and drop every row with a missing value; repeats stay.
+
+    Rows that lack a raw value go first, which the scan can do; only the others are parsed.
+    """
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in APPOINTMENT_COLUMNS])
+    normalized = normalize_appointments(raw.where(present & (F.col("wait_days") >= 0)))
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in APPOINTMENT_COLUMNS])
     return filter_computed(normalized, complete)
 
@@ -155,26 +159,14 @@ def normalize_providers(raw: DataFrame) -> DataFrame:
 
 
 def clean_providers(raw: DataFrame) -> DataFrame:
-    """One row per normalised provider id: its first line in file order, plus the strain flag.
-
-    The first line is found by a keyed ``min_by`` aggregate, which combines
-    partially before the shuffle instead of sorting every line.
-    """
-    norm = normalize_providers(raw)
-    value_cols = [c for c in norm.columns if c != "provider_id"]
-    first = norm.groupBy("provider_id").agg(
-        F.min_by(F.struct(*value_cols), F.col("source_line")).alias("first")
-    )
+    """One row per normalised provider id: its first line in file order, plus the strain flag."""
+    in_file_order = Window.partitionBy("provider_id").orderBy("source_line")
+    first = normalize_providers(raw).withColumn("_line", F.row_number().over(in_file_order)).where("_line = 1")
     return first.select(
-        "provider_id",
-        "first.department_id",
-        "first.specialty",
-        "first.years_experience",
-        "first.provider_panel_size",
-        "first.avg_visit_duration_min",
-        "first.overbooking_index",
-        flag(F.col("first.overbooking_index") > STRAIN_OVERBOOKING_THRESHOLD).alias("high_admin_strain_flag"),
-        "first.source_line",
+        "provider_id", "department_id", "specialty", "years_experience", "provider_panel_size",
+        "avg_visit_duration_min", "overbooking_index",
+        flag(F.col("overbooking_index") > STRAIN_OVERBOOKING_THRESHOLD).alias("high_admin_strain_flag"),
+        "source_line",
     )
 
 

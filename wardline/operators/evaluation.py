@@ -101,8 +101,3 @@ def probability_of_one(col: str = "probability") -> F.Column:
 
     return vector_to_array(F.col(col))[1]
 
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)
-
-

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions import flag
+from wardline.operators.tables import with_levels
+
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
@@ -60,30 +63,11 @@ def scaling_sql(cols: list[str], params: dict[str, tuple[float, float]]) -> str:
     return "SELECT *, " + ", ".join(exprs) + " FROM __THIS__"
 
 
-def sorted_levels(df: DataFrame, col: str, max_levels: int = 10_000) -> list[str]:
-    """Distinct non-null values in binary order; refuses unbounded domains."""
-    from wardline.operators.tables import observed_values
-
-    return observed_values(df, col, max_levels)
-
-
-def dummy_columns(col: str, levels: list[str], drop_first: bool = True) -> dict[str, Column]:
-    """Indicator column per level (``col_level``), the first sorted level dropped; unseen values give zeros."""
-    kept = levels[1:] if drop_first else levels
-    return {f"{col}_{lv}": F.when(F.col(col) == F.lit(lv), F.lit(1)).otherwise(F.lit(0)) for lv in kept}
-
-
-def dummy_encode_long(df: DataFrame, key: str, col: str, levels: list[str]) -> DataFrame:
-    """One row per (key, kept level) with a 0/1 indicator, the first sorted level dropped."""
-    kept = levels[1:]
-    if not kept:
-        return df.select(F.col(key), F.lit(None).cast("string").alias("level"), F.lit(0).alias("indicator")).limit(0)
-    entries = [
-        F.struct(F.lit(lv).alias("level"),
-                 F.when(F.col(col) == F.lit(lv), F.lit(1)).otherwise(F.lit(0)).alias("indicator"))
-        for lv in kept
-    ]
-    return df.select(key, F.explode(F.array(*entries)).alias("e")).select(key, "e.level", "e.indicator")
+def dummy_encode_long(df: DataFrame, key: str, col: str) -> DataFrame:
+    """One row per (key, level) with a 0/1 indicator, the first sorted level dropped."""
+    kept = F.explode(F.slice("levels", F.lit(2), F.greatest(F.size("levels") - 1, F.lit(0))))
+    rows = with_levels(df.select(key, col), df, col).select(key, col, kept.alias("level"))
+    return rows.select(key, "level", flag(F.col(col) == F.col("level")).alias("indicator"))
 
 
 def class_weights(df: DataFrame, label: str) -> DataFrame:

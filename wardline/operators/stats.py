@@ -94,14 +94,15 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
     if lo == hi:
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
+    edge = lambda i: F.lit(lo) + i * F.lit(width)
     edges = spark.range(bins).select(
-        F.col("id").cast("int").alias("bin"),
-        (F.lit(lo) + F.col("id") * F.lit(width)).alias("lower"),
-        (F.lit(lo) + (F.col("id") + 1) * F.lit(width)).alias("upper"),
+        F.col("id").cast("int").alias("bin"), edge(F.col("id")).alias("lower"), edge(F.col("id") + 1).alias("upper"),
     )
+    # The quotient may be off by rounding; the edges as printed decide.
+    guess = F.floor((F.col("_v") - F.lit(lo)) / F.lit(width))
+    exact = (F.when(F.col("_v") < edge(guess), guess - 1).when(F.col("_v") >= edge(guess + 1), guess + 1).otherwise(guess))
     per_bin = (
-        counts.select(F.least(F.floor((F.col("_v") - F.lit(lo)) / F.lit(width)), F.lit(bins - 1)).cast("int")
-                      .alias("bin"), "_n")
+        counts.select(F.greatest(F.least(exact, F.lit(bins - 1)), F.lit(0)).cast("int").alias("bin"), "_n")
         .groupBy("bin")
         .agg(F.sum("_n").alias("count"))
     )

@@ -5,38 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline import session
 
-def observed_values(df: DataFrame, col: str, max_values: int = 10_000) -> list:
-    """Distinct non-null values of a categorical column, sorted; refuses unbounded domains."""
-    rows = df.where(F.col(col).isNotNull()).select(col).distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(f"{col} has more than {max_values} distinct values; not a categorical column")
-    return sorted(r[0] for r in rows)
+
+def with_levels(df: DataFrame, levels_of: DataFrame, col: str) -> DataFrame:
+    """Add ``levels`` to every row: the distinct non-null values of ``levels_of.col`` in order."""
+    levels = levels_of.agg(F.sort_array(F.collect_set(col)).alias("levels"))
+    return df.crossJoin(F.broadcast(levels))  # one row
 
 
 def crosstab_long(df: DataFrame, row: str, col: str, value_name: str = "count") -> DataFrame:
     """Counts of every (row, col) pair of observed values, zero-filled, in long form.
 
-    The input is read once into pair counts (one row per observed pair), which
-    are stored; the observed column values come from them and the pivot on them
-    (with the values passed explicitly) fills the missing pairs with zero. No
-    cross product of the inputs is formed.
+    The input is read once into pair counts, which are stored. Every observed row
+    value is then expanded over the observed column values and joined with them.
     """
-    from wardline import session
-
     pairs = session.materialize(
         df.where(F.col(row).isNotNull() & F.col(col).isNotNull())
         .groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"))
     )
-    values = observed_values(pairs, col)
-    if not values:
-        return pairs.select(row, col, F.col("_n").cast("bigint").alias(value_name))
-    wide = pairs.groupBy(row).pivot(col, values).agg(F.sum("_n"))
-    cells = [
-        F.struct(F.lit(v).alias(col), F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("bigint").alias(value_name))
-        for v in values
-    ]
-    return wide.select(row, F.explode(F.array(*cells)).alias("p")).select(row, f"p.{col}", f"p.{value_name}")
+    cells = with_levels(pairs.select(row).distinct(), pairs, col).select(row, F.explode("levels").alias(col))
+    return cells.join(pairs, [row, col], "left").select(
+        row, col, F.coalesce("_n", F.lit(0)).cast("bigint").alias(value_name)
+    )
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position", by: list[str] | None = None) -> DataFrame:

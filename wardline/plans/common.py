@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline import session
 from wardline.operators import cleaning
@@ -11,29 +10,10 @@ from wardline.sources import raw as raw_io
 from wardline.sources.sinks import write_table
 
 
-# Raw tables large enough that their cleaning work should use every core.
-FACT_TABLES = {"patients", "appointments", "workflow_tasks"}
-
-
 def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """A raw extract with its fixed schema, spread over the cores when its scan has too few splits.
-
-    A large extract scans as many more splits than there are cores and is left
-    as it is; a small file written as one block would otherwise be cleaned by a
-    single task.
-    """
+    """A raw extract with its fixed schema."""
     session.prepare(spark)
-    df = raw_io.read_raw(spark, source_dir, table)
-    if table in FACT_TABLES:
-        try:
-            cores = spark.sparkContext.defaultParallelism
-            splits = df.rdd.getNumPartitions()
-        except Exception:
-            # Sessions without direct access to the planned scan keep the scan as it is.
-            return df
-        if splits < cores:
-            df = df.repartition(cores)
-    return df
+    return raw_io.read_raw(spark, source_dir, table)
 
 
 def departments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,11 +52,3 @@ def publish(df: DataFrame, spark: SparkSession, source_dir: str, name: str,
     path = write_table(df, session.output_path(spark, source_dir, name), partition_by)
     return spark.read.parquet(path)
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Above the bound the table is returned unmarked and the join shuffles both sides.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

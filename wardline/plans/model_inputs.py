@@ -37,8 +37,7 @@ def standard_scale_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def dummy_encode_location_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Location indicators per department, the first sorted location dropped."""
     depts = common.departments(spark, source_dir)
-    levels = features.sorted_levels(depts, "location")
-    return features.dummy_encode_long(depts, "department_id", "location", levels).select(
+    return features.dummy_encode_long(depts, "department_id", "location").select(
         "department_id", "level", F.col("indicator").cast("int").alias("indicator"))
 
 
@@ -70,11 +69,8 @@ def roc_auc_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def regression_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """R², RMSE and MAE of the department base wait as a prediction of each appointment's wait."""
     appts = common.clean_appointments(spark, source_dir).select("department_id", F.col("wait_days").alias("actual"))
-    depts = common.bounded_broadcast(
-        common.departments(spark, source_dir).select("department_id", F.col("base_wait_days").cast("double")
-                                                     .alias("predicted")),
-        reports.MAX_BROADCAST_ROWS,
-    )
+    depts = common.departments(spark, source_dir).select(
+        "department_id", F.col("base_wait_days").cast("double").alias("predicted"))
     return evaluation.regression_metrics(appts.join(depts, "department_id", "inner"))
 
 

@@ -76,12 +76,10 @@ def _tree_classifier(depth: int = 5) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(labelCol="label", weightCol="weight", maxDepth=depth, seed=SEED)
 
 
-def error_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Labelled tasks with every error-model input present, with ``label`` and balanced ``weight``."""
-    training = reports.error_training_set_job(spark, source_dir)
+def error_rows(training: DataFrame) -> DataFrame:
+    """The labelled tasks of ``training`` with every error-model input present, with ``label``."""
     rows = models.drop_incomplete(training, ERROR_NUMERIC + ERROR_CATEGORICAL + [ERROR_LABEL])
-    rows = rows.withColumn("label", F.col(ERROR_LABEL).cast("double"))
-    return features.with_class_weight(rows, "label")
+    return rows.withColumn("label", F.col(ERROR_LABEL).cast("double"))
 
 
 def _model_path(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -93,17 +91,20 @@ def train_error_driver_model_job(spark: SparkSession, source_dir: str) -> DataFr
 
     Also writes the department-by-task-type summary alongside the model.
     """
-    with persisted(error_rows(spark, source_dir)) as rows:
-        fitted = models.fit_pipeline(rows, ERROR_NUMERIC, ERROR_CATEGORICAL, _forest_classifier())
     path = _model_path(spark, source_dir, "error_driver")
+    with persisted(reports.error_training_set_job(spark, source_dir)) as training:
+        rows = features.with_class_weight(error_rows(training), "label")
+        fitted = models.fit_pipeline(rows, ERROR_NUMERIC, ERROR_CATEGORICAL, _forest_classifier())
+        write_csv(reports.department_task_summary(training), path + "/department_task_summary_csv")
     save_model(fitted.model, path + "/pipeline")
     names = spark.createDataFrame([(i, n) for i, n in enumerate(fitted.feature_names)], "position int, feature string")
     write_table(names.coalesce(1), path + "/feature_names")
     imp = spark.createDataFrame(models.importances(fitted), "feature string, importance double")
-    imp_path = write_table(imp.coalesce(1), session.output_path(spark, source_dir, "error_feature_importance"))
-    summary = reports.department_task_summary(reports.error_training_set_job(spark, source_dir))
-    write_csv(summary, path + "/department_task_summary_csv")
-    return spark.read.parquet(imp_path)
+    return spark.read.parquet(write_table(imp.coalesce(1), importance_root(spark, source_dir)))
+
+
+def importance_root(spark: SparkSession, source_dir: str) -> str:
+    return session.output_path(spark, source_dir, "error_feature_importance")
 
 
 def load_error_driver_model(spark: SparkSession, source_dir: str) -> PipelineModel:
@@ -126,8 +127,13 @@ def error_driver_report(importance: DataFrame) -> DataFrame:
 
 
 def error_driver_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The error model's importances split into workflow and system drivers with display labels."""
-    return error_driver_report(train_error_driver_model_job(spark, source_dir))
+    """The error model's importances split into workflow and system drivers with display labels.
+
+    Reads what the last fit exported; a model is fitted only when there is none yet.
+    """
+    path = latest_version_path(spark, importance_root(spark, source_dir))
+    importance = spark.read.parquet(path) if path else train_error_driver_model_job(spark, source_dir)
+    return error_driver_report(importance)
 
 
 def _in_parallel(fn, items: list) -> list:
@@ -154,7 +160,7 @@ def _report_with_auc(scored: DataFrame) -> DataFrame:
 
 def error_model_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Logistic, tree and forest task-error classifiers compared on the same held-out tasks."""
-    with persisted(features.train_test_split(error_rows(spark, source_dir).drop("weight"), "task_id", SEED)) as rows:
+    with persisted(features.train_test_split(error_rows(reports.error_training_set_job(spark, source_dir)), "task_id", SEED)) as rows:
         train = features.with_class_weight(rows.where(F.col("split") == "train"), "label")
         test = rows.where(F.col("split") == "test")
         n_weight = train.agg(F.sum("weight")).first()[0] or 1.0
@@ -193,7 +199,7 @@ def delay_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def noshow_rows(spark: SparkSession, source_dir: str, history: bool = False) -> DataFrame:
     numeric = NOSHOW_NUMERIC + (NOSHOW_HISTORY if history else [])
-    training = reports.noshow_training_set_job(spark, source_dir)
+    training = reports.noshow_training_set_job(spark, source_dir, with_history=history)
     rows = models.drop_incomplete(training, numeric + NOSHOW_CATEGORICAL + [NOSHOW_LABEL])
     return rows.withColumn("label", F.col(NOSHOW_LABEL).cast("double"))
 
@@ -306,7 +312,7 @@ def tree_rules_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     out = None
     specs = (
-        ("error", lambda: error_rows(spark, source_dir).drop("weight"), "task_id", ERROR_NUMERIC, ERROR_CATEGORICAL),
+        ("error", lambda: error_rows(reports.error_training_set_job(spark, source_dir)), "task_id", ERROR_NUMERIC, ERROR_CATEGORICAL),
         ("noshow", lambda: noshow_rows(spark, source_dir, history=True), "appointment_id",
          NOSHOW_NUMERIC + NOSHOW_HISTORY, NOSHOW_CATEGORICAL),
     )

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardline import session
 from wardline.functions import (
     age_at_event,
     age_band,
@@ -25,8 +26,6 @@ HISTOGRAM_BINS = 30
 AGE_AS_OF = dt.datetime(2025, 1, 1)
 TOP_OVERBOOKED = 15
 DRILLDOWN_DEPARTMENT = "D017"
-# Largest dimension table that may be broadcast to the tasks or appointments it annotates.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 # ---------------------------------------------------------------- appointments
@@ -123,10 +122,13 @@ def comorbidity_utilization_job(spark: SparkSession, source_dir: str) -> DataFra
                 comorbidity_segment("chronic_diabetes", "chronic_hypertension").alias("segment"))
         .where(F.col("segment").isNotNull())
     )
-    pairs = rows.groupBy("segment", "visit_type").agg(F.count(F.lit(1)).alias("pair_rows"))
-    segments = rows.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("segment_rows"),
-        F.avg(flag(F.col("status") == "No Show")).alias("segment_noshow_rate"),
+    # One pass over the joined rows: a row per segment, patient and visit type, from which both levels follow.
+    counts = session.materialize(rows.groupBy("segment", "patient_id", "visit_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(flag(F.col("status") == "No Show")).alias("no_shows")))
+    pairs = counts.groupBy("segment", "visit_type").agg(F.sum("rows").alias("pair_rows"))
+    segments = counts.groupBy("segment").agg(
+        F.sum("rows").alias("segment_rows"),
+        (F.sum("no_shows") / F.sum("rows")).alias("segment_noshow_rate"),
         F.count_distinct("patient_id").alias("segment_patients"),
     )
     return pairs.join(segments, "segment").select(
@@ -234,10 +236,7 @@ def error_flag_counts_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def error_training_set(tasks: DataFrame, departments: DataFrame) -> DataFrame:
     """Tasks with a Y or N error flag, with department attributes and a 0/1 ``error_target``."""
-    depts = common.bounded_broadcast(
-        departments.select("department_id", "department_name", "manual_workload_multiplier", "claim_denial_risk"),
-        MAX_BROADCAST_ROWS,
-    )
+    depts = departments.select("department_id", "department_name", "manual_workload_multiplier", "claim_denial_risk")
     labelled = tasks.where(F.col("error_flag").isin("Y", "N"))
     return labelled.join(depts, "department_id", "left").select(
         "task_id", "department_id", "department_name", "task_type", "system_used", "manual_minutes",
@@ -265,7 +264,6 @@ def department_task_summary(training: DataFrame) -> DataFrame:
 
 def department_task_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Manual minutes and task counts per department name and task type, written as a CSV export."""
-    from wardline import session
     from wardline.sources.sinks import write_csv
 
     summary = department_task_summary(error_training_set_job(spark, source_dir))
@@ -288,31 +286,31 @@ def department_drilldown_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return department_drilldown(summary, common.departments(spark, source_dir), DRILLDOWN_DEPARTMENT)
 
 
-def noshow_training_set(appts: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
-    """Cleaned appointments with patient history, demographics, age and provider workload."""
-    hist = history.patient_history(appts)
+def noshow_features(appts: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
+    """Appointments with the patient's demographics and age and the provider's workload."""
     pats = patients.select("patient_id", "dob", "insurance_type", "chronic_diabetes", "chronic_hypertension")
-    provs = common.bounded_broadcast(
-        providers.select("provider_id", "department_id", "overbooking_index", "high_admin_strain_flag"),
-        MAX_BROADCAST_ROWS,
+    provs = providers.select("provider_id", "department_id", "overbooking_index", "high_admin_strain_flag")
+    rows = appts.join(pats, "patient_id", "left").join(provs, ["provider_id", "department_id"], "left")
+    return rows.withColumn("patient_age", age_at_event("dob", "appointment_date"))
+
+
+HISTORY_COLUMNS = ["past_appointments", "past_no_show_rate"]
+
+
+def noshow_training_set_job(spark: SparkSession, source_dir: str, with_history: bool = True) -> DataFrame:
+    """Cleaned appointments enriched for the no-show models, with or without the patient's past attendance."""
+    appts = common.clean_appointments(spark, source_dir)
+    rows = noshow_features(
+        history.patient_history(appts) if with_history else appts,
+        common.clean_patients(spark, source_dir),
+        common.clean_providers(spark, source_dir),
     )
-    rows = hist.join(pats, "patient_id", "left").join(provs, ["provider_id", "department_id"], "left")
-    rows = rows.withColumn("patient_age", age_at_event("dob", "appointment_date"))
     return rows.where(
         F.col("future_no_show_flag").isNotNull() & F.col("patient_age").isNotNull() & F.col("wait_days").isNotNull()
     ).select(
         "appointment_id", "patient_id", "department_id", "visit_type", "insurance_type", "wait_days",
         "patient_age", "chronic_diabetes", "chronic_hypertension", "overbooking_index",
-        "high_admin_strain_flag", "past_appointments", "past_no_show_rate", "future_no_show_flag",
-    )
-
-
-def noshow_training_set_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned appointments enriched for the no-show models."""
-    return noshow_training_set(
-        common.clean_appointments(spark, source_dir),
-        common.clean_patients(spark, source_dir),
-        common.clean_providers(spark, source_dir),
+        "high_admin_strain_flag", *(HISTORY_COLUMNS if with_history else []), "future_no_show_flag",
     )
 
 

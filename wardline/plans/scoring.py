@@ -16,8 +16,6 @@ from wardline.plans import common, department, segments
 # What-if grid: workload multiplier 0.5 to 3.0 by 0.1, claim denial risk 0.0 to 1.0 by 0.05.
 MULTIPLIER_STEPS = (0.5, 0.1, 26)
 DENIAL_STEPS = (0.0, 0.05, 21)
-# Most action lists (one per profile) that are broadcast to the scored departments.
-MAX_PROFILES = 10_000
 
 
 def _predict_risk(model, master: DataFrame) -> DataFrame:
@@ -28,8 +26,7 @@ def _predict_risk(model, master: DataFrame) -> DataFrame:
     return master.select("department_id").join(predicted, "department_id", "left")
 
 
-def score_departments(spark: SparkSession, source_dir: str) -> DataFrame:
-    master = segments.master_table(spark, source_dir)
+def score_departments(spark: SparkSession, source_dir: str, master: DataFrame) -> DataFrame:
     clusters = segments.load_clusters(spark, source_dir, master)
     risk = segments.load_risk_forest(spark, source_dir, master)
     profiles = segments.assign(master, clusters).select("department_id", "profile")
@@ -41,9 +38,13 @@ def score_departments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def score_departments_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every department with the saved models and write the scored department table."""
-    return common.publish(score_departments(spark, source_dir), spark, source_dir, "scored_departments")
+def score_departments_job(spark: SparkSession, source_dir: str, master: DataFrame | None = None) -> DataFrame:
+    """Score every department with the saved models and write the scored department table.
+
+    ``master`` is the department master where the caller has built it already.
+    """
+    master = segments.master_table(spark, source_dir) if master is None else master
+    return common.publish(score_departments(spark, source_dir, master), spark, source_dir, "scored_departments")
 
 
 def risk_overview_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,15 +72,15 @@ def risk_overview_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def department_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per department: risk, profile, key metrics and the ordered action list of its profile."""
-    scored = score_departments_job(spark, source_dir)
-    master = segments.master_table(spark, source_dir).select(
-        "department_id", "avg_manual_minutes", "avg_wait_days", "error_rate", "noshow_rate")
+    master = segments.master_table(spark, source_dir)
+    scored = score_departments_job(spark, source_dir, master)
+    metrics = master.select("department_id", "avg_manual_minutes", "avg_wait_days", "error_rate", "noshow_rate")
     actions = common.raw(spark, source_dir, "profile_actions").groupBy("profile_name").agg(
         F.sort_array(F.collect_list(F.struct("action_rank", strip_ws("action_text").alias("text")))).alias("a")
     ).select(F.col("profile_name").alias("profile"), F.col("a.text").alias("actions"))
     return (
-        scored.join(master, "department_id", "left")
-        .join(common.bounded_broadcast(actions, MAX_PROFILES), "profile", "left")
+        scored.join(metrics, "department_id", "left")
+        .join(actions, "profile", "left")
         .select("department_id", "department_name", "profile", "predicted_risk", "composite_strain_score",
                 "avg_manual_minutes", "avg_wait_days", "error_rate", "noshow_rate",
                 F.coalesce(F.col("actions"), F.array().cast("array<string>")).alias("actions"))

@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import PCA, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -265,7 +265,8 @@ def risk_frame(master: DataFrame) -> DataFrame:
 
 def fit_risk_forest(train: DataFrame) -> PipelineModel:
     """Location indicators over the training levels (first sorted level dropped), then a 200-tree forest."""
-    levels = features.sorted_levels(train, RISK_CATEGORICAL)
+    indexer = StringIndexer(inputCol=RISK_CATEGORICAL, outputCol="level", stringOrderType="alphabetAsc")
+    levels = indexer.fit(train).labels
     dummies = [f"CASE WHEN `{RISK_CATEGORICAL}` = '{lv.replace(chr(39), chr(39) * 2)}' THEN 1.0 ELSE 0.0 END "
                f"AS `loc__{i}`" for i, lv in enumerate(levels[1:])]
     statement = "SELECT *" + "".join(", " + d for d in dummies) + " FROM __THIS__"
@@ -300,7 +301,7 @@ def fit_and_save_risk_forest(spark: SparkSession, source_dir: str, master: DataF
     finally:
         tagged.unpersist()
     metrics = evaluation.regression_metrics(result.where(F.col("split") == "test"))
-    write_table(metrics.coalesce(1), session.output_path(spark, source_dir, "risk_forest_metrics"))
+    write_table(metrics.repartition(1), session.output_path(spark, source_dir, "risk_forest_metrics"))
     return result
 
 
