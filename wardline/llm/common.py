@@ -14,8 +14,18 @@ from wardline import session
 BLANKS = r"[\x20\x09-\x0D]"
 
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of a few MB, unless the session says otherwise: texts may be long."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
+
+
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """The Parquet table ``table`` of a source folder."""
+    bound_batches(spark)
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
@@ -32,6 +42,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     a join.
     """
     spark = df.sparkSession
+    bound_batches(spark)
     path = shared_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -33,8 +33,8 @@ from wardline.llm.common import bucket, read, shared_folder, stored
 END = np.uint64(0xE7D5C3B1A9F80716)
 START = np.uint64(0x16078F9A1B3C5D7E)
 #: Tokens that a task counts before it hands them on, and training tokens of one shard.
-CHUNK_TOKENS = 1 << 22
-SHARD_TOKENS = 1 << 22
+CHUNK_TOKENS = 1 << 21
+SHARD_TOKENS = 1 << 21
 ADDED = 0.1
 
 

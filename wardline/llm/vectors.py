@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once. A longer single text is handled alone.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -74,7 +74,7 @@ class Texts:
         after[:-1] = solid[1:]
         after[inner - 1] = False
         ends = np.flatnonzero(solid & ~after) + 1
-        power, inverse = _powers(1 << max(CHUNK_BYTES.bit_length(), n.bit_length()))
+        power, inverse = _powers(1 << max((CHUNK_BYTES - 1).bit_length(), n.bit_length()))
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE_VALUES[LOWER[self.data]] * power[:n], out=sums[1:])
         hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
