@@ -6,8 +6,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from wardline.operators import features, models as model_ops
-from wardline.plans import models, scoring, segments
-from wardline.sources.sinks import latest_version_path
+from wardline.plans import models, reports, scoring, segments
+from wardline.sources.sinks import save_model
 
 
 @pytest.fixture(scope="module")
@@ -23,14 +23,74 @@ def test_importances_cover_all_features_and_sum_to_one(importances):
     assert abs(sum(r.importance for r in importances) - 1.0) < 1e-9
 
 
-def test_saved_model_predicts_identically(spark, medium_dir, importances):
-    rows = models.error_rows(spark, medium_dir).limit(500)
-    saved = models.load_error_driver_model(spark, medium_dir)
-    again = PipelineModel.load(latest_version_path(
-        spark, models._model_path(spark, medium_dir, "error_driver") + "/pipeline"))
-    a = [r.probability for r in saved.transform(rows).orderBy("task_id", "manual_minutes").collect()]
-    b = [r.probability for r in again.transform(rows).orderBy("task_id", "manual_minutes").collect()]
-    assert a == b
+def test_saved_model_predicts_as_the_fitted_one(spark, small_dir, scratch_dir):
+    rows = features.with_class_weight(models.error_rows(reports.error_training_set_job(spark, small_dir)), "label")
+    fitted = model_ops.fit_pipeline(rows, models.ERROR_NUMERIC, models.ERROR_CATEGORICAL, models._tree_classifier(4))
+    loaded = PipelineModel.load(save_model(fitted.model, scratch_dir))
+    chances = lambda model: sorted((r.task_id, *r.probability) for r in model.transform(rows).select("task_id", "probability").collect())
+    assert chances(loaded) == chances(fitted.model)
+    assert len({c[1] for c in chances(loaded)}) > 2
+
+
+def test_report_reads_the_saved_importances(spark, medium_dir, importances, monkeypatch):
+    monkeypatch.setattr(models, "train_error_driver_model_job", None)
+    rows = models.error_driver_report_job(spark, medium_dir).collect()
+    by_name = {r.feature: r.importance for r in importances}
+    assert rows and all(r.importance == by_name[r.feature] for r in rows)
+
+
+def test_error_models_share_support_and_beat_chance(spark, medium_dir):
+    rows = models.error_model_comparison_job(spark, medium_dir).collect()
+    support = {(r.model, r.row_label): r.support for r in rows}
+    for model in ("tree", "forest"):
+        assert all(support[model, label] == support["logistic", label] for label in ("0", "1"))
+    assert all(r.auc > 0.6 for r in rows)
+
+
+@pytest.mark.parametrize("job", [models.noshow_forest_job, models.noshow_network_job])
+def test_noshow_models_beat_chance(spark, medium_dir, job):
+    rows = {r.row_label: r for r in job(spark, medium_dir).collect()}
+    assert rows["0"].support > 0 and rows["1"].support > 0
+    assert all(r.auc > 0.6 for r in rows.values())
+
+
+def test_delay_forest_metrics_are_consistent(spark, medium_dir):
+    m = {r.metric: r.value for r in models.delay_forest_job(spark, medium_dir).collect()}
+    assert m["rmse"] >= m["mae"] > 0 and m["r2"] <= 1
+
+
+def test_tree_rules_form_trees(spark, medium_dir):
+    nodes = models.tree_rules_job(spark, medium_dir).collect()
+    for name in ("error", "noshow"):
+        own = {r.node_id: r for r in nodes if r.model == name}
+        inner = [r for r in own.values() if not r.is_leaf]
+        assert inner and len(own) == 2 * len(inner) + 1
+        for r in inner:
+            assert r.feature and (r.threshold is None) != (r.left_values is None)
+            assert own[r.left_child].samples + own[r.right_child].samples == r.samples
+
+
+def test_profile_reports_cover_every_department_once(spark, medium_dir):
+    assigned = segments.cluster_departments_job(spark, medium_dir).collect()
+    registry = segments.cluster_registry_job(spark, medium_dir).collect()
+    assert sum(r.departments for r in registry) == len(assigned)
+    assert all(r.departments == len(set(r.members)) and r.members == sorted(r.members) for r in registry)
+    spread = segments.cluster_strain_spread_job(spark, medium_dir).collect()
+    assert sum(r.n for r in spread) == len(assigned)
+    assert all(r.whisker_low <= r.q1 <= r.median <= r.q3 <= r.whisker_high for r in spread)
+
+
+def test_overview_and_recommendations_follow_the_scores(spark, medium_dir):
+    overview = sorted(scoring.risk_overview_job(spark, medium_dir).collect(), key=lambda r: r.position)
+    risks = [r.predicted_risk for r in overview]
+    assert risks == sorted(risks, reverse=True) and overview[0].departments == len(overview)
+    assert overview[0].department_name in overview[0].highest_risk_departments.split(", ")
+    assert overview[-1].department_name in overview[0].lowest_risk_departments.split(", ")
+    advice = {r.department_id: r for r in scoring.department_recommendations_job(spark, medium_dir).collect()}
+    actions = spark.read.parquet(f"{medium_dir}/profile_actions.parquet").orderBy("action_rank").collect()
+    for r in overview:
+        assert advice[r.department_id].predicted_risk == pytest.approx(r.predicted_risk)
+        assert advice[r.department_id].actions == [a.action_text.strip() for a in actions if a.profile_name == r.profile]
 
 
 def test_error_driver_report_groups(spark, medium_dir):

@@ -195,8 +195,49 @@ def top_overbooked_departments_job(spark: SparkSession, source_dir: str) -> Data
     return top.select("rank", "department_id", "avg_overbooking")
 
 
+def provider_strain_by_department_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per department and specialty, the share of strained providers and their mean panel size."""
+    providers = common.clean_providers(spark, source_dir)
+    return providers.where("department_id is not null and specialty is not null").groupBy("department_id", "specialty").agg(
+        F.count(F.lit(1)).cast("bigint").alias("providers"),
+        F.avg("high_admin_strain_flag").alias("strain_rate"),
+        F.avg("provider_panel_size").alias("avg_panel_size"),
+    )
+
+
 # ---------------------------------------------------------------- workflow tasks
 
+def daily_task_backlog(tasks: DataFrame) -> DataFrame:
+    """Per department and day: tasks created, completed and without completion date, and the tasks open in the evening.
+
+    Every task becomes a change of the counts on its created day and one on its
+    completed day. The changes are summed per day before the running totals, which
+    thus pass over one row per day, however many tasks a department has.
+    """
+    created, completed = F.to_date("created_date"), F.to_date("completed_date")
+    waits = F.coalesce(completed > created, F.lit(False))
+    minutes = F.when(waits, F.col("manual_minutes").cast("decimal(28,9)")).otherwise(0)
+    change = lambda day, new, done, undated, sign: F.struct(
+        day.alias("day"), F.lit(new).alias("created"), F.lit(done).alias("completed"), undated.cast("int").alias("undated"),
+        (waits.cast("int") * sign).alias("open"), (minutes * sign).alias("minutes"))
+    changes = F.array(change(created, 1, 0, completed.isNull(), 1), change(completed, 0, 1, F.lit(0), -1))
+    daily = (
+        tasks.where("department_id is not null and created_date is not null")
+        .select("department_id", F.explode(changes).alias("c")).select("department_id", "c.*").where("day is not null")
+        .groupBy("department_id", "day").agg(*(F.sum(c).alias(c) for c in ("created", "completed", "undated", "open", "minutes")))
+    )
+    so_far = Window.partitionBy("department_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "department_id", "day", "created", "completed", "undated", F.sum("open").over(so_far).alias("open_tasks"),
+        F.round(F.sum("minutes").over(so_far), 2).cast("double").alias("open_minutes"),
+    )
+
+
+def daily_task_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where manual work piles up, and when: each department's daily backlog."""
+    return daily_task_backlog(common.clean_tasks(spark, source_dir))
+
+
 def task_type_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per task type: count, total and mean manual minutes and mean processing days."""
     per = common.clean_tasks(spark, source_dir).where(F.col("task_type").isNotNull()).groupBy("task_type").agg(
@@ -554,3 +595,17 @@ SELECT * FROM (
   LEFT JOIN patients_clean p ON p.patient_id = h.patient_id
   LEFT JOIN providers_clean v ON v.provider_id = h.provider_id AND v.department_id = h.department_id) t
 WHERE future_no_show_flag IS NOT NULL AND patient_age IS NOT NULL AND wait_days IS NOT NULL"""
+
+PROVIDER_STRAIN_BY_DEPARTMENT_SQL = _with("providers_clean") + """
+SELECT department_id, specialty, count(*) AS providers, avg(high_admin_strain_flag) AS strain_rate,
+       avg(provider_panel_size) AS avg_panel_size
+FROM providers_clean WHERE department_id IS NOT NULL AND specialty IS NOT NULL GROUP BY ALL"""
+
+DAILY_TASK_BACKLOG_SQL = _with("tasks_clean") + """
+, t AS (SELECT department_id, CAST(created_date AS DATE) AS c, CAST(completed_date AS DATE) AS d, manual_minutes AS m
+        FROM tasks_clean WHERE department_id IS NOT NULL AND created_date IS NOT NULL),
+days AS (SELECT department_id, c AS day FROM t UNION SELECT department_id, d FROM t WHERE d IS NOT NULL)
+SELECT days.department_id, days.day, count_if(c = day) AS created, count_if(d = day) AS completed,
+       count_if(c = day AND d IS NULL) AS undated, count_if(c <= day AND d > day) AS open_tasks,
+       round(coalesce(sum(CASE WHEN c <= day AND d > day THEN CAST(m AS DECIMAL(28, 9)) END), 0), 2)::DOUBLE AS open_minutes
+FROM days JOIN t USING (department_id) GROUP BY ALL"""

@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import session
-from wardline.operators import evaluation, features, stats
+from wardline.operators import evaluation, features, rollups, stats
 from wardline.plans import common, department
 from wardline.sources.sinks import latest_version_path, save_model, write_table
 
@@ -225,6 +226,29 @@ def cluster_strain_spread_job(spark: SparkSession, source_dir: str) -> DataFrame
                       "whisker_high", F.col("outliers").cast("bigint").alias("outliers"))
 
 
+# Feature sets on which departments are grouped to see what stays together whatever the features.
+FEATURE_SETS = {
+    "strain": department.STRAIN_METRICS,
+    "operations": CLUSTER_FEATURES,
+    "all": [c for c in rollups.MASTER_COLUMNS if c not in ("department_id", "department_name", "location")] + ["composite_strain_score"],
+}
+
+
+def cluster_feature_sets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group the departments on each feature set; clusters are numbered by rising mean strain of their members."""
+    master = department.master_with_strain(master_table(spark, source_dir))
+    out = []
+    for name, columns in FEATURE_SETS.items():
+        state = fit_clusters(master, feature_cols=columns)
+        rows = assign(complete_departments(master, columns), state).join(
+            master.select("department_id", "composite_strain_score"), "department_id")
+        strain = rows.groupBy(F.col("cluster").alias("of")).agg(F.avg("composite_strain_score").alias("mean"))
+        number = (F.row_number().over(Window.orderBy("mean", "of")) - 1).cast("int")  # one row per cluster
+        out.append(rows.join(strain.select("of", number.alias("number")), F.col("cluster") == F.col("of")).select(
+            F.lit(name).alias("feature_set"), "department_id", F.col("number").alias("cluster"), "distance", "composite_strain_score"))
+    return reduce(DataFrame.unionByName, out)
+
+
 def pca_projection_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Departments on the first two principal components of the scaled profile metrics."""
     rows = complete_departments(master_table(spark, source_dir), CLUSTER_FEATURES)

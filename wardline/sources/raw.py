@@ -6,6 +6,8 @@ system types itself (flags, wait days, minutes, load times) are typed on read.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,6 +57,13 @@ MISSING_TOKENS = [
 ]
 
 
+#: How CSV files are written and read, so that no value changes on the way.
+CSV_FORMAT = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def raw_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
@@ -64,20 +73,18 @@ def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(source_dir, table))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a header CSV with a fixed schema; missing-value tokens in text columns become null.
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, missing: Collection[str] = MISSING_TOKENS) -> DataFrame:
+    """Read a header CSV with a fixed schema; texts in ``missing`` and NaN numbers become null.
 
-    Values are compared untrimmed, as an exporter writes them.
+    Values are compared untrimmed, as an exporter writes them. An empty field is
+    null, a quoted empty one is the empty text.
     """
-    df = (
-        spark.read.option("header", True).option("escape", '"').option("nullValue", None)
-        .option("emptyValue", "").schema(schema).csv(path)
-    )
+    df = spark.read.options(**CSV_FORMAT).option("multiLine", True).option("nullValue", "\0").schema(schema).csv(path)
     cols = []
     for field in schema.fields:
         c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            c = F.when(~c.isin(MISSING_TOKENS), c)
+        if isinstance(field.dataType, T.StringType) and missing:
+            c = F.when(~c.isin(list(missing)), c)
         elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(~F.isnan(c), c)
         cols.append(c.alias(field.name))

@@ -15,6 +15,8 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from wardline.sources.raw import CSV_FORMAT
+
 COMMITS = "_commits"
 
 
@@ -81,7 +83,7 @@ def write_csv(df: DataFrame, root: str, single_file: bool = True) -> str:
     version = new_version()
     path = f"{root}/v={version}"
     out = df.repartition(1) if single_file else df
-    out.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("errorifexists").options(**CSV_FORMAT).csv(path)
     commit(df.sparkSession, root, version)
     return path
 
