@@ -29,11 +29,17 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and models.
 
     ``spark.wardline.outputDir`` when set, otherwise a ``wardline`` folder in the
-    session's warehouse directory (a shared location on a cluster).
+    session's warehouse directory. On a cluster one of them must name a folder that
+    all executors share; Spark's default warehouse, below the working directory, is
+    refused there.
     """
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/wardline"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        on_one_machine = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if not on_one_machine and warehouse.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse"):
+            raise ValueError(f"set {OUTPUT_DIR_KEY} to a folder that all executors share")
+        root = warehouse + "/wardline"
     return root.rstrip("/")
 
 
