@@ -6,8 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from wardline.operators import features, models as model_ops
-from wardline.plans import models, reports, scoring, segments
+from wardline.plans import common, models, reports, scoring, segments
 from wardline.sources.sinks import save_model
+from wardline.streaming import workflow
+from wardline.streaming.appointments import current_state
 
 
 @pytest.fixture(scope="module")
@@ -237,3 +239,23 @@ def test_risk_metrics_match_held_out_rows(spark, medium_dir):
     assert abs(m.rmse - (sum(x * x for x in resid) / len(rows)) ** 0.5) < 1e-9
     assert abs(m.mae - sum(abs(x) for x in resid) / len(rows)) < 1e-9
     assert abs(m.r2 - (1 - sum(x * x for x in resid) / ss_tot)) < 1e-9
+
+
+def test_next_months_noshow_scores(spark, medium_dir):
+    rows = models.score_next_noshows_job(spark, medium_dir)
+    current = current_state(spark, medium_dir).read()
+    newest = current.agg(F.max(F.trunc("appointment_date", "month"))).first()[0]
+    coming = current.where(F.trunc("appointment_date", "month") == F.lit(newest))
+    assert rows.count() == rows.select("appointment_id").distinct().count() == coming.count()
+    low, high, scored = rows.agg(F.min("noshow_score"), F.max("noshow_score"), F.count("noshow_score")).first()
+    assert 0 <= low < high <= 1 and scored > 0
+
+
+def test_streamed_tasks_are_scored_once(spark, small_dir):
+    rows = workflow.stream_score_tasks_job(spark, small_dir)
+    again = workflow.stream_score_tasks_job(spark, small_dir)
+    assert rows.count() == again.count() == common.clean_tasks(spark, small_dir).count()
+    inputs = models.error_rows(reports.error_training_set_job(spark, small_dir)).select("task_id").distinct()
+    assert rows.join(inputs, "task_id").where("error_score is null").count() == 0
+    assert rows.where("error_score is null").count() > 0
+    assert rows.where("error_score < 0 or error_score > 1").count() == 0

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline import session
-from wardline.functions import feature_label
+from wardline.functions import feature_label, flag
 from wardline.operators import evaluation, features, models
-from wardline.plans import reports
+from wardline.operators.history import patient_history
+from wardline.plans import common, reports
 from wardline.sources.sinks import latest_version_path, save_model, write_csv, write_table
+from wardline.streaming.appointments import upsert_appointments_job
 
 SEED = 42
 
@@ -107,8 +110,12 @@ def importance_root(spark: SparkSession, source_dir: str) -> str:
     return session.output_path(spark, source_dir, "error_feature_importance")
 
 
-def load_error_driver_model(spark: SparkSession, source_dir: str) -> PipelineModel:
-    return PipelineModel.load(latest_version_path(spark, _model_path(spark, source_dir, "error_driver") + "/pipeline"))
+def served_error_model(spark: SparkSession, source_dir: str) -> PipelineModel:
+    """The saved task-error model; fitted and saved first when there is none."""
+    root = _model_path(spark, source_dir, "error_driver") + "/pipeline"
+    if latest_version_path(spark, root) is None:
+        train_error_driver_model_job(spark, source_dir)
+    return PipelineModel.load(latest_version_path(spark, root))
 
 
 def error_driver_report(importance: DataFrame) -> DataFrame:
@@ -213,6 +220,34 @@ def noshow_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
         return _report_with_auc(models.score(fitted.model, test))
 
 
+def score_next_noshows_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """No-show risk of the newest month's appointments, by a model that knows earlier months only.
+
+    A scored appointment's history is the patient's record before the month began,
+    so neither its own outcome nor its neighbours' can reach a score.
+    """
+    current = upsert_appointments_job(spark, source_dir)
+    month = F.trunc("appointment_date", "month")
+    newest = current.agg(F.max(month)).first()[0]
+    past, coming = current.where(month < F.lit(newest)), current.where(month == F.lit(newest))
+    record = past.groupBy("patient_id").agg(
+        F.count(F.lit(1)).alias("past_appointments"), F.avg(flag(F.col("status") == "No Show")).alias("past_no_show_rate"))
+    coming = coming.join(record, "patient_id", "left").fillna(0, ["past_appointments", "past_no_show_rate"])
+    patients = common.clean_patients(spark, source_dir).dropDuplicates(["patient_id"])
+    described = lambda rows: reports.noshow_features(rows, patients, common.clean_providers(spark, source_dir))
+
+    numeric = NOSHOW_NUMERIC + NOSHOW_HISTORY
+    known = models.drop_incomplete(described(patient_history(past)), numeric + NOSHOW_CATEGORICAL)
+    with persisted(known.withColumn("label", F.col(NOSHOW_LABEL).cast("double"))) as rows:
+        fitted = models.fit_pipeline(features.with_class_weight(rows, "label"), numeric, NOSHOW_CATEGORICAL, _forest_classifier(depth=8))
+    save_model(fitted.model, _model_path(spark, source_dir, "next_noshows"))
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in numeric + NOSHOW_CATEGORICAL])
+    scored = fitted.model.transform(described(coming)).select(
+        "appointment_id", "patient_id", "department_id", "appointment_date",
+        F.when(complete, evaluation.probability_of_one("probability")).alias("noshow_score"))
+    return common.publish(scored, spark, source_dir, "next_noshows")
+
+
 def noshow_tree_with_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Depth-5 balanced trees without and with past attendance, compared on the same held-out rows."""
     rows = noshow_rows(spark, source_dir, history=True)
