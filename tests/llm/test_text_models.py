@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts, prose
 from wardline.llm import language_id, quality_model

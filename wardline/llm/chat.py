@@ -18,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.common import let
-
 TURN, BODY, END = "<|turn|>", "<|body|>", "<|end|>"
 TRAINED_ROLE = "assistant"
 

@@ -156,7 +156,6 @@ def near_duplicates(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
         F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").alias("vector"),
         (F.col("label").isNotNull() & usable(F.col("embedding"))).alias("usable"),
     )
-    # A vector's hash stands for the vector in the join of copies, the vector itself decides.
     nodes = stored(
         rows.where("usable and vec_id is not null").groupBy("label", "vector")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")).withColumn("length", F.size("vector")),
