@@ -47,7 +47,9 @@ LEAST_PERCENT = 75
 
 #: Segments beyond the largest difference, as a factor: room for empty segments.
 SLACK = 1.12
-SKETCH = 128
+#: Bits of a sketch per element, at least, and the least and most bits of all, as powers of two.
+BITS_EACH = 1.4
+BITS = (9, 17)
 #: Sets compared with each other in one task around a centre.
 BLOCK = 2000
 FILTER_BITS = 1 << 24
@@ -148,11 +150,24 @@ class ShingleSets:
         keys = np.concatenate([vectors.mix(subsets + place), vectors.mix(partial), together])
         return keys.view(np.int64), np.concatenate([doc, doc[at], last])
 
-    def sketches(self) -> np.ndarray:
-        """Elements counted by the last bits of their hash; the distance of two sketches is at most that of the sets."""
-        slot = (self.elements & np.uint64(SKETCH - 1)).astype(np.int64)
-        counts = np.bincount(self.owner * SKETCH + slot, minlength=len(self.sizes) * SKETCH)
-        return np.minimum(counts, 255).astype(np.uint8).reshape(-1, SKETCH)
+    def sketches(self) -> list[bytes]:
+        """For each set, a bitmap in which every element flips the bit named by the end of its hash.
+
+        Two bitmaps differ in no more bits than the sets in elements. Their length
+        follows the set's size, so that they tell long texts apart as well.
+        """
+        bits = np.ceil(np.log2(np.maximum(self.sizes, 1) * BITS_EACH)).astype(np.int64).clip(*BITS)
+        out: list[bytes] = [b""] * len(bits)
+        for b in np.unique(bits):
+            rows = np.flatnonzero(bits == b)
+            place = np.zeros(len(bits), np.int64)
+            place[rows] = np.arange(len(rows))
+            own = bits[self.owner] == b
+            slot = (self.elements[own] & np.uint64((1 << b) - 1)).astype(np.int64)
+            counts = np.bincount((place[self.owner[own]] << b) + slot, minlength=len(rows) << b)
+            for i, row in zip(rows, np.packbits(counts & 1).reshape(len(rows), -1)):
+                out[i] = row.tobytes()
+        return out
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, ShingleSets]]:
@@ -166,7 +181,7 @@ def members(docs: DataFrame) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches):
-            sketches = pa.array([s.tobytes() for s in sets.sketches()], pa.binary())
+            sketches = pa.array(sets.sketches(), pa.binary())
             columns = [part.column("doc_id"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.nodes()), sketches]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch"])
 
@@ -246,11 +261,12 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.mapInArrow(spell, "node long, elements binary")
 
 
-def beside_centre(pairs: DataFrame, sets: DataFrame, column: str, alike: Callable[[pa.RecordBatch, np.ndarray], np.ndarray]) -> DataFrame:
+def beside_centre(pairs: DataFrame, sets: DataFrame, column: str, alike: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """The pairs (``centre``, ``node``) that ``alike`` accepts, given ``column`` of both sets.
 
     Rows are sorted so that each centre comes first and is held while the rows
-    around it pass by. ``alike`` gets a batch and, for each row, that of its centre.
+    around it pass by. ``alike`` gets the column and, for each pair, the places of the
+    node and of its centre in it.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,44 +279,48 @@ def beside_centre(pairs: DataFrame, sets: DataFrame, column: str, alike: Callabl
             start = np.append(True, centre[1:] != centre[:-1])
             first = np.maximum.accumulate(np.where(start, np.arange(len(rows)), 0))
             held = rows.slice(int(first[-1]), 1)
-            keep = (node[first] == centre) & (node != centre)
-            keep[keep] = alike(rows.filter(pa.array(keep)), rows.take(pa.array(first[keep])))
-            yield rows.select(["centre", "node"]).filter(pa.array(keep))
+            pairs = np.flatnonzero((node[first] == centre) & (node != centre))
+            pairs = pairs[alike(rows.column(column), pairs, first[pairs])]
+            yield pa.RecordBatch.from_arrays([pa.array(centre[pairs]), pa.array(node[pairs])], ["centre", "node"])
 
     around = pairs.union(pairs.select("centre", "centre").distinct())
     joined = around.join(sets.select(F.col("node").alias("of"), column), F.col("node") == F.col("of")).drop("of")
     return joined.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(scan, "centre long, node long")
 
 
-def apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The least difference of the sets behind two sketches."""
-    return (np.maximum(a, b) - np.minimum(a, b)).sum(axis=-1, dtype=np.int64)
+def folded(sketches: list[np.ndarray]) -> np.ndarray:
+    """Sketches of the length that the shortest of them has."""
+    width = min(map(len, sketches))
+    return np.array([np.bitwise_xor.reduce(s.reshape(-1, width)) for s in sketches])
 
 
 def plausible(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs that sizes and sketches do not rule out."""
 
-    def alike(rows: pa.RecordBatch, centres: pa.RecordBatch) -> np.ndarray:
-        sketch, size = zip(*(unpacked(r.column("summary")) for r in (rows, centres)))
-        near = 100 * np.minimum(*size) >= LEAST_PERCENT * np.maximum(*size)
-        return near & (apart(*sketch) <= most_different(*size))
+    def alike(summary: pa.Array, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        sketch, size = unpacked(summary)
+        near = 100 * np.minimum(size[a], size[b]) >= LEAST_PERCENT * np.maximum(size[a], size[b])
+        most = most_different(size[a], size[b])
+        for k in np.flatnonzero(near):
+            one, two = folded([sketch[a[k]], sketch[b[k]]])
+            near[k] = np.bitwise_count(one ^ two).sum() <= most[k]
+        return near
 
     return beside_centre(pairs, known, "summary", alike)
 
 
-def unpacked(summary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(summary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     """Sketches and sizes."""
-    sketch = np.frombuffer(b"".join(summary.field("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-    return sketch, np.array(summary.field("n_shingles"))
+    return [np.frombuffer(s.as_buffer(), np.uint8) for s in summary.field("sketch")], np.array(summary.field("n_shingles"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough, by exact comparison."""
 
-    def alike(rows: pa.RecordBatch, centres: pa.RecordBatch) -> np.ndarray:
+    def alike(elements: pa.Array, nodes: np.ndarray, centres: np.ndarray) -> np.ndarray:
         keep = []
-        for a, b in zip(rows.column("elements"), centres.column("elements")):
-            both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b)])
+        for places in zip(nodes.tolist(), centres.tolist()):
+            both = np.concatenate([np.frombuffer(elements[i].as_buffer(), np.uint64) for i in places])
             both.sort()
             common = np.count_nonzero(both[1:] == both[:-1])
             keep.append(100 * common >= LEAST_PERCENT * (len(both) - common))
@@ -334,7 +354,7 @@ def open_pairs(pairs: DataFrame, groups: DataFrame, known: DataFrame) -> DataFra
             found = [np.zeros((0, 2), np.int64)]
             for start, end in zip(bounds[:-1], bounds[1:]):
                 own = slice(start, end)
-                i, j = close_pairs(component[own], size[own], sketch[own], block[own] if one[start] != two[start] else None)
+                i, j = close_pairs(component[own], size[own], folded(sketch[own]), block[own] if one[start] != two[start] else None)
                 found.append(np.column_stack([node[own][i], node[own][j]]))
             low_high = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(low_high[:, 0]), pa.array(low_high[:, 1])], ["centre", "node"])
@@ -372,7 +392,7 @@ def close_pairs(component: np.ndarray, size: np.ndarray, sketch: np.ndarray, blo
         near = near[(component[near] != component[i]) & (common[near] | (near > i))]
         if block is not None:
             near = near[block[order[near]] != block[order[i]]]
-        near = near[apart(sketch[near], sketch[i]) <= most_different(size[near], size[i])]
+        near = near[np.bitwise_count(sketch[near] ^ sketch[i]).sum(axis=1, dtype=np.int64) <= most_different(size[near], size[i])]
         ones.append(np.full(len(near), i))
         twos.append(near)
     return order[np.concatenate(ones)], order[np.concatenate(twos)]
