@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
@@ -35,6 +36,8 @@ START = np.uint64(0x16078F9A1B3C5D7E)
 #: Tokens that a task counts before it hands them on, and training tokens of one shard.
 CHUNK_TOKENS = 1 << 21
 SHARD_TOKENS = 1 << 21
+#: Counts handed on at once.
+ROWS = 1 << 16
 ADDED = 0.1
 
 
@@ -75,11 +78,14 @@ def counted(docs: DataFrame, of_pairs: bool, shards: int = 1) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
-        def handed_on() -> pa.RecordBatch:
+        def handed_on() -> Iterator[pa.RecordBatch]:
             keys, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(shard_of(keys, of_pairs, shards)), pa.array(keys.view(np.int64)), pa.array(n)], ["shard", "key", "n"]
-            )
+            for at in range(0, len(keys), ROWS):
+                part = keys[at:at + ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(shard_of(part, of_pairs, shards)), pa.array(part.view(np.int64)), pa.array(n[at:at + ROWS])],
+                    ["shard", "key", "n"],
+                )
 
         for batch in batches:
             for _, _, texts in vectors.chunks(batch.column("text")):
@@ -87,10 +93,10 @@ def counted(docs: DataFrame, of_pairs: bool, shards: int = 1) -> DataFrame:
                 held.append(pairs(words, bounds) if of_pairs else words)
                 size += len(words)
                 if size >= CHUNK_TOKENS:
-                    yield handed_on()
+                    yield from handed_on()
                     held, size = [], 0
         if held:
-            yield handed_on()
+            yield from handed_on()
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "shard int, key long, n long")
 
@@ -147,6 +153,13 @@ def write_pairs(docs: DataFrame, folder: str, shards: int) -> DataFrame:
     return merged.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
+@lru_cache(maxsize=1024)
+def mapped(folder: str, name: str, shard: int) -> np.ndarray | None:
+    """An array of the model, mapped into memory; None if the shard is empty."""
+    path = os.path.join(folder, f"{name}-{shard}.npy")
+    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+
+
 class Model:
     """The written model as scoring tasks see it: totals, discounts and the folder of arrays."""
 
@@ -155,23 +168,19 @@ class Model:
         self.pair_cuts, self.word_cuts = pair_cuts, word_cuts
         self.lower = lower  # distinct pairs, and words with 1, 2 and 3 or more contexts
 
-    def array(self, name: str, shard: int) -> np.ndarray | None:
-        path = os.path.join(self.folder, f"{name}-{shard}.npy")
-        return np.load(path, mmap_mode="r") if os.path.exists(path) else None
-
     def look_up(self, keys: np.ndarray, of_pairs: bool, index: str, values: str, width: int) -> np.ndarray:
         """Rows of ``values`` for the distinct sorted ``keys``, zeros for those the model does not have."""
         out = np.zeros((len(keys), width), np.int64)
         shard = shard_of(keys, of_pairs, self.shards)
         for s in np.unique(shard):
-            known = self.array(index, s)
+            known = mapped(self.folder, index, s)
             if known is None:
                 continue
             own = np.flatnonzero(shard == s)
             wanted = short(keys[own]) if index == "contexts" else keys[own]
             at = np.minimum(np.searchsorted(known, wanted.astype(known.dtype)), len(known) - 1)
             hit = known[at] == wanted
-            out[own[hit]] = np.asarray(self.array(values, s)[at[hit]]).reshape(-1, width)
+            out[own[hit]] = np.asarray(mapped(self.folder, values, s)[at[hit]]).reshape(-1, width)
         return out
 
     def score(self, texts: vectors.Texts) -> dict[str, np.ndarray]:
