@@ -13,22 +13,35 @@ def tokens(text):
     return [*words(lower(text)), None]
 
 
-def plain_model(training, pair_cuts, word_cuts):
-    """The same model with dictionaries: the chance of a word after another."""
-    pairs = Counter((a, b) for t in training for a, b in zip(["", *tokens(t)], tokens(t)))
-    contexts = Counter(b for _, b in pairs)
-    cut = lambda cuts, n: cuts[min(n, 3)]
-    spare = sum(cut(word_cuts, n) for n in contexts.values()) / len(pairs)
-
-    def chance(a, b):
-        alone = max(contexts[b] - cut(word_cuts, contexts[b]), 0) / len(pairs) + spare / (len(contexts) + 1)
-        after = [n for (x, _), n in pairs.items() if x == a]
-        if not after:
-            return alone
-        back_off = sum(cut(pair_cuts, n) for n in after) / sum(after)
-        return max(pairs[a, b] - cut(pair_cuts, pairs[a, b]), 0) / sum(after) + back_off * alone
-
-    return chance, contexts
+def plain_model(training, cuts):
+    """The same model with dictionaries: the chance of a word after the words before it."""
+    order = len(cuts)
+    counts = [Counter() for _ in range(order + 1)]
+    for own in map(tokens, training):
+        for i, text in enumerate([["", *own]] * len(own), 1):
+            counts[order][tuple(text[max(i - order + 1, 0):i + 1])] += 1
+    for length in range(order, 1, -1):
+        # Those at the start of a text have nothing before them, so they keep their counts.
+        for gram in [g for g in counts[length] if len(g) < length]:
+            counts[length - 1][gram] += counts[length].pop(gram)
+        for gram in counts[length]:
+            counts[length - 1][gram[1:]] += 1
+    after = [{} for _ in range(order + 1)]
+    for length in range(1, order + 1):
+        for gram, n in counts[length].items():
+            after[length].setdefault(gram[:-1], []).append(n)
+    cut = lambda length, n: cuts[length - 1][min(n, 3)]
+
+    def chance(before, word):
+        result = 1 / (len(counts[1]) + 1)
+        for length in range(1, order + 1):
+            context = tuple(before[len(before) - length + 1:])
+            if len(before) >= length - 1 and (seen := after[length].get(context)):
+                n = counts[length][(*context, word)]
+                result = (max(n - cut(length, n), 0) + sum(cut(length, x) for x in seen) * result) / sum(seen)
+        return result
+
+    return chance, [word for word, in counts[1]]
 
 
 @pytest.fixture(scope="module")
@@ -36,28 +49,36 @@ def small_texts():
     return [t and t[:400] for t in odd_texts()] + [prose(i % 7, 30) for i in range(40)]
 
 
-def test_scores_equal_a_plain_model(spark, small_texts, monkeypatch):
+@pytest.mark.parametrize("order", [1, 2])
+def test_scores_equal_a_plain_model(spark, small_texts, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "SHARD_TOKENS", 300)
     docs = documents(spark, small_texts)
     held_out = bucket(F.col("doc_id"), 10) == 0
     flags = {r["doc_id"]: r["h"] for r in docs.select("doc_id", held_out.alias("h")).collect()}
     training = [t for i, t in enumerate(small_texts) if not flags[i]]
-    model = kneser_ney.fit(docs.where(~held_out), kneser_ney.local_path(shared_folder(spark, "model")))
+    model = kneser_ney.fit(docs.where(~held_out), kneser_ney.local_path(shared_folder(spark, "model")), order)
     assert model.shards > 1
     counts = Counter(w for t in training for w in tokens(t))
     assert (model.total, model.words) == (sum(counts.values()), len(counts))
-    chance, vocabulary = plain_model(training, model.pair_cuts, model.word_cuts)
+    chance, vocabulary = plain_model(training, model.cuts)
     for r in kneser_ney.score(docs, model).collect():
         own = tokens(small_texts[r["doc_id"]])
         base = sum(math.log10((counts[w] + 0.1) / (model.total + 0.1 * (model.words + 1))) for w in own)
         assert (r["n_tokens"], r["n_known"]) == (len(own), sum(counts[w] > 0 for w in own))
         assert r["base_score"] == pytest.approx(base)
-        assert r["score"] == pytest.approx(sum(math.log10(chance(a, b)) for a, b in zip(["", *own], own)))
+        assert r["score"] == pytest.approx(sum(math.log10(chance(["", *own[:i]], w)) for i, w in enumerate(own)))
     # The chances of all words that may follow, an unknown one included, add up to one.
-    for context in ["", "neverseen", *list(vocabulary)[:5]]:
+    some = tokens(training[-1])[:4]
+    for context in [[""], ["neverseen"], ["", *some], some, *([w] for w in vocabulary[:5])]:
         assert sum(chance(context, w) for w in [*vocabulary, "unknown"]) == pytest.approx(1)
 
 
+def test_a_frequent_context_is_spread_over_the_shards(spark):
+    docs = documents(spark, [" ".join(f"often w{i}" for i in range(4000))])
+    sizes = [r["count"] for r in kneser_ney.counted(docs, 2, 8).groupBy("shard").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
+
+
 def test_held_out_texts_score_better_than_by_single_words(spark, small_dir):
     rows = kneser_ney.language_model_job(spark, small_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]

@@ -1,14 +1,14 @@
-"""Language-model scores from an interpolated modified Kneser-Ney bigram model counted over the corpus.
+"""Language-model scores from an interpolated modified Kneser-Ney n-gram model counted over the corpus.
 
-Tasks count word pairs in large chunks before the shuffle. The counts are cut into
-shards by the context word, each shard is merged by one task and written as sorted
-arrays to a folder that all workers share. Scoring tasks map these files into memory
-and look up only what their texts need, so neither the driver nor a worker ever
-holds the model.
+Tasks count n-grams in large chunks before the shuffle. The counts are dealt to
+shards by the whole n-gram, so that a frequent word or context is spread over all of
+them. Each shard is merged by one task, which writes it as sorted arrays to a folder
+that all workers share and hands on its part of the counts of the n-grams one word
+shorter, down to single words. Scoring tasks map these files into memory and look up
+only what their texts need, so neither the driver nor a worker ever holds the model.
 
-The vocabulary of the pairs is hashed to 32 bits per word; single words are counted
-by 64-bit hashes. Tokens are lower-cased words and one end per text; a text starts
-in a context of its own.
+Words and n-grams are told apart by 64-bit hashes. Tokens are lower-cased words and
+one end per text; a text starts in a context of its own.
 
 Defined results: null texts count as empty and consist of the end alone. Repeated
 rows count as often as they occur and score alike. Rows with a null id are scored
@@ -33,12 +33,16 @@ from wardline.llm.common import bucket, read, shared_folder, stored
 
 END = np.uint64(0xE7D5C3B1A9F80716)
 START = np.uint64(0x16078F9A1B3C5D7E)
+#: Words of the longest n-grams.
+ORDER = 2
 #: Tokens that a task counts before it hands them on, and training tokens of one shard.
 CHUNK_TOKENS = 1 << 21
 SHARD_TOKENS = 1 << 21
 #: Counts handed on at once.
 ROWS = 1 << 16
 ADDED = 0.1
+#: An n-gram's count; as a context, the sum of what follows it and how many of that have counts of 1, 2 and 3 or more.
+COUNTS = ("n", "total", "once", "twice", "more")
 
 
 def tokens(texts: vectors.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -52,45 +56,66 @@ def tokens(texts: vectors.Texts) -> tuple[np.ndarray, np.ndarray]:
     return out, bounds
 
 
-def short(words: np.ndarray) -> np.ndarray:
-    return words >> np.uint64(32)
+def grams(words: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]:
+    """The n-gram that ends at each token, as one array per place."""
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    columns = [words]
+    for back in range(1, order):
+        before = np.full_like(words, START)
+        before[back:] = np.where(place[back:] >= back, words[:-back], START)
+        columns.insert(0, before)
+    return columns
 
 
-def pairs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each token with its context: the context's short hash above the token's."""
-    context = np.empty_like(words)
-    context[1:] = words[:-1]
-    context[bounds[:-1]] = START
-    return (short(context) << np.uint64(32)) | short(words)
+def key_of(gram: list[np.ndarray], size: int) -> np.ndarray:
+    """One hash for each of ``size`` n-grams; a single word is its own."""
+    key = np.zeros(size, np.uint64)
+    for word in gram:
+        key = vectors.mix(key) + word
+    return key
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order with the sum of their counts."""
-    order = np.argsort(keys, kind="stable")
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (vectors.mix(keys) % np.uint64(shards)).astype(np.int32)
+
+
+def summed(gram: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Keys of the distinct n-grams in order, these n-grams, and the sums of their counts."""
+    keys = key_of(gram, len(counts[0]))
+    order = np.argsort(keys)
     keys = keys[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], [g[order[starts]] for g in gram], [np.add.reduceat(c[order], starts) for c in counts]
+
+
+def columns(order: int, counts: tuple[str, ...]) -> list[str]:
+    return ["shard", *(f"w{i}" for i in range(order)), *counts]
+
 
+def schema(order: int, counts: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} {'int' if c == 'shard' else 'long'}" for c in columns(order, counts))
 
-def counted(docs: DataFrame, of_pairs: bool, shards: int = 1) -> DataFrame:
-    """``shard``, ``key`` and ``n`` for the words or word pairs of all texts, summed per chunk of a task."""
+
+def rows(shard: np.ndarray, gram: list[np.ndarray], counts: list[np.ndarray], names: tuple[str, ...]) -> list[pa.RecordBatch]:
+    """Counted n-grams in batches of ``ROWS``."""
+    values = [shard.astype(np.int32), *(g.view(np.int64) for g in gram), *(c.astype(np.int64) for c in counts)]
+    return pa.table(dict(zip(columns(len(gram), names), values))).to_batches(max_chunksize=ROWS)
+
+
+def counted(docs: DataFrame, order: int, shards: int = 1) -> DataFrame:
+    """``shard``, the words and ``n`` for the n-grams of all texts, summed per chunk of a task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def handed_on() -> Iterator[pa.RecordBatch]:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            for at in range(0, len(keys), ROWS):
-                part = keys[at:at + ROWS]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard_of(part, of_pairs, shards)), pa.array(part.view(np.int64)), pa.array(n[at:at + ROWS])],
-                    ["shard", "key", "n"],
-                )
+            keys, gram, n = summed([np.concatenate(g) for g in zip(*held)], [np.ones(size, np.int64)])
+            yield from rows(shard_of(keys, shards), gram, n, COUNTS[:1])
 
         for batch in batches:
             for _, _, texts in vectors.chunks(batch.column("text")):
                 words, bounds = tokens(texts)
-                held.append(pairs(words, bounds) if of_pairs else words)
+                held.append(grams(words, bounds, order))
                 size += len(words)
                 if size >= CHUNK_TOKENS:
                     yield from handed_on()
@@ -98,12 +123,7 @@ def counted(docs: DataFrame, of_pairs: bool, shards: int = 1) -> DataFrame:
         if held:
             yield from handed_on()
 
-    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "shard int, key long, n long")
-
-
-def shard_of(keys: np.ndarray, of_pairs: bool, shards: int) -> np.ndarray:
-    """Pairs are dealt by their context, words by themselves."""
-    return (vectors.mix(short(keys) if of_pairs else keys) % np.uint64(shards)).astype(np.int32)
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, schema(order, COUNTS[:1]))
 
 
 def save(folder: str, name: str, array: np.ndarray) -> None:
@@ -116,9 +136,9 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(part, path)
 
 
-def discounts(of_counts: dict[int, int]) -> np.ndarray:
-    """Amounts taken from counts of 0, 1, 2 and 3 or more, from how many keys have counts of 1 to 4."""
-    n = [0, *(of_counts.get(i, 0) for i in range(1, 5))]
+def discounts(of_counts: list[int]) -> np.ndarray:
+    """Amounts taken from counts of 0, 1, 2 and 3 or more, from how many n-grams have counts of 1 to 4."""
+    n = [0, *of_counts]
     share = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
     taken = [0.0]
     for i in (1, 2, 3):
@@ -127,33 +147,46 @@ def discounts(of_counts: dict[int, int]) -> np.ndarray:
     return np.array(taken)
 
 
-def write_pairs(docs: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Write the pair shards; return ``kind``, ``key`` and ``n``.
+def write_grams(parts: DataFrame, folder: str, shards: int, order: int, names: tuple[str, ...]) -> DataFrame:
+    """Write the n-grams of ``order`` words; return parts of the counts of those one word shorter.
 
-    Kind 0 has the number of contexts per word, kind 1 how many pairs have a count of 1 to 4.
+    An n-gram counts in the shorter one that it ends with as one context, and in the
+    one that it begins with as something that follows. Rows of shard ``-order`` have
+    how many n-grams have a count of 1 to 4, and are only passed on.
     """
 
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        keys, n = summed(np.array(table.column("key")).view(np.uint64), np.array(table.column("n")))
-        context, start = np.unique(short(keys), return_index=True)
-        by_context = lambda x: np.add.reduceat(x.astype(np.int64), start)
-        save(folder, f"pairs-{shard}", keys)
-        save(folder, f"counts-{shard}", np.minimum(n, 2**32 - 1).astype(np.uint32))
-        save(folder, f"contexts-{shard}", context.astype(np.uint32))
-        save(folder, f"sums-{shard}", np.column_stack([by_context(n), by_context(n == 1), by_context(n == 2), by_context(n >= 3)]))
-        word, contexts = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
-        low = np.arange(1, 5)
-        return pa.table({
-            "kind": np.repeat([0, 1], [len(word), 4]).astype(np.int32), "key": np.append(word.astype(np.int64), low),
-            "n": np.append(contexts, [(n == i).sum() for i in low]),
-        })
-
-    merged = counted(docs, True, shards).groupBy("shard").applyInArrow(merge, "kind int, key long, n long")
-    return merged.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-@lru_cache(maxsize=1024)
+        values = [np.array(table.column(c)) for c in columns(order, names)[1:]]
+        gram, counts = [v.view(np.uint64) for v in values[:order]], values[order:]
+        if shard < 0:
+            return pa.Table.from_batches(rows(np.full(len(table), shard), gram[1:], counts, COUNTS))
+        keys, gram, counts = summed(gram, counts)
+        n = counts[0]
+        save(folder, f"keys-{order}-{shard}", keys)
+        save(folder, f"counts-{order}-{shard}", smallest(np.column_stack(counts)))
+        none = np.zeros(len(n), np.int64)
+        ending = [n > 0, none, none, none, none]
+        beginning = [none, n, n == 1, n == 2, n >= 3]
+        keys, gram, counts = summed(
+            [np.concatenate(g) for g in zip(gram[1:], gram[:-1])],
+            [np.concatenate([a.astype(np.int64), b.astype(np.int64)]) for a, b in zip(ending, beginning)],
+        )
+        of_counts = [np.array([x]) for x in (0, *((n == i).sum() for i in range(1, 5)))]
+        return pa.Table.from_batches([
+            *rows(shard_of(keys, shards), gram, counts, COUNTS),
+            *rows(np.array([-order]), [np.zeros(1, np.uint64)] * (order - 1), of_counts, COUNTS),
+        ])
+
+    return parts.groupBy("shard").applyInArrow(merge, schema(order - 1, COUNTS))
+
+
+def smallest(values: np.ndarray) -> np.ndarray:
+    """``values`` in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(values.max()))
+
+
+@lru_cache(maxsize=4096)
 def mapped(folder: str, name: str, shard: int) -> np.ndarray | None:
     """An array of the model, mapped into memory; None if the shard is empty."""
     path = os.path.join(folder, f"{name}-{shard}.npy")
@@ -161,52 +194,56 @@ def mapped(folder: str, name: str, shard: int) -> np.ndarray | None:
 
 
 class Model:
-    """The written model as scoring tasks see it: totals, discounts and the folder of arrays."""
+    """The written model as scoring tasks see it: totals, discounts and the folder of arrays.
+
+    ``cuts`` has the discounts per length of n-gram, ``whole`` the counts of the empty context.
+    """
 
-    def __init__(self, folder: str, shards: int, total: int, words: int, pair_cuts: np.ndarray, word_cuts: np.ndarray, lower: list[int]):
+    def __init__(self, folder: str, shards: int, total: int, words: int, cuts: list[np.ndarray], whole: np.ndarray):
         self.folder, self.shards, self.total, self.words = folder, shards, total, words
-        self.pair_cuts, self.word_cuts = pair_cuts, word_cuts
-        self.lower = lower  # distinct pairs, and words with 1, 2 and 3 or more contexts
-
-    def look_up(self, keys: np.ndarray, of_pairs: bool, index: str, values: str, width: int) -> np.ndarray:
-        """Rows of ``values`` for the distinct sorted ``keys``, zeros for those the model does not have."""
-        out = np.zeros((len(keys), width), np.int64)
-        shard = shard_of(keys, of_pairs, self.shards)
-        for s in np.unique(shard):
-            known = mapped(self.folder, index, s)
+        self.cuts, self.whole = cuts, whole
+
+    def look_up(self, keys: np.ndarray, kind: str) -> np.ndarray:
+        """The counts of each n-gram, zeros for those the model does not have."""
+        keys, place = np.unique(keys, return_inverse=True)
+        out = np.zeros((len(keys), len(COUNTS)), np.int64)
+        shard = shard_of(keys, self.shards)
+        order = np.argsort(shard, kind="stable")
+        ends = np.flatnonzero(np.diff(shard[order])) + 1
+        for own in np.split(order, ends) if len(keys) else []:
+            s = int(shard[own[0]])
+            known = mapped(self.folder, f"keys-{kind}", s)
             if known is None:
                 continue
-            own = np.flatnonzero(shard == s)
-            wanted = short(keys[own]) if index == "contexts" else keys[own]
-            at = np.minimum(np.searchsorted(known, wanted.astype(known.dtype)), len(known) - 1)
-            hit = known[at] == wanted
-            out[own[hit]] = np.asarray(mapped(self.folder, values, s)[at[hit]]).reshape(-1, width)
-        return out
+            at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
+            hit = known[at] == keys[own]
+            found = mapped(self.folder, f"counts-{kind}", s)[at[hit]]
+            out[own[hit], :found.shape[1]] = found
+        return out[place]
+
+    def chances(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The chance of each token after those before it, from the shortest context to the longest."""
+        gram = grams(words, bounds, len(self.cuts))
+        chance = np.full(len(words), 1 / (self.words + 1))
+        context = np.broadcast_to(self.whole, (len(words), len(COUNTS)))
+        for length, cuts in enumerate(self.cuts, 1):
+            found = self.look_up(key_of(gram[-length:], len(words)), str(length))
+            n, total = found[:, 0], np.maximum(context[:, 1], 1)
+            back_off = np.where(context[:, 1] > 0, context[:, 2:] @ cuts[1:] / total, 1.0)
+            chance = np.maximum(n - cuts[np.minimum(n, 3)], 0) / total + back_off * chance
+            # The next longer context of a token is the n-gram that ends before it.
+            context = np.roll(found, 1, axis=0)
+            context[bounds[:-1]] = self.look_up(np.array([START]), "1") if length == 1 else 0
+        return chance
 
     def score(self, texts: vectors.Texts) -> dict[str, np.ndarray]:
         """Sums over each text's tokens."""
         words, bounds = tokens(texts)
         sums = lambda x: vectors.spans_sum(x, bounds[:-1], bounds[1:])
-        distinct, place = np.unique(words, return_inverse=True)
-        count, contexts = self.look_up(distinct, False, "words", "word_counts", 2).T
+        count = self.look_up(words, "words")[:, 0]
         base = np.log10((count + ADDED) / (self.total + ADDED * (self.words + 1)))
-        result = {"n_tokens": np.diff(bounds), "n_known": sums((count > 0)[place]), "base_score": sums(base[place])}
-        if not self.total:
-            return result | {"score": np.zeros(len(texts))}
-
-        types, *with_contexts = self.lower
-        spare = (self.word_cuts[1:] * with_contexts).sum() / types
-        lower = np.maximum(contexts - self.word_cuts[np.minimum(contexts, 3)], 0) / types + spare / (self.words + 1)
-
-        both, pair_place = np.unique(pairs(words, bounds), return_inverse=True)
-        seen = self.look_up(both, True, "pairs", "counts", 1)[:, 0]
-        context, context_place = np.unique(short(both), return_inverse=True)
-        about = self.look_up(context << np.uint64(32), True, "contexts", "sums", 4)[context_place]
-        total = np.maximum(about[:, 0], 1)
-        back_off = np.where(about[:, 0] > 0, (about[:, 1:] * self.pair_cuts[1:]).sum(axis=1) / total, 1.0)
-        higher = np.maximum(seen - self.pair_cuts[np.minimum(seen, 3)], 0) / total
-        chance = higher[pair_place] + back_off[pair_place] * lower[place]
-        return result | {"score": sums(np.log10(chance))}
+        score = sums(np.log10(self.chances(words, bounds))) if self.total else np.zeros(len(texts))
+        return {"n_tokens": np.diff(bounds), "n_known": sums(count > 0), "base_score": sums(base), "score": score}
 
 
 def local_path(folder: str) -> str:
@@ -217,36 +254,36 @@ def local_path(folder: str) -> str:
     return url.path
 
 
-def fit(docs: DataFrame, folder: str) -> Model:
-    """Count the texts of ``docs`` and write the model's arrays to ``folder``, which all workers must share."""
-    words = stored(counted(docs, False).groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+def fit(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
+    """Count the n-grams of up to ``order`` words in ``docs`` and write the model's arrays to ``folder``, which all workers must share."""
+    if order < 1:
+        raise ValueError("an n-gram has at least one word")
+    words = stored(counted(docs, 1).groupBy("w0").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shards = max(-(-total // SHARD_TOKENS), 1)
-    found = stored(write_pairs(docs, folder, shards), "word-contexts")
-
-    of_pairs = {r["key"]: r["n"] for r in found.where("kind = 1").collect()}  # four rows
-    contexts = found.where("kind = 0")
-    level = F.least("n", F.lit(5))
-    of_words = {r["level"]: r for r in contexts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("types")).collect()}
-    by_level = {k: r["words"] for k, r in of_words.items()}
-    lower = [sum(r["types"] for r in of_words.values()), by_level.get(1, 0), by_level.get(2, 0), sum(v for k, v in by_level.items() if k > 2)]
 
     def write(table: pa.Table) -> pa.Table:
-        keys, n, contexts = (np.array(table.column(c)) for c in ("key", "n", "contexts"))
-        order = np.argsort(keys.view(np.uint64))
+        keys, n = np.array(table.column("w0")).view(np.uint64), np.array(table.column("n"))
+        by_key = np.argsort(keys)
         shard = table.column("shard")[0].as_py()
-        save(folder, f"words-{shard}", keys.view(np.uint64)[order])
-        save(folder, f"word_counts-{shard}", np.column_stack([n, contexts])[order])
+        save(folder, f"keys-words-{shard}", keys[by_key])
+        save(folder, f"counts-words-{shard}", smallest(n[by_key, None]))
         return pa.table({"written": [len(keys)]})
 
-    own = F.shiftrightunsigned("key", 32)
-    joined = words.join(contexts.select(F.col("key").alias("short"), F.col("n").alias("contexts")), own == F.col("short"), "left")
-    with_shard = joined.select("key", "n", F.coalesce("contexts", F.lit(0)).cast("long").alias("contexts")).mapInArrow(
-        lambda batches: (b.append_column("shard", pa.array(shard_of(np.array(b.column("key")).view(np.uint64), False, shards))) for b in batches),
-        "key long, n long, contexts long, shard int",
+    with_shard = words.mapInArrow(
+        lambda batches: (b.append_column("shard", pa.array(shard_of(np.array(b.column("w0")).view(np.uint64), shards))) for b in batches),
+        "w0 long, n long, shard int",
     )
     with_shard.groupBy("shard").applyInArrow(write, "written long").agg(F.sum("written")).collect()
-    return Model(folder, shards, total, distinct, discounts(of_pairs), discounts(by_level), lower)
+
+    parts, names = counted(docs, order, shards), COUNTS[:1]
+    for length in range(order, 0, -1):
+        parts, names = write_grams(parts, folder, shards, length, names), COUNTS
+    # One row for the empty context and one per length.
+    sums = {r["shard"]: [r[c] for c in COUNTS] for r in parts.groupBy("shard").agg(*(F.sum(c).alias(c) for c in COUNTS)).collect()}
+    none = [0] * len(COUNTS)
+    cuts = [discounts(sums.get(-length, none)[1:]) for length in range(1, order + 1)]
+    return Model(folder, shards, total, distinct, cuts, np.array(sums.get(0, none)))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -268,9 +305,9 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     )
 
 
-def score_documents(docs: DataFrame, held_out: Column, folder: str | None = None) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, folder: str | None = None, order: int = ORDER) -> DataFrame:
     """Score every document with a model of those that are not ``held_out``."""
-    model = fit(docs.where(~held_out), folder or local_path(shared_folder(docs.sparkSession, "kneser-ney")))
+    model = fit(docs.where(~held_out), folder or local_path(shared_folder(docs.sparkSession, "kneser-ney")), order)
     return score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
         "base_score", "score", F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity"),
