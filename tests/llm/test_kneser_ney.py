@@ -49,7 +49,7 @@ def small_texts():
     return [t and t[:400] for t in odd_texts()] + [prose(i % 7, 30) for i in range(40)]
 
 
-@pytest.mark.parametrize("order", [1, 2])
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_scores_equal_a_plain_model(spark, small_texts, monkeypatch, order):
     monkeypatch.setattr(kneser_ney, "SHARD_TOKENS", 300)
     docs = documents(spark, small_texts)

@@ -34,7 +34,7 @@ from wardline.llm.common import bucket, read, shared_folder, stored
 END = np.uint64(0xE7D5C3B1A9F80716)
 START = np.uint64(0x16078F9A1B3C5D7E)
 #: Words of the longest n-grams.
-ORDER = 2
+ORDER = 3
 #: Tokens that a task counts before it hands them on, and training tokens of one shard.
 CHUNK_TOKENS = 1 << 21
 SHARD_TOKENS = 1 << 21
@@ -152,7 +152,9 @@ def write_grams(parts: DataFrame, folder: str, shards: int, order: int, names: t
 
     An n-gram counts in the shorter one that it ends with as one context, and in the
     one that it begins with as something that follows. Rows of shard ``-order`` have
-    how many n-grams have a count of 1 to 4, and are only passed on.
+    how many n-grams have a count of 1 to 4, and are only passed on. At the start of a
+    text there is nothing before the shorter n-gram that could vary, so that one keeps
+    its full count.
     """
 
     def merge(table: pa.Table) -> pa.Table:
@@ -162,15 +164,18 @@ def write_grams(parts: DataFrame, folder: str, shards: int, order: int, names: t
         if shard < 0:
             return pa.Table.from_batches(rows(np.full(len(table), shard), gram[1:], counts, COUNTS))
         keys, gram, counts = summed(gram, counts)
+        opening = (gram[0] == START) & (gram[1 % order] == START) & (order > 2)
+        at_start, n_at_start = [g[opening] for g in gram[1:]], counts[0][opening]
+        keys, gram, counts = keys[~opening], [g[~opening] for g in gram], [c[~opening] for c in counts]
         n = counts[0]
         save(folder, f"keys-{order}-{shard}", keys)
         save(folder, f"counts-{order}-{shard}", smallest(np.column_stack(counts)))
-        none = np.zeros(len(n), np.int64)
-        ending = [n > 0, none, none, none, none]
+        none, none_at_start = np.zeros_like(n), np.zeros_like(n_at_start)
+        ending = [n > 0, *[none] * 4]
         beginning = [none, n, n == 1, n == 2, n >= 3]
         keys, gram, counts = summed(
-            [np.concatenate(g) for g in zip(gram[1:], gram[:-1])],
-            [np.concatenate([a.astype(np.int64), b.astype(np.int64)]) for a, b in zip(ending, beginning)],
+            [np.concatenate(g) for g in zip(gram[1:], gram[:-1], at_start)],
+            [np.concatenate(c, dtype=np.int64) for c in zip(ending, beginning, [n_at_start, *[none_at_start] * 4])],
         )
         of_counts = [np.array([x]) for x in (0, *((n == i).sum() for i in range(1, 5)))]
         return pa.Table.from_batches([
@@ -183,7 +188,7 @@ def write_grams(parts: DataFrame, folder: str, shards: int, order: int, names: t
 
 def smallest(values: np.ndarray) -> np.ndarray:
     """``values`` in the smallest type that holds them."""
-    return values.astype(np.min_scalar_type(values.max()))
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
 @lru_cache(maxsize=4096)
@@ -213,7 +218,7 @@ class Model:
         for own in np.split(order, ends) if len(keys) else []:
             s = int(shard[own[0]])
             known = mapped(self.folder, f"keys-{kind}", s)
-            if known is None:
+            if known is None or not len(known):
                 continue
             at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
             hit = known[at] == keys[own]
