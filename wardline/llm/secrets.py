@@ -38,6 +38,17 @@ class Rule:
 
 ASSIGNMENT = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+#: A line break, as such or spelled out as in JSON.
+BREAK = r"(?:[\r\n]|\\[rn])"
+#: A private key from its first line to its last. Where the last line is missing, the key ends with its lines of base64.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]*PRIVATE KEY-----|"
+    rf"(?:{BREAK}++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:\s|{BREAK})++[A-Za-z0-9+/]{{32,}}+={{0,2}}+)*+"
+    rf"(?:[ \t]*+{BREAK}++[ \t]*+[A-Za-z0-9+/]++={{0,2}}+(?=[ \t]*+(?:{BREAK}|$)))?+)"
+)
+
 #: The three kinds every scan reports, in the order in which equal positions are listed.
 BASE_RULES = (
     Rule("assign", ASSIGNMENT, group=2, least=6),
@@ -47,7 +58,7 @@ BASE_RULES = (
 
 #: Credentials with a recognisable prefix of their own.
 PREFIX_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
