@@ -78,6 +78,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3, 4]
 
 
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    one, near, other, lone = "a b c d e f g h i j k l", "a b c d e f g h i j k l m", "other words entirely", "no id at all"
+    rows = [(4, one), (5, one), (5, other), (None, near), (None, one), (7, other), (8, "x y z"), (8, "x y z"), (None, lone), (None, lone),
+            (None, lone + " one two three four five six seven eight"), (None, lone + " one two three four five six seven eight nine"), (9, None), (9, None)]
+    kept = jaccard_join.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    long = [r for r in kept if r["text"] and r["text"].startswith(lone + " one")]
+    assert len(long) == 1
+    assert sorted((str(r["doc_id"]), str(r["text"])) for r in kept if r not in long) == [
+        ("4", one), ("5", other), ("8", "x y z"), ("9", "None"), ("9", "None"), ("None", lone)]
+
+
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a b c d e f"), (5, "a b c d e f"), (5, "a b c d e f"), (4, "a b c d e f"), (5, "other words entirely")]
     found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -177,15 +177,16 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, S
 
 
 def members(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (the hash of its set, 0 if empty) and ``sketch`` of every row."""
+    """``doc_id``, ``text_key``, ``n_shingles``, ``node`` (the hash of its set, 0 if empty) and ``sketch`` of every row."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches):
             sketches = pa.array(sets.sketches(), pa.binary())
-            columns = [part.column("doc_id"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.nodes()), sketches]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "node", "sketch"])
+            columns = [part.column("doc_id"), part.column("text_key"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.nodes()), sketches]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "node", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(summarise, "doc_id long, n_shingles long, node long, sketch binary")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    return keyed.mapInArrow(summarise, "doc_id long, text_key long, n_shingles long, node long, sketch binary")
 
 
 def centred_pairs(docs: DataFrame) -> DataFrame:
@@ -398,8 +399,8 @@ def close_pairs(component: np.ndarray, size: np.ndarray, sketch: np.ndarray, blo
     return order[np.concatenate(ones)], order[np.concatenate(twos)]
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links, itself included) of every row."""
+def placed_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles``, ``node`` and ``component`` (of nodes) of every row."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(members(docs), "jaccard-members")
     known = rows.where("node != 0 and doc_id is not null").select(
@@ -419,22 +420,45 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = confirmed(open_pairs(pairs, groups, known), "jaccard-open")
     groups = components(links.union(more))
 
-    placed = rows.select("doc_id", "n_shingles", "node").join(
+    placed = rows.select("doc_id", "text_key", "n_shingles", "node").join(
         groups.withColumnRenamed("node", "of"), F.col("node") == F.col("of"), "left"
-    ).select("doc_id", "n_shingles", "node", F.coalesce("component", "node").alias("component"))
-    placed = stored(placed, "jaccard-placed")
+    ).select("doc_id", "text_key", "n_shingles", "node", F.coalesce("component", "node").alias("component"))
+    return stored(placed, "jaccard-placed")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (smallest id reachable by links, itself included) of every row."""
+    placed = placed_rows(docs)
     smallest = placed.where("node != 0").groupBy(F.col("component").alias("of")).agg(F.min("doc_id").alias("first_id"))
     named = placed.join(smallest, (F.col("component") == F.col("of")) & (F.col("node") != 0), "left")
     return named.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("first_id", "doc_id")).alias("component_id"))
 
 
 def keep_one_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose group has a smaller id, with all columns.
+    """``docs`` with exactly one row of each group, with all columns; rows without words all stay.
 
-    Rows without an id stay, as do rows that repeat an id that stays.
+    The row with the smallest id stays, a row without an id only where no other has
+    one. Rows are told apart by id and text, so an id that repeats with another text
+    loses nothing. Of rows that agree in both, any one stays.
     """
-    left_out = near_duplicates(docs).where("doc_id != component_id").select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(stored(left_out, "jaccard-left-out"), F.col("doc_id") == F.col("other_id"), "left_anti")
+    text_key = F.xxhash64(F.col("text").cast("string"))
+    row_id = F.coalesce(F.col("doc_id").cast("long"), text_key)  # a row without an id goes by its text
+    rows = placed_rows(docs.select(row_id.alias("doc_id"), "text")).where("node != 0")
+    rank = F.struct((F.col("doc_id") == F.col("text_key")).alias("no_id"), "doc_id", "text_key")
+    kinds = rows.groupBy("component", rank.alias("rank")).agg(F.count("*").alias("n"))
+    first = kinds.groupBy(F.col("component").alias("of")).agg(F.min("rank").alias("first"))
+    judged = kinds.join(first, F.col("component") == F.col("of")).select(
+        F.col("rank.doc_id").alias("other_id"), F.col("rank.text_key").alias("other_key"), (F.col("rank") == F.col("first")).alias("stays"), "n"
+    )
+    judged = stored(judged.where("not stays or n > 1"), "jaccard-judged")
+    same = (row_id == F.col("other_id")) & (text_key == F.col("other_key"))
+    kept = docs.join(judged, same, "left_anti")
+    repeated = judged.where("stays")
+    if repeated.isEmpty():
+        return kept
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole")
+    copies = docs.join(repeated, same, "left_semi").select(whole, row_id.alias("id"), text_key.alias("key"))
+    return kept.union(copies.dropDuplicates(["id", "key"]).select("whole.*"))
 
 
 def jaccard_join_job(spark: SparkSession, source_dir: str) -> DataFrame:
