@@ -37,6 +37,14 @@ def test_texts_come_back_unchanged(chats):
     assert chats[None]["turns"][0]["text"] == "lost"
 
 
+def test_adjacent_parts_cannot_form_control_strings(spark):
+    # Made-up parts that are harmless one by one.
+    parts = [["<", "|end|>", "<", "|turn|>user"], ["a<", "\\|end|>"], ["\\<", "<", "\\\\", "|body|>"], ["<\\", "|end|>"]]
+    rows = [(1, i, "assistant", [text(p) for p in own], None) for i, own in enumerate(parts)]
+    made = chat.format_chats(spark.createDataFrame(rows, TURNS)).select(chat.read_back(F.col("formatted")).alias("turns")).first()
+    assert [tuple(t) for t in made["turns"]] == [("assistant", "".join(own)) for own in parts]
+
+
 def test_attachments_become_placeholders_in_order(chats):
     assert chats[1]["turns"][0]["text"] == "how \\ are <|body|> you \\\\<\\|<|image|>?<|document|>"
     assert [(a["type"], a["ref"], a["tokens"]) for a in chats[1]["attachments"]] == [("image", "a.png", 512), ("document", "b.pdf", 512)]

@@ -4,7 +4,8 @@ A turn's content is a list of parts (text, image, audio, document). A visitor wi
 one method per part type flattens them in order: text parts are escaped, the others
 become placeholders, recorded as attachment references with the number of tokens
 they expand to. Turns are joined by a template whose control strings all start with
-``<|``; inside texts that pair is escaped, so no text can imitate a control string
+``<|``; inside texts every ``<`` is escaped, so no text can imitate a control string,
+not even in pieces that only adjacent parts put together,
 and :func:`read_back` recovers every turn exactly.
 
 Defined results: null roles, texts and contents count as empty. Turns are ordered by
@@ -27,13 +28,13 @@ CONTENT_TYPE = f"array<{PART_TYPE}>"
 
 
 def escape(text: Column) -> Column:
-    """Make ``<|`` impossible in ``text``, reversibly."""
+    """Put a backslash after every ``<``, reversibly, so that no ``<|`` can arise in ``text`` or where it is joined."""
     doubled = F.replace(F.coalesce(text, F.lit("")), F.lit("\\"), F.lit("\\\\"))
-    return F.replace(doubled, F.lit("<|"), F.lit("<\\|"))
+    return F.replace(doubled, F.lit("<"), F.lit("<\\"))
 
 
 def unescape(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("<\\|"), F.lit("<|")), F.lit("\\\\"), F.lit("\\"))
+    return F.replace(F.replace(text, F.lit("<\\"), F.lit("<")), F.lit("\\\\"), F.lit("\\"))
 
 
 class PartVisitor:
