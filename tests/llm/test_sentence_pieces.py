@@ -42,6 +42,8 @@ def test_bpe_model_agrees_with_the_original_library(spark):
     rows = sentence_pieces.verify(documents(spark, texts), path).collect()
     assert len(rows) == len(texts) and all(r["parity"] and r["round_trip"] for r in rows)
     assert [r["n_tokens"] for r in rows if r["doc_id"] < 2] == [0, 0]
+    original = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert all(r["ids"] == original.encode(texts[r["doc_id"]] or "") for r in rows)
 
 
 def test_encoded_documents_decode_to_their_texts(spark):

@@ -174,7 +174,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
 
 def verify(docs: DataFrame, model: str) -> DataFrame:
-    """Encode and decode every text: size and checksum of its ids, whether it comes back, and whether the original library agrees."""
+    """Encode and decode every text: its ids with their number and checksum, whether it comes back, and whether the original library agrees."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,13 +185,13 @@ def verify(docs: DataFrame, model: str) -> DataFrame:
                 back = load(model).decode(ids)
                 expected = original(model).encode(own, num_threads=1)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id")[run], pa.array([len(i) for i in ids], pa.int64()),
+                    batch.column("doc_id")[run], pa.array(ids, pa.list_(pa.int32())), pa.array([len(i) for i in ids], pa.int64()),
                     pa.array([zlib.crc32(i.astype("<u4").tobytes()) for i in ids], pa.int64()),
                     pa.array([b == t.replace(MARK, " ") for b, t in zip(back, own)], pa.bool_()),
                     pa.array([np.array_equal(i, e) for i, e in zip(ids, expected)], pa.bool_()),
-                ], ["doc_id", "n_tokens", "ids_crc32", "round_trip", "parity"])
+                ], ["doc_id", "ids", "n_tokens", "ids_crc32", "round_trip", "parity"])
 
-    return _mapped(docs, work, "n_tokens long, ids_crc32 long, round_trip boolean, parity boolean")
+    return _mapped(docs, work, "ids array<int>, n_tokens long, ids_crc32 long, round_trip boolean, parity boolean")
 
 
 def _mapped(docs: DataFrame, work, columns: str) -> DataFrame:
@@ -204,5 +204,5 @@ def default_model() -> str:
 
 
 def sentence_pieces_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Encoding, round trip and parity of every document in ``documents``."""
+    """Ids, round trip and parity of every document in ``documents``."""
     return verify(read(spark, source_dir, "documents"), default_model())
