@@ -46,6 +46,18 @@ def test_every_token_lies_in_one_place(spark, texts):
     assert padding <= 1024 * documents(spark, texts).rdd.getNumPartitions()
 
 
+def test_step_groups_fill_across_partitions(spark, texts, monkeypatch):
+    monkeypatch.setattr(packing, "STEP_TOKENS", 4096)
+    docs = documents(spark, texts * 3).repartition(7)
+    windows = packing.pack(docs, packing.default_tokenizer()).select("sequence_id", "sequence_tokens", "step_id").distinct().collect()
+    steps = defaultdict(list)
+    for w in windows:
+        steps[w["step_id"]].append(max(w["sequence_tokens"], packing.SHORTEST))
+    short = [sizes[0] for sizes in steps.values() if sum(sizes) != 4096]
+    assert all(len(set(sizes)) == 1 for sizes in steps.values())
+    assert len(short) == len(set(short)) and len(short) < len(steps)
+
+
 def test_short_documents_stay_whole_in_short_windows():
     packer = packing.Packer()
     for i in range(40):

@@ -5,10 +5,12 @@ and the shorter documents, go to the smallest context size (tier) that holds the
 Each tier's windows are packed longest piece first, and their gaps filled from
 shorter tiers; where nothing fits, a piece is cut to close the window exactly. At
 the end of a partition the rest goes into windows of halving length. Windows of one
-length form step groups with equal numbers of tokens.
+length, from all partitions, form step groups with equal numbers of tokens; only the
+last group of a length may be short.
 
-Each task packs its own rows, holding only a pool of pending pieces: nothing is
-shuffled, and a rerun task builds the same sequences from the same input partition.
+Each task packs its own rows, holding only a pool of pending pieces, and no text is
+shuffled. The packed pieces are stored before the step groups are numbered, because
+the numbers follow from how many windows each partition made.
 
 Defined results: null texts count as empty and give the end id alone. Repeated rows
 and null ids are packed like any others. Extra columns are ignored. An empty table
@@ -25,11 +27,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm import byte_tokens
-from wardline.llm.common import read
+from wardline.llm.common import read, stored
 
 TIERS = (256, 512, 1024)
 #: Windows of fewer tokens are not worth having: a shorter rest becomes one padded window.
@@ -117,14 +119,15 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
             rows = []
             for pieces in packer.take():
                 size = sum(p[2] for p in pieces)
-                step = first_id + (size << 24) + made[size] // max(STEP_TOKENS // size, 1)
+                length_class = max(size, SHORTEST)
+                place_in_class = made[length_class]
                 sequence = first_id + made["all"]
-                made[size] += 1
+                made[length_class] += 1
                 made["all"] += 1
                 offset = 0
                 for document, start, length in pieces:
                     own = ids[document]
-                    rows.append((keys[document], start, length, own[start:start + length].tobytes(), len(own), sequence, offset, size, step))
+                    rows.append((keys[document], start, length, own[start:start + length].tobytes(), len(own), sequence, offset, size, place_in_class))
                     offset += length
                     left[document] -= length
                     if not left[document]:
@@ -149,7 +152,21 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield written()
 
     frame = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return frame.mapInArrow(place, PIECES.format(key=docs.schema["doc_id"].dataType.simpleString()))
+    pieces = frame.mapInArrow(place, PIECES.format(key=docs.schema["doc_id"].dataType.simpleString()))
+    return in_steps(stored(pieces, "packed-pieces"))
+
+
+def in_steps(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ``step_id`` turned from a window's place among those of its length and partition into its step group."""
+    partition, size = F.shiftright("sequence_id", 36), F.greatest("sequence_tokens", F.lit(SHORTEST))
+    made = pieces.groupBy(partition.alias("of_partition"), size.alias("of_size")).agg((F.max("step_id") + 1).alias("windows"))
+    # One row per partition and length.
+    earlier = Window.partitionBy("of_size").orderBy("of_partition").rowsBetween(Window.unboundedPreceding, -1)
+    before = made.select("of_partition", "of_size", F.coalesce(F.sum("windows").over(earlier), F.lit(0)).alias("before"))
+    a_step = F.greatest(F.floor(F.lit(STEP_TOKENS) / F.col("of_size")), F.lit(1))
+    step = F.shiftleft("of_size", 40) + F.floor((F.col("before") + F.col("step_id")) / a_step)
+    joined = pieces.join(F.broadcast(before), (partition == F.col("of_partition")) & (size == F.col("of_size")))
+    return joined.withColumn("step_id", step).select(pieces.columns)
 
 
 def default_tokenizer() -> str:
