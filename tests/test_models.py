@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from wardline.operators import features, models as model_ops
-from wardline.plans import common, models, reports, scoring, segments
+from wardline.plans import common, models, refresh, reports, scoring, segments
 from wardline.sources.sinks import save_model
 from wardline.streaming import workflow
 from wardline.streaming.appointments import current_state
@@ -49,6 +49,14 @@ def test_error_models_share_support_and_beat_chance(spark, medium_dir):
     assert all(r.auc > 0.6 for r in rows)
 
 
+def test_fresh_classifier_scores_after_repeated_master_refreshes(spark, small_dir):
+    first = refresh.department_master_refresh_job(spark, small_dir).collect()
+    assert sorted(refresh.department_master_refresh_job(spark, small_dir).collect()) == sorted(first)
+    rows = features.with_class_weight(models.error_rows(reports.error_training_set_job(spark, small_dir)), "label")
+    fitted = model_ops.fit_pipeline(rows, models.ERROR_NUMERIC, models.ERROR_CATEGORICAL, models._tree_classifier(3))
+    assert fitted.model.transform(rows).where("probability is not null").count() == rows.count()
+
+
 @pytest.mark.parametrize("job", [models.noshow_forest_job, models.noshow_network_job])
 def test_noshow_models_beat_chance(spark, medium_dir, job):
     rows = {r.row_label: r for r in job(spark, medium_dir).collect()}

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import session
@@ -25,14 +25,6 @@ STATE = "master_refresh"
 RECORD = "version string, task_sums string, appointment_sums string, master string, tasks_until string, appointments_until string"
 
 
-def _new_sums(raw: DataFrame, until: str | None, sums: Callable[[DataFrame], DataFrame], path: str) -> str | None:
-    """Write the department sums of rows loaded after ``until``; return the latest load time among them, if any."""
-    new = raw if until is None else raw.where(F.col("ingested_at") > F.lit(until).cast("timestamp_ntz"))
-    seen = Observation()
-    sums(new.observe(seen, F.max("ingested_at").cast("string").alias("latest"))).write.mode("errorifexists").parquet(path)
-    return seen.get["latest"]
-
-
 def department_master_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the department master from rows loaded since the last refresh; equals a full rebuild.
 
@@ -45,14 +37,21 @@ def department_master_refresh_job(spark: SparkSession, source_dir: str) -> DataF
     base = f"{root}/v={version}"
 
     def refreshed(table: str, name: str, until: str, sums: Callable[[DataFrame], DataFrame]) -> tuple[str, str | None]:
-        """Folder of the table's sums over all rows so far, and the latest load time they cover."""
-        latest = _new_sums(common.raw(spark, source_dir, table), last and last[until], sums, f"{base}/new_{name}")
+        """Folder of the table's sums over all rows so far, and the latest load time they cover.
+
+        That time is read first and bounds the rows summed, so a load that arrives
+        meanwhile waits for the next run.
+        """
+        new = common.raw(spark, source_dir, table)
+        if last and last[until] is not None:
+            new = new.where(F.col("ingested_at") > F.lit(last[until]).cast("timestamp_ntz"))
+        latest = new.agg(F.max("ingested_at").cast("string")).first()[0]
         if last and latest is None:
             return last[name], last[until]
-        added = spark.read.parquet(f"{base}/new_{name}", *([last[name]] if last else []))
+        added = sums(new.where(F.col("ingested_at") <= F.lit(latest).cast("timestamp_ntz")))
+        total = added.unionByName(spark.read.parquet(last[name])) if last else added
         columns = [c for c in added.columns if c != "department_id"]
-        total = added.groupBy("department_id").agg(*(F.sum(c).alias(c) for c in columns))
-        total.write.mode("errorifexists").parquet(f"{base}/{name}")
+        total.groupBy("department_id").agg(*(F.sum(c).alias(c) for c in columns)).write.mode("errorifexists").parquet(f"{base}/{name}")
         return f"{base}/{name}", latest
 
     task_sums, tasks_until = refreshed(
