@@ -81,6 +81,23 @@ class Texts:
         return hashes, ends - starts, np.searchsorted(starts, self.offsets)
 
 
+class Names:
+    """64-bit names of byte strings inside ``data``: equal strings have equal names."""
+
+    def __init__(self, data: np.ndarray):
+        power, self.inverse = _powers(1 << max(CHUNK_BYTES.bit_length(), len(data).bit_length()))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=self.sums[1:])
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+
+    def each(self, length: int) -> np.ndarray:
+        """The name of the ``length`` bytes from every place on."""
+        count = max(len(self.sums) - length, 0)
+        return mix((self.sums[length:] - self.sums[:count]) * self.inverse[:count])
+
+
 def spans_sum(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Sum of ``values`` over each range."""
     sums = np.zeros(len(values) + 1, np.uint64 if values.dtype == np.uint64 else np.float64 if values.dtype.kind == "f" else np.int64)
