@@ -43,6 +43,7 @@ LAST_ID = np.iinfo(np.int64).max
 
 #: ``count`` strings from ``at`` on. ``first`` and ``second`` are the ranks to sort by. ``known``: an earlier copy was found.
 RANKED = "doc_id long, at long, count int, first long, second long, known boolean"
+FOUND = ["doc_id", "at", "count", "known"]
 
 
 def pieces(column: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -164,7 +165,7 @@ def reranked(pairs: DataFrame, go_on: bool) -> DataFrame:
             done = batch.filter(batch.column("known"))
             batch = batch.filter(pc.invert(batch.column("known")))
             if len(done):
-                yield done
+                yield done.select(FOUND)
             if not len(batch):
                 continue
             new = np.ones(len(batch), bool)
@@ -182,11 +183,11 @@ def reranked(pairs: DataFrame, go_on: bool) -> DataFrame:
             # Of the last group, only the row to compare with is carried over. It waits if its first rank is still its own.
             at = begin[-1]
             before = batch.slice(at, 1), bool(go_on and not several[group[-1]] and new[at])
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(known)], batch.schema.names).filter(pa.array(out))
+            found = [*batch.select(FOUND[:-1]).columns, pa.array(known)]
+            yield pa.RecordBatch.from_arrays(found, FOUND).filter(pa.array(out))
 
     together = pairs.repartition("first").sortWithinPartitions("first", "second", F.asc_nulls_last("doc_id"), "at")
-    return together.mapInArrow(judge, RANKED)
+    return together.mapInArrow(judge, "doc_id long, at long, count int, known boolean")
 
 
 def by_document(found: DataFrame) -> DataFrame:
