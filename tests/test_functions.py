@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from wardline import functions as W
 from wardline.functions.numbers import coerce_decimal
-from wardline.operators import stats
+from wardline.operators import joins, profiling, stats
 from wardline.operators.stats import histogram
 from wardline.operators.tables import crosstab_long
 
@@ -104,6 +105,46 @@ def test_summary_quartiles(spark):
     assert (row.q1, row.median, row.q3) == (1.75, 2.5, 4.75)
 
 
+def test_deviation_keeps_its_digits_for_large_values(spark):
+    df = spark.createDataFrame([(1e9 + i, None) for i in range(5)], "x double, y double")
+    found = {r.column_name: r for r in profiling.describe_numeric(df, ["x", "y"]).collect()}
+    assert found["x"]["std"] == pytest.approx(2.5**0.5)
+    assert (found["y"]["n"], found["y"]["mean"], found["y"]["q1"]) == (0, None, None)
+
+
+def test_quantiles_over_many_range_partitions(spark):
+    draw = np.random.default_rng(3)
+    data = [(g, float(v)) for g, n in (("a", 3000), ("b", 7), (None, 1), ("c", 2)) for v in np.round(draw.standard_normal(n), 3)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        counts = stats.value_counts(spark.createDataFrame(data, "g string, x double"), "x", ["g"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert counts.select("_part").distinct().count() > 3
+    shares = [0.0, 0.1, 0.25, 0.5, 0.999, 1.0]
+    found = {r["g"]: r["quantiles"] for r in stats.exact_quantiles(counts, ["g"], shares).collect()}
+    for g in ("a", "b", None, "c"):
+        assert found[g] == pytest.approx(np.quantile([v for k, v in data if k == g], shares).tolist())
+
+
+def test_spread_join_equals_a_plain_one_and_splits_a_frequent_key(spark):
+    rows = spark.createDataFrame([("P1" if i % 5 else None if i % 2 else f"Q{i}", i) for i in range(2000)], "k string, i int")
+    other = spark.createDataFrame([("P1", "a"), ("P1", "b"), ("Q10", "c"), (None, "d")], "k string, v string")
+    found = joins.spread_join(rows, other, "k")
+    assert joins.frequent_keys(rows, "k", 8) == ["P1"]
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.join(other, "k", "left").collect()))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = joins.spread_join(rows, other, "k").where("k = 'P1'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) > 3 and max(t["count"] for t in tasks) < 0.5 * sum(t["count"] for t in tasks)
+
+
 def test_composite_zscore_skips_constant_column(spark):
     df = spark.createDataFrame([("a", 1.0, 5.0), ("b", 2.0, 5.0), ("c", 3.0, 5.0)], "k string, x double, y double")
     out = {r.k: r.s for r in stats.composite_zscore(df, ["x", "y"], "s").collect()}

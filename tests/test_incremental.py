@@ -107,30 +107,27 @@ def test_commits_from_several_threads(spark, scratch_dir):
     assert len(set(paths)) == 12
 
 
-def test_unreadable_record_is_an_error_and_a_missing_one_is_not(spark, odd_dir, scratch_dir):
-    state = appt_stream.current_state(spark, scratch_dir)
-    assert state.read().count() == 0
-    appt_stream.merge_load(state, common.raw(spark, odd_dir, "appointments"))
-    record = next(Path(state.root.removeprefix("file:"), "_commits").glob("*/part-*.parquet"))
-    record.write_bytes(b"damaged")
-    for crc in record.parent.glob(".*.crc"):
+def test_unreadable_table_is_an_error_and_a_missing_one_is_not(spark, odd_dir, scratch_dir):
+    path = scratch_dir + "/versions"
+    assert appt_stream.current_state(spark, path).count() == 0
+    appt_stream.merge_load(path, common.raw(spark, odd_dir, "appointments"))
+    part = next(Path(path).glob("part-*.parquet"))
+    part.write_bytes(b"damaged")
+    for crc in part.parent.glob(".*.crc"):
         crc.unlink()
     with pytest.raises(Exception, match="(?i)parquet|damaged|file"):
-        appt_stream.merge_load(state, common.raw(spark, odd_dir, "appointments"))
+        appt_stream.merge_load(path, common.raw(spark, odd_dir, "appointments"))
 
 
-def test_small_merge_rewrites_nothing_until_parts_are_joined(spark, odd_dir, scratch_dir):
+def test_load_that_comes_again_adds_no_rows(spark, odd_dir, scratch_dir):
     raw = common.raw(spark, odd_dir, "appointments")
-    state = appt_stream.current_state(spark, scratch_dir)
-    state.most_parts = 3
-    appt_stream.merge_load(state, raw)
-    stored = state.parts()
-    for i in range(2):
-        appt_stream.merge_load(state, raw.limit(5))
-        assert set(stored) < set(state.parts()) and len(state.parts()) == 2 + i
-    appt_stream.merge_load(state, raw.limit(5))
-    assert len(state.parts()) == 1
-    assert_same_rows(rows_of(state.read()), rows_of(appt_stream.latest_appointments(cleaning.clean_appointments(raw))))
+    path = scratch_dir + "/versions"
+    appt_stream.merge_load(path, raw)
+    stored = spark.read.parquet(path).count()
+    appt_stream.merge_load(path, raw.limit(50))
+    appt_stream.merge_load(path, raw)
+    assert spark.read.parquet(path).count() == stored
+    assert_same_rows(rows_of(appt_stream.current_state(spark, path)), rows_of(appt_stream.latest_appointments(cleaning.clean_appointments(raw))))
 
 
 def test_upsert_any_grouping_and_replay(spark, odd_dir):
@@ -139,19 +136,19 @@ def test_upsert_any_grouping_and_replay(spark, odd_dir):
     frames = [spark.createDataFrame(t).select([F.col(f.name).cast(f.dataType) for f in schema.fields]) for t in loads]
     want = appt_stream.latest_appointments(cleaning.clean_appointments(common.raw(spark, odd_dir, "appointments")))
 
-    one = appt_stream.current_state(spark, tempfile.mkdtemp(prefix="wardline-upsert-a-"))
+    one = tempfile.mkdtemp(prefix="wardline-upsert-a-") + "/versions"
     for f in frames:
         appt_stream.merge_load(one, f)
     appt_stream.merge_load(one, frames[1])  # replaying a load changes nothing
 
-    other = appt_stream.current_state(spark, tempfile.mkdtemp(prefix="wardline-upsert-b-"))
+    other = tempfile.mkdtemp(prefix="wardline-upsert-b-") + "/versions"
     appt_stream.merge_load(other, frames[2].unionByName(frames[0]))
     appt_stream.merge_load(other, frames[1])
 
     expected = rows_of(want)
-    assert_same_rows(rows_of(one.read()), expected)
-    assert_same_rows(rows_of(other.read()), expected)
-    ids = one.read().groupBy("appointment_id").count().where(F.col("count") > 1).count()
+    assert_same_rows(rows_of(appt_stream.current_state(spark, one)), expected)
+    assert_same_rows(rows_of(appt_stream.current_state(spark, other)), expected)
+    ids = appt_stream.current_state(spark, one).groupBy("appointment_id").count().where(F.col("count") > 1).count()
     assert ids == 0
 
 
@@ -206,7 +203,17 @@ def test_master_refresh_equals_full_rebuild(spark, odd_dir):
     assert fourth.agg(F.sum("provider_count")).first()[0] < third.agg(F.sum("provider_count")).first()[0]
 
 
-@pytest.mark.parametrize("name", ["upsert_appointments", "stream_appointment_current_state",
+def test_monthly_history_job_takes_up_later_loads(spark, odd_dir, landing):
+    loads = _loads(odd_dir, "appointments", 2)
+    os.makedirs(os.path.join(landing, "appointments.parquet"))
+    pq.write_table(loads[0], os.path.join(landing, "appointments.parquet", "part-0.parquet"))
+    appt_stream.patient_monthly_history_job(spark, landing)
+    pq.write_table(loads[1], os.path.join(landing, "appointments.parquet", "part-1.parquet"))
+    got = appt_stream.patient_monthly_history_job(spark, landing)
+    assert_same_rows(rows_of(got), rows_of(appt_stream.patient_monthly_history_job(spark, odd_dir)))
+
+
+@pytest.mark.parametrize("name", ["upsert_appointments", "patient_monthly_history", "stream_appointment_current_state",
                                   "stream_daily_appointments", "stream_clean_workflow_tasks",
                                   "stream_workflow_rollup", "department_master_refresh"])
 def test_incremental_job_matches_reference_sql(spark, odd_dir, name):
@@ -214,7 +221,7 @@ def test_incremental_job_matches_reference_sql(spark, odd_dir, name):
     from wardline.plans import refresh as refresh_mod
 
     module = {
-        "upsert_appointments": appt_stream, "stream_appointment_current_state": appt_stream,
+        "upsert_appointments": appt_stream, "patient_monthly_history": appt_stream, "stream_appointment_current_state": appt_stream,
         "stream_daily_appointments": appt_stream, "stream_clean_workflow_tasks": task_stream,
         "stream_workflow_rollup": task_stream, "department_master_refresh": refresh_mod,
     }[name]

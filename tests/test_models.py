@@ -9,7 +9,7 @@ from wardline.operators import features, models as model_ops
 from wardline.plans import common, models, refresh, reports, scoring, segments
 from wardline.sources.sinks import save_model
 from wardline.streaming import workflow
-from wardline.streaming.appointments import current_state
+from wardline.streaming.appointments import upsert_appointments_job
 
 
 @pytest.fixture(scope="module")
@@ -251,7 +251,7 @@ def test_risk_metrics_match_held_out_rows(spark, medium_dir):
 
 def test_next_months_noshow_scores(spark, medium_dir):
     rows = models.score_next_noshows_job(spark, medium_dir)
-    current = current_state(spark, medium_dir).read()
+    current = upsert_appointments_job(spark, medium_dir)
     newest = current.agg(F.max(F.trunc("appointment_date", "month"))).first()[0]
     coming = current.where(F.trunc("appointment_date", "month") == F.lit(newest))
     assert rows.count() == rows.select("appointment_id").distinct().count() == coming.count()

@@ -40,5 +40,5 @@ def test_incomplete_appointments_are_left_out_by_the_scan(spark, small_dir, caps
 
 def test_history_window_is_split_by_month(spark, small_dir, capsys):
     plan = _plan(patient_history(common.clean_appointments(spark, small_dir)), capsys)
-    windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "row_number()" in line]
+    windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "sum(_counts" in line and "windowspec" in line]
     assert windows and all("windowspecdefinition(patient_id#" in w and "_month#" in w.split("appointment_date")[0] for w in windows)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline.functions import strip_ws, title_case, with_parsed_dates
+from wardline.operators import stats
 
 # Text that stands in for a missing value in the raw extracts (after trimming; case-sensitive).
 PLACEHOLDERS = ["", "?", "NULL", "None", "nan"]
@@ -155,20 +156,7 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles (linear interpolation) and max per column."""
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols]
     long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    # Equal values meet first, so that the exact quartiles need one row per value.
-    counts = long.where("v is not null").groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("k"))
-    n, total = F.sum("k"), F.sum(F.col("k") * F.col("v"))
-    squares = F.sum(F.col("k") * F.col("v") * F.col("v"))
-    found = counts.groupBy("column_name").agg(
-        n.cast("bigint").alias("n"),
-        (total / n).alias("mean"),
-        F.when(n >= 2, F.sqrt(F.greatest(squares - total * total / n, F.lit(0.0)) / F.nullif(n - 1, F.lit(0)))).alias("std"),
-        F.min("v").alias("min"),
-        F.percentile("v", 0.25, F.col("k")).alias("q1"),
-        F.percentile("v", 0.5, F.col("k")).alias("median"),
-        F.percentile("v", 0.75, F.col("k")).alias("q3"),
-        F.max("v").alias("max"),
-    )
+    found = stats.described(stats.value_counts(long, "v", ["column_name"]), ["column_name"])
     every = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return every.join(found, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
 

@@ -1,44 +1,26 @@
 """Statistics over grouped or whole tables: quantiles, box plots, histograms,
 correlations and composite z-scores.
 
-All are aggregates that return long tables. Exact quantiles use Spark's
-``percentile`` (linear interpolation between order statistics), which keeps one
-entry per distinct value of a group: small for whole wait days or department
-scores. Large groups of continuous values should use ``percentile_approx``, as
-the approximate quantile reports do.
+All are aggregates that return long tables. Exact quantiles (linear interpolation
+between order statistics) are found by rank over value counts in range partitions, so
+no task holds all values of a group, however many distinct ones there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline import session
 
-
-def summary_stats(df: DataFrame, col: str, keys: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles (linear interpolation) and max of a column."""
-    x = F.col(col)
-    n = F.count(x)
-    aggs = [
-        n.alias("n"),
-        F.avg(x).alias("mean"),
-        F.when(n >= 2, F.stddev_samp(x)).alias("std"),
-        F.min(x).cast("double").alias("min"),
-        F.percentile(x, 0.25).alias("q1"),
-        F.percentile(x, 0.5).alias("median"),
-        F.percentile(x, 0.75).alias("q3"),
-        F.max(x).cast("double").alias("max"),
-    ]
-    grouped = df.groupBy(*keys) if keys else df
-    return grouped.agg(*aggs)
+QUARTILES = [0.25, 0.5, 0.75]
 
 
 def value_counts(df: DataFrame, col: str, keys: list[str] | None = None) -> DataFrame:
-    """Rows per (keys, value) of a non-null column, stored once for the steps that read it.
+    """Rows (``_n``) per keys and value (``_v``) of a non-null column, stored once for the steps that read it.
 
-    One pass over the input; for discrete columns (whole wait days) the result is
-    tiny whatever the input size.
+    One pass over the input. The result is in range partitions by keys and value,
+    and ``_part`` numbers them in this order.
     """
     keys = keys or []
     counts = (
@@ -46,23 +28,79 @@ def value_counts(df: DataFrame, col: str, keys: list[str] | None = None) -> Data
         .groupBy(*keys, F.col(col).cast("double").alias("_v"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    return session.materialize(counts)
+    return session.materialize(counts.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()))
+
+
+def exact_quantiles(counts: DataFrame, keys: list[str], shares: list[float]) -> DataFrame:
+    """Per group of :func:`value_counts`: the keys and ``quantiles``, one for each of ``shares``, linearly interpolated.
+
+    A value's rank is the number of rows in earlier partitions plus those before it
+    in its own; each quantile then needs the two values around its rank.
+    """
+    parts = counts.groupBy(*keys, "_part").agg(F.sum("_n").alias("_size"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and partition.
+    offsets = parts.select(
+        *(F.col(k).alias(f"_of_{k}") for k in keys), F.col("_part").alias("_of_part"),
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"), F.sum("_size").over(Window.partitionBy(*keys)).alias("_total"))
+    same = F.col("_part") == F.col("_of_part")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    inside = F.sum("_n").over(Window.partitionBy(*keys, "_part").orderBy("_v"))
+    ranked = counts.withColumn("_end", inside).join(offsets, same).withColumn("_end", F.col("_end") + F.col("_offset"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_n") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    values, last = [], F.col("_total") - 1
+    for share in shares:
+        low = F.floor(last * share)
+        fraction = F.max(last * share - low)
+        lower, upper = value_at(low), value_at(F.least(low + 1, last))
+        values.append(F.when(lower == upper, lower).otherwise(lower + (upper - lower) * fraction))
+    return ranked.groupBy(*keys).agg(F.array(*values).alias("quantiles"))
+
+
+def described(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group of :func:`value_counts`: n, mean, sample deviation, min, quartiles and max.
+
+    The deviation is taken from squared distances to the mean, so it keeps its digits for large values.
+    """
+    n = F.sum("_n")
+    found = counts.groupBy(*keys).agg(
+        n.cast("bigint").alias("n"), (F.sum(F.col("_v") * F.col("_n")) / n).alias("mean"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+    means = found.select(*(F.col(k).alias(f"_of_{k}") for k in keys), F.col("mean").alias("_mean"))
+    quartiles = exact_quantiles(counts, keys, QUARTILES).select(*(F.col(k).alias(f"_of_{k}") for k in keys), "quantiles")
+    same = F.lit(True)
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    squares = F.sum(F.col("_n") * (F.col("_v") - F.col("_mean")) ** 2)
+    spread = counts.join(means, same).groupBy(*keys).agg(
+        F.when(n >= 2, F.sqrt(squares / F.greatest(n - 1, F.lit(1)))).alias("std")).select(*(F.col(k).alias(f"_of_{k}") for k in keys), "std")
+    q = F.col("quantiles")
+    of = [f"_of_{k}" for k in keys]
+    return found.join(spread, same).drop(*of).join(quartiles, same).select(
+        *keys, "n", "mean", "std", "min", q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"), "max")
+
+
+def summary_stats(df: DataFrame, col: str) -> DataFrame:
+    """Count, mean, sample deviation, min, quartiles (linear interpolation) and max of a column, in one row."""
+    found = described(value_counts(df, col), [])
+    return df.sparkSession.range(1).join(found, F.lit(True), "left").drop("id").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint")))
 
 
 def box_stats(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
     """Per group: n, mean, median, quartiles, Tukey whiskers (1.5 IQR) and outlier count.
 
-    The input is read once into per-value counts; quartiles weight each value by
-    its count, and whiskers and outliers are found against the group's fences.
+    The input is read once into per-value counts; whiskers and outliers are found
+    against the group's fences.
     """
     counts = value_counts(df, col, keys)
+    q = F.col("quantiles")
     quart = counts.groupBy(*keys).agg(
-        F.sum("_n").alias("n"),
-        (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean"),
-        F.percentile("_v", 0.5, F.col("_n")).alias("median"),
-        F.percentile("_v", 0.25, F.col("_n")).alias("q1"),
-        F.percentile("_v", 0.75, F.col("_n")).alias("q3"),
-    )
+        F.sum("_n").alias("n"), (F.sum(F.col("_v") * F.col("_n")) / F.sum("_n")).alias("mean")
+    ).join(exact_quantiles(counts, keys, QUARTILES), keys).select(
+        *keys, "n", "mean", q[1].alias("median"), q[0].alias("q1"), q[2].alias("q3"))
     fences = quart.select(
         *keys,
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
@@ -114,31 +152,23 @@ def histogram(df: DataFrame, col: str, bins: int = 30) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation for every ordered pair, as a long (x, y, corr) table.
 
-    Each row is expanded into its unordered column pairs where both values are
-    present, and one small aggregate per pair gives the moments; null when a pair
-    has fewer than two complete rows or no spread among them. The expansion
-    multiplies rows by the number of pairs, which suits department-level tables.
+    One pass keeps a row of co-moments per task, whatever the number of rows, so it
+    runs on raw facts as on department tables. Null when a pair has fewer than two
+    complete rows or no spread among them.
     """
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    entries = [
-        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-               F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"),
-                        F.col(a).cast("double").alias("xv"), F.col(b).cast("double").alias("yv")))
-        for a, b in pairs
-    ]
-    long = df.select(F.explode(F.array(*entries)).alias("p")).where(F.col("p").isNotNull()).select("p.*")
-    n = F.count(F.lit(1))
-    denom = F.stddev_samp("xv") * F.stddev_samp("yv")
-    moments = long.groupBy("x", "y").agg(
-        F.when((n >= 2) & (denom > 0), F.covar_samp("xv", "yv") / denom).alias("r")
-    )
+    entries = []
+    for a, b in pairs:
+        x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        both = x.isNotNull() & y.isNotNull()
+        spread = F.stddev_samp(F.when(both, x)) * F.stddev_samp(F.when(both, y))
+        r = F.when((F.count_if(both) >= 2) & (spread > 0), F.try_divide(F.covar_samp(x, y), spread))
+        entries.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), r.alias("r")))
+    moments = df.agg(F.array(*entries).alias("pairs")).select(F.explode("pairs").alias("p")).select("p.*")
     clamped = F.when(F.col("r").isNotNull(),
                      F.when(F.col("x") == F.col("y"), F.lit(1.0))
                      .otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))))
     upper = moments.select("x", "y", clamped.alias("corr"))
-    # Every pair appears, with a null correlation when it has no complete rows at all.
-    names = df.sparkSession.createDataFrame(pairs, "x string, y string")
-    upper = names.join(upper, ["x", "y"], "left")
     mirrored = upper.where(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "corr")
     return upper.unionByName(mirrored)
 

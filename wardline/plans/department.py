@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardline.functions import overall_risk
+from wardline import session
+from wardline.functions import flag, overall_risk
 from wardline.operators import rollups, stats
 from wardline.plans import common, sql_text
 
@@ -223,3 +224,40 @@ DEPARTMENT_CORRELATIONS_SQL = _correlation_sql("departments", DEPARTMENT_ATTRIBU
 MASTER_METRIC_CORRELATIONS_SQL = (
     f"WITH {_CLEAN_CTES}, {_ROLLUP_CTES}, {_MASTER_CTE} " + _correlation_sql("master", MASTER_CORRELATION_METRICS)
 )
+
+
+MONTHLY_METRICS = ["total_manual_minutes", "error_rate", "avg_wait_days", "noshow_rate"]
+
+
+def monthly_strain(tasks: DataFrame, appts: DataFrame) -> DataFrame:
+    """Per department and calendar month: four strain metrics, their mean z-score over all rows, and its change in a month."""
+    month = lambda rows, date: rows.where(F.col("department_id").isNotNull() & F.col(date).isNotNull()).groupBy(
+        "department_id", F.trunc(date, "month").alias("month"))
+    work = month(tasks, "created_date").agg(
+        F.sum("manual_minutes").alias("total_manual_minutes"), F.avg(flag(F.col("error_flag") == "Y")).alias("error_rate"))
+    visits = month(appts, "appointment_date").agg(
+        F.avg("wait_days").alias("avg_wait_days"), F.avg(flag(F.col("status") == "No Show")).alias("noshow_rate"))
+    rows = session.materialize(work.join(visits, ["department_id", "month"], "full"))
+    scored = stats.composite_zscore(rows, MONTHLY_METRICS, "strain_score")
+    earlier = Window.partitionBy("department_id").orderBy("month")
+    follows = F.add_months(F.lag("month").over(earlier), 1) == F.col("month")
+    change = F.when(follows, F.col("strain_score") - F.lag("strain_score").over(earlier))
+    return scored.select("department_id", "month", *MONTHLY_METRICS, "strain_score", change.alias("change"))
+
+
+def department_monthly_strain_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly strain of every department, comparable between months, to see whether it improves after a change."""
+    return monthly_strain(common.clean_tasks(spark, source_dir), common.clean_appointments(spark, source_dir))
+
+
+_Z = ", ".join(f"({m} - avg({m}) OVER ()) / nullif(stddev_samp({m}) OVER (), 0)" for m in MONTHLY_METRICS)
+DEPARTMENT_MONTHLY_STRAIN_SQL = f"""
+WITH work AS (SELECT department_id, CAST(date_trunc('month', created_date) AS DATE) AS month, sum(manual_minutes) AS total_manual_minutes,
+                     avg(CASE WHEN error_flag = 'Y' THEN 1 ELSE 0 END) AS error_rate
+              FROM ({sql_text.CLEANED_WORKFLOW_TASKS}) t WHERE department_id IS NOT NULL AND created_date IS NOT NULL GROUP BY 1, 2),
+visits AS (SELECT department_id, CAST(date_trunc('month', appointment_date) AS DATE) AS month, avg(wait_days) AS avg_wait_days,
+                  avg(CASE WHEN status = 'No Show' THEN 1 ELSE 0 END) AS noshow_rate
+           FROM ({sql_text.CLEANED_APPOINTMENTS}) a WHERE department_id IS NOT NULL AND appointment_date IS NOT NULL GROUP BY 1, 2),
+scored AS (SELECT *, list_avg([{_Z}]) AS strain_score FROM work FULL JOIN visits USING (department_id, month))
+SELECT s.department_id, s.month, {", ".join("s." + m for m in MONTHLY_METRICS)}, s.strain_score, s.strain_score - b.strain_score AS change
+FROM scored s LEFT JOIN scored b ON b.department_id = s.department_id AND b.month = s.month - INTERVAL 1 MONTH"""

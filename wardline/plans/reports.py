@@ -19,6 +19,7 @@ from wardline.functions import (
 )
 from wardline.functions.dates import AGE_BANDS
 from wardline.operators import history, stats, tables
+from wardline.operators.joins import spread_join
 from wardline.plans import common, sql_text
 
 HISTOGRAM_BINS = 30
@@ -116,15 +117,13 @@ def comorbidity_utilization_job(spark: SparkSession, source_dir: str) -> DataFra
     """Per chronic-condition segment: visit-type mix, no-show rate and appointments per patient."""
     appts = common.clean_appointments(spark, source_dir)
     patients = common.clean_patients(spark, source_dir).select("patient_id", "chronic_diabetes", "chronic_hypertension")
-    rows = (
-        appts.join(patients, "patient_id", "left")
-        .select("patient_id", "visit_type", "status",
-                comorbidity_segment("chronic_diabetes", "chronic_hypertension").alias("segment"))
-        .where(F.col("segment").isNotNull())
-    )
-    # One pass over the joined rows: a row per segment, patient and visit type, from which both levels follow.
-    counts = session.materialize(rows.groupBy("segment", "patient_id", "visit_type").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(flag(F.col("status") == "No Show")).alias("no_shows")))
+    # Appointments are counted per patient and visit type before the join, so a frequent patient brings a few rows only.
+    visits = appts.groupBy("patient_id", "visit_type").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(flag(F.col("status") == "No Show")).alias("no_shows"))
+    segment = comorbidity_segment("chronic_diabetes", "chronic_hypertension").alias("segment")
+    counts = session.materialize(
+        visits.join(patients, "patient_id", "left").select("patient_id", "visit_type", "rows", "no_shows", segment)
+        .where(F.col("segment").isNotNull()))
     pairs = counts.groupBy("segment", "visit_type").agg(F.sum("rows").alias("pair_rows"))
     segments = counts.groupBy("segment").agg(
         F.sum("rows").alias("segment_rows"),
@@ -327,11 +326,15 @@ def department_drilldown_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return department_drilldown(summary, common.departments(spark, source_dir), DRILLDOWN_DEPARTMENT)
 
 
-def noshow_features(appts: DataFrame, patients: DataFrame, providers: DataFrame) -> DataFrame:
-    """Appointments with the patient's demographics and age and the provider's workload."""
+def noshow_features(appts: DataFrame, patients: DataFrame, providers: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Appointments with the patient's demographics and age and the provider's workload.
+
+    Patients with very many appointments are spread over several tasks; they are looked
+    for in ``counted`` where finding them in ``appts`` would be dear.
+    """
     pats = patients.select("patient_id", "dob", "insurance_type", "chronic_diabetes", "chronic_hypertension")
     provs = providers.select("provider_id", "department_id", "overbooking_index", "high_admin_strain_flag")
-    rows = appts.join(pats, "patient_id", "left").join(provs, ["provider_id", "department_id"], "left")
+    rows = spread_join(appts, pats, "patient_id", counted).join(provs, ["provider_id", "department_id"], "left")
     return rows.withColumn("patient_age", age_at_event("dob", "appointment_date"))
 
 
@@ -345,6 +348,7 @@ def noshow_training_set_job(spark: SparkSession, source_dir: str, with_history:
         history.patient_history(appts) if with_history else appts,
         common.clean_patients(spark, source_dir),
         common.clean_providers(spark, source_dir),
+        counted=appts,
     )
     return rows.where(
         F.col("future_no_show_flag").isNotNull() & F.col("patient_age").isNotNull() & F.col("wait_days").isNotNull()
@@ -407,18 +411,25 @@ def _with(*ctes: str) -> str:
                    count(*) AS task_count, avg(manual_minutes) AS avg_manual_minutes
             FROM training WHERE department_name IS NOT NULL AND task_type IS NOT NULL
             GROUP BY department_name, task_type""",
+        "counted": """
+            SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id
+                                  ORDER BY ingested_at DESC, status DESC, appointment_date DESC, patient_id DESC) AS version
+                           FROM appointments_clean) v WHERE version = 1""",
         "history": """
-            SELECT *, CAST(row_number() OVER w - 1 AS BIGINT) AS past_appointments,
-                   CAST(coalesce(sum(CASE WHEN status = 'No Show' THEN 1 ELSE 0 END)
-                        OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS past_no_shows
-            FROM appointments_clean
-            WINDOW w AS (PARTITION BY patient_id ORDER BY appointment_date, appointment_id, ingested_at, status)""",
+            SELECT a.*, (SELECT count(*) FROM counted c WHERE c.patient_id = a.patient_id AND c.appointment_id <> a.appointment_id
+                         AND (c.appointment_date < a.appointment_date OR c.appointment_date = a.appointment_date
+                              AND c.appointment_id < a.appointment_id)) AS past_appointments,
+                   (SELECT count(*) FROM counted c WHERE c.patient_id = a.patient_id AND c.appointment_id <> a.appointment_id
+                         AND c.status = 'No Show'
+                         AND (c.appointment_date < a.appointment_date OR c.appointment_date = a.appointment_date
+                              AND c.appointment_id < a.appointment_id)) AS past_no_shows
+            FROM appointments_clean a""",
     }
     needs = {
         "report_appointments": ["appointments_clean"],
         "training": ["tasks_clean"],
         "task_summary": ["tasks_clean", "training"],
-        "history": ["appointments_clean"],
+        "history": ["appointments_clean", "counted"],
     }
     order: list[str] = []
     for c in ctes:

@@ -26,9 +26,8 @@ def _predict_risk(model, master: DataFrame) -> DataFrame:
     return master.select("department_id").join(predicted, "department_id", "left")
 
 
-def score_departments(spark: SparkSession, source_dir: str, master: DataFrame) -> DataFrame:
-    clusters = segments.load_clusters(spark, source_dir, master)
-    risk = segments.load_risk_forest(spark, source_dir, master)
+def score_departments(master: DataFrame, clusters: dict, risk) -> DataFrame:
+    """Profile, predicted risk and strain of every department, by a fitted profile model and risk forest."""
     profiles = segments.assign(master, clusters).select("department_id", "profile")
     strain = department.master_with_strain(master).select("department_id", "department_name", "composite_strain_score")
     return (
@@ -44,7 +43,9 @@ def score_departments_job(spark: SparkSession, source_dir: str, master: DataFram
     ``master`` is the department master where the caller has built it already.
     """
     master = segments.master_table(spark, source_dir) if master is None else master
-    return common.publish(score_departments(spark, source_dir, master), spark, source_dir, "scored_departments")
+    scored = score_departments(
+        master, segments.load_clusters(spark, source_dir, master), segments.load_risk_forest(spark, source_dir, master))
+    return common.publish(scored, spark, source_dir, "scored_departments")
 
 
 def risk_overview_job(spark: SparkSession, source_dir: str) -> DataFrame:

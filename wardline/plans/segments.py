@@ -310,10 +310,14 @@ def risk_forest_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return fit_and_save_risk_forest(spark, source_dir, master_table(spark, source_dir))
 
 
+def risk_rows(master: DataFrame) -> DataFrame:
+    """The departments with every input of the risk forest, split into training and test rows."""
+    frame = complete_departments(risk_frame(master), RISK_NUMERIC + [RISK_CATEGORICAL, "composite_strain_score"])
+    return features.train_test_split(frame, "department_id", SEED)
+
+
 def fit_and_save_risk_forest(spark: SparkSession, source_dir: str, master: DataFrame) -> DataFrame:
-    frame = complete_departments(risk_frame(master),
-                                 RISK_NUMERIC + [RISK_CATEGORICAL, "composite_strain_score"])
-    tagged = features.train_test_split(frame, "department_id", SEED).cache()
+    tagged = risk_rows(master).cache()
     try:
         model = fit_risk_forest(tagged.where(F.col("split") == "train"))
         save_model(model, _model_path(spark, source_dir, "risk_forest"))

@@ -1,66 +1,29 @@
-"""Keyed current-state tables that take merges in any order, from any number of writers.
-
-A merge writes its rows as a part of their own and commits it; nothing that is
-stored is read or rewritten, so a small load costs its own size. Readers combine the
-live parts into one row per key. When many parts have gathered, a merge also writes
-them together as one new part, whose record names the parts it replaces. A part is
-live unless a committed record replaces it, so merges and compactions may run side by
-side, and one that stops half way leaves no trace.
-"""
+"""Tables that only grow: every load is appended as plain Parquet, and readers pick the rows that count."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardline.sources.sinks import COMMITS, add_record, new_version, read_records
 
-RECORD = "part string, replaces array<string>"
-#: Live parts at which a merge writes them together.
-MOST_PARTS = 16
+def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows appended at ``path``; an empty table before the first load. Any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
-class MergedTable:
-    """A table at ``root`` whose rows ``combine`` reduces to one per key.
+def append_new(rows: DataFrame, path: str, loaded_at: str = "ingested_at") -> None:
+    """Append the distinct ``rows`` that are not there yet, so that a load that comes again adds nothing.
 
-    ``combine`` must give the same rows whatever the order and grouping in which it
-    is applied, and when rows are merged again.
+    Equal rows have equal load times; of the stored rows, only those from the load's own time span are read.
     """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame],
-                 most_parts: int = MOST_PARTS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.combine = combine
-        self.most_parts = most_parts
-
-    def parts(self) -> list[str]:
-        """Names of the live parts."""
-        records = read_records(self.spark, f"{self.root}/{COMMITS}", RECORD)
-        replaced = {name for r in records for name in r["replaces"]}
-        return sorted(r["part"] for r in records if r["part"] not in replaced)
-
-    def _rows(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.root}/{p}" for p in parts))
-        return self.combine(rows) if len(parts) > 1 else rows
-
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._rows(self.parts())
-
-    def _add(self, rows: DataFrame, replaces: list[str]) -> None:
-        part = f"v={new_version()}"
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{part}")
-        add_record(self.spark, f"{self.root}/{COMMITS}", part.removeprefix("v="), RECORD, part, replaces)
-
-    def merge(self, incoming: DataFrame) -> None:
-        """Merge ``incoming`` rows into the table."""
-        self._add(self.combine(incoming.select(*self.schema.fieldNames())), [])
-        parts = self.parts()
-        if len(parts) > self.most_parts:
-            self._add(self._rows(parts), parts)
+    first, last = rows.agg(F.min(loaded_at), F.max(loaded_at)).first()
+    if first is not None:
+        stored = read_appended(rows.sparkSession, path, rows.schema).where(F.col(loaded_at).between(F.lit(first), F.lit(last)))
+        rows.subtract(stored).write.mode("append").parquet(path)

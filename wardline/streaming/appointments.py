@@ -7,26 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardline import session
-from wardline.operators import cleaning
+from wardline.operators import cleaning, history
 from wardline.plans import common, sql_text
 from wardline.sources.raw import RAW_SCHEMAS
-from wardline.sources.state import MergedTable
+from wardline.sources.state import append_new, read_appended
 from wardline.streaming.common import checkpoint_location, latest, read_loads, run_until_caught_up
 
-# Distinct on-time appointment keys per department and day.
-_KEY_SCHEMA = T.StructType([
+#: What is kept of an on-time appointment.
+ON_TIME = T.StructType([
     T.StructField("department_id", T.StringType()), T.StructField("day", T.DateType()),
-    T.StructField("appointment_id", T.StringType()),
+    T.StructField("appointment_id", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType()),
 ])
 
 # A row counts for its day only if loaded within this many days of the day's start.
 ALLOWED_LATENESS_DAYS = 30
 
 
-def current_state(spark: SparkSession, source_dir: str, name: str = "appointments_current") -> MergedTable:
-    """The current-state table ``name``; batch merges and the stream keep one each."""
+def versions_path(spark: SparkSession, source_dir: str, name: str = "appointment_versions") -> str:
+    """Where all loaded versions of appointments are kept; batch merges and the stream have a table each."""
+    return session.output_path(spark, source_dir, name)
+
+
+def current_state(spark: SparkSession, path: str) -> DataFrame:
+    """One row per appointment id: the latest of the versions appended at ``path``."""
     schema = cleaning.clean_appointments(spark.createDataFrame([], RAW_SCHEMAS["appointments"])).schema
-    return MergedTable(spark, session.output_path(spark, source_dir, name), schema, latest_appointments)
+    return latest_appointments(read_appended(spark, path, schema))
 
 
 def latest_appointments(rows: DataFrame) -> DataFrame:
@@ -34,9 +39,9 @@ def latest_appointments(rows: DataFrame) -> DataFrame:
     return latest(rows, "appointment_id", ["ingested_at", "status"])
 
 
-def merge_load(state: MergedTable, raw_load: DataFrame) -> None:
-    """Clean one load and merge it into the current state; rows cleaning drops never enter."""
-    state.merge(cleaning.clean_appointments(raw_load))
+def merge_load(path: str, raw_load: DataFrame) -> None:
+    """Clean one load and append what is new in it; rows that cleaning drops never enter."""
+    append_new(cleaning.clean_appointments(raw_load), path)
 
 
 def upsert_appointments_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,9 +49,9 @@ def upsert_appointments_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Re-running with the same load leaves the table unchanged.
     """
-    state = current_state(spark, source_dir)
-    merge_load(state, common.raw(spark, source_dir, "appointments"))
-    return state.read()
+    path = versions_path(spark, source_dir)
+    merge_load(path, common.raw(spark, source_dir, "appointments"))
+    return current_state(spark, path)
 
 
 def stream_appointment_current_state_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,14 +60,32 @@ def stream_appointment_current_state_job(spark: SparkSession, source_dir: str) -
     Each micro-batch is merged with :func:`merge_load`; the merge is idempotent,
     so a batch replayed after a failure changes nothing.
     """
-    state = current_state(spark, source_dir, "streams/appointments_current")
-    loads = read_loads(spark, source_dir, "appointments")
+    path = versions_path(spark, source_dir, "streams/appointment_versions")
     writer = (
-        loads.writeStream.foreachBatch(lambda batch, epoch: merge_load(state, batch))
+        read_loads(spark, source_dir, "appointments").writeStream.foreachBatch(lambda batch, epoch: merge_load(path, batch))
         .option("checkpointLocation", checkpoint_location(spark, source_dir, "appointment_current_state"))
     )
     run_until_caught_up(writer)
-    return state.read()
+    return current_state(spark, path)
+
+
+def patient_monthly_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appointments and no-shows per patient and month, with those of all earlier months, kept up from load to load.
+
+    A run reads the appointments loaded since the last one and appends what they
+    change: new versions, and the versions they replace in whatever month those
+    counted. Months that no load touches are never written again.
+    """
+    path = session.output_path(spark, source_dir, "appointment_changes")
+    schema = T.StructType([
+        *cleaning.clean_appointments(spark.createDataFrame([], RAW_SCHEMAS["appointments"])).select(*history.CHANGE_COLUMNS).schema,
+        T.StructField("change", T.IntegerType())])
+    changes = read_appended(spark, path, schema)
+    latest_load = changes.agg(F.max("ingested_at")).first()[0]
+    raw = common.raw(spark, source_dir, "appointments")
+    new = raw if latest_load is None else raw.where(F.col("ingested_at") >= F.lit(latest_load))
+    history.version_changes(cleaning.clean_appointments(new), changes).write.mode("append").parquet(path)
+    return history.monthly_history(read_appended(spark, path, schema))
 
 
 def with_day_and_lateness(cleaned: DataFrame, lateness_days: int = ALLOWED_LATENESS_DAYS) -> DataFrame:
@@ -76,23 +99,18 @@ def daily_counts_root(spark: SparkSession, source_dir: str) -> str:
     return session.output_path(spark, source_dir, "daily_appointments")
 
 
-def on_time_keys(spark: SparkSession, source_dir: str) -> MergedTable:
-    """The distinct on-time appointments per department and day."""
-    return MergedTable(spark, f"{daily_counts_root(spark, source_dir)}/keys", _KEY_SCHEMA, lambda rows: rows.dropDuplicates())
-
-
 def _merge_daily(spark: SparkSession, source_dir: str, batch: DataFrame) -> None:
     """Add one micro-batch's on-time appointments; adding them again changes nothing."""
-    rows = with_day_and_lateness(cleaning.clean_appointments(batch))
-    on_time_keys(spark, source_dir).merge(rows.where(~F.col("late")))
+    rows = with_day_and_lateness(cleaning.clean_appointments(batch)).where(~F.col("late"))
+    append_new(rows.select(*ON_TIME.fieldNames()), f"{daily_counts_root(spark, source_dir)}/on_time")
 
 
 def stream_daily_appointments_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily distinct appointments per department from the appointment stream, late rows set aside.
 
     A row is late when loaded more than 30 days after the start of its appointment
-    day; late rows go to a side table and do not count. Distinct appointments are
-    kept as keyed state merged per micro-batch, so an appointment loaded twice
+    day; late rows go to a side table and do not count. On-time appointments are
+    appended per micro-batch and counted by id, so an appointment loaded twice
     counts once and a replayed batch changes nothing. Late rows are appended to
     their side table by a second stream through Spark's exactly-once file sink.
     """
@@ -109,8 +127,8 @@ def stream_daily_appointments_job(spark: SparkSession, source_dir: str) -> DataF
         .option("checkpointLocation", checkpoint_location(spark, source_dir, "daily_appointments"))
     )
     run_until_caught_up(writer)
-    keys = on_time_keys(spark, source_dir).read()
-    return keys.groupBy("department_id", "day").agg(F.count(F.lit(1)).cast("bigint").alias("appointments"))
+    on_time = read_appended(spark, f"{root}/on_time", ON_TIME)
+    return on_time.groupBy("department_id", "day").agg(F.count_distinct("appointment_id").alias("appointments"))
 
 
 def late_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,6 +145,17 @@ WHERE rn = 1"""
 
 STREAM_APPOINTMENT_CURRENT_STATE_SQL = UPSERT_APPOINTMENTS_SQL
 
+PATIENT_MONTHLY_HISTORY_SQL = f"""
+SELECT *, CAST(coalesce(sum(appointments) OVER earlier, 0) AS BIGINT) AS past_appointments,
+       CAST(coalesce(sum(no_shows) OVER earlier, 0) AS BIGINT) AS past_no_shows
+FROM (SELECT patient_id, CAST(date_trunc('month', appointment_date) AS DATE) AS month, count(*) AS appointments,
+             count_if(status = 'No Show') AS no_shows
+      FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id
+                      ORDER BY ingested_at DESC, status DESC, appointment_date DESC, patient_id DESC) AS version
+            FROM ({sql_text.CLEANED_APPOINTMENTS}) c) v
+      WHERE version = 1 GROUP BY 1, 2) m
+WINDOW earlier AS (PARTITION BY patient_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
 STREAM_DAILY_APPOINTMENTS_SQL = f"""
 SELECT department_id, CAST(appointment_date AS DATE) AS day, count(DISTINCT appointment_id) AS appointments
 FROM ({sql_text.CLEANED_APPOINTMENTS}) c
