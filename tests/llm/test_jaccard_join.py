@@ -106,3 +106,13 @@ def test_word_hashes_do_not_depend_on_place():
     assert bounds.tolist() == [0, 2, 2, 4, 4, 5]
     assert hashes[0] == hashes[3] and hashes[1] == hashes[2] == hashes[4] != hashes[0]
     assert lengths.tolist() == [4, 4, 4, 4, 4]
+
+
+def test_kept_rows_may_have_any_column_names(spark):
+    text = prose(3, 50)
+    data = [(1, text, 5, "a", 1, 2), (2, text, 6, "b", 3, 4), (2, text, 6, "b", 3, 4), (3, prose(4, 50), 7, "c", 5, 6)]
+    docs = spark.createDataFrame(data, "doc_id long, text string, other_id int, other_key string, whole int, id int")
+    kept = jaccard_join.keep_one_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect())) == [data[0], data[3]]
+    assert jaccard_join.keep_one_each(docs.limit(0)).collect() == []

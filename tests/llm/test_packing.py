@@ -11,21 +11,19 @@ from wardline.llm import byte_tokens, packing
 
 @pytest.fixture(scope="module")
 def texts():
-    return odd_texts() + [prose(i, 5 + i * 3) for i in range(120)] + [None, "repeated", "repeated"]
+    return odd_texts() + [prose(i, 5 + i * 3) for i in range(120)] + [None, "repeated", "repeated", "one<|endoftext|>two"]
 
 
 def test_ids_equal_the_tokenizers_library(texts):
     path = packing.default_tokenizer()
     library = Tokenizer.from_file(path)
-    library.encode_special_tokens = True
-    for text in [*(t or "" for t in texts), "<|endoftext|> I'll   go\n\n 12345 £ 中文 👩‍🚀"]:
-        assert byte_tokens.load(path).encode_ordinary(text) == library.encode(text, add_special_tokens=False).ids
+    for text in [*(t or "" for t in texts), "a <|endoftext|> b", "<|endoftext|><|endoftext|> I'll   go\n\n 12345 £ 中文 👩‍🚀"]:
+        assert byte_tokens.load(path).encode(text, allowed_special="all") == library.encode(text, add_special_tokens=False).ids
 
 
 def test_every_token_lies_in_one_place(spark, texts):
     rows = packing.pack(documents(spark, texts), packing.default_tokenizer()).collect()
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r["doc_id"]].append(r)

@@ -23,11 +23,12 @@ def load(path: str) -> tiktoken.Encoding:
     """The encoder of the tokenizers file at ``path``, giving the same ids as that library.
 
     The ids of such a vocabulary are its merge order, which is all the encoder
-    needs. The strings of special tokens in a text are ordinary text.
+    needs. Strings of added tokens, such as one that ends a text, stand for their
+    own id wherever ``allowed_special`` lets them.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content.get("added_tokens", []) if t["special"]}
+    added = {t["content"]: t["id"] for t in content.get("added_tokens", [])}
     letters = byte_letters()
-    ranks = {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {bytes(letters[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in added}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)

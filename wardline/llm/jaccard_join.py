@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import vectors
-from wardline.llm.common import read, stored
+from wardline.llm.common import read, stored, tidy
 from wardline.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -186,7 +186,7 @@ def members(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "node", "sketch"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return keyed.mapInArrow(summarise, "doc_id long, text_key long, n_shingles long, node long, sketch binary")
+    return keyed.mapInArrow(tidy(summarise), "doc_id long, text_key long, n_shingles long, node long, sketch binary")
 
 
 def centred_pairs(docs: DataFrame) -> DataFrame:
@@ -218,9 +218,9 @@ def centred_pairs(docs: DataFrame) -> DataFrame:
             pairs = np.unique(np.column_stack([first, node])[first != node], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["centre", "node"])
 
-    keyed = docs.where("doc_id is not null").select("text").mapInArrow(index, "key long, node long")
+    keyed = docs.where("doc_id is not null").select("text").mapInArrow(tidy(index), "key long, node long")
     grouped = keyed.repartition("key").sortWithinPartitions("key", "node")
-    return grouped.mapInArrow(centre, "centre long, node long").distinct()
+    return grouped.mapInArrow(tidy(centre), "centre long, node long").distinct()
 
 
 def may_hold(ids: DataFrame) -> Column:
@@ -237,7 +237,7 @@ def may_hold(ids: DataFrame) -> Column:
             bits[np.array(batch.column("place"))] = True
         yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()], pa.binary())], ["bits"])
 
-    marked = ids.select(place.alias("place")).coalesce(64).mapInArrow(mark, "bits binary").rdd
+    marked = ids.select(place.alias("place")).coalesce(64).mapInArrow(tidy(mark), "bits binary").rdd
     bits = marked.map(lambda r: np.frombuffer(r["bits"], np.uint8)).treeReduce(np.bitwise_or)
 
     @F.pandas_udf("boolean")
@@ -259,7 +259,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(nodes[same]), pa.array(elements, pa.binary())], ["node", "elements"])
 
     found = docs.select("doc_id", "text").where(may_hold(wanted)).join(wanted, "doc_id").select("text", "node")
-    return found.mapInArrow(spell, "node long, elements binary")
+    return found.mapInArrow(tidy(spell), "node long, elements binary")
 
 
 def beside_centre(pairs: DataFrame, sets: DataFrame, column: str, alike: Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
@@ -286,7 +286,7 @@ def beside_centre(pairs: DataFrame, sets: DataFrame, column: str, alike: Callabl
 
     around = pairs.union(pairs.select("centre", "centre").distinct())
     joined = around.join(sets.select(F.col("node").alias("of"), column), F.col("node") == F.col("of")).drop("of")
-    return joined.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(scan, "centre long, node long")
+    return joined.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(tidy(scan), "centre long, node long")
 
 
 def folded(sketches: list[np.ndarray]) -> np.ndarray:
@@ -360,7 +360,7 @@ def open_pairs(pairs: DataFrame, groups: DataFrame, known: DataFrame) -> DataFra
             low_high = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(low_high[:, 0]), pa.array(low_high[:, 1])], ["centre", "node"])
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "centre long, node long").distinct()
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(tidy(compare), "centre long, node long").distinct()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -451,14 +451,15 @@ def keep_one_each(docs: DataFrame) -> DataFrame:
         F.col("rank.doc_id").alias("other_id"), F.col("rank.text_key").alias("other_key"), (F.col("rank") == F.col("first")).alias("stays"), "n"
     )
     judged = stored(judged.where("not stays or n > 1"), "jaccard-judged")
-    same = (row_id == F.col("other_id")) & (text_key == F.col("other_key"))
-    kept = docs.join(judged, same, "left_anti")
+    same = (F.col("id") == F.col("other_id")) & (F.col("key") == F.col("other_key"))
+    # Rows travel whole, so that their columns may have any names.
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole")
+    wrapped = docs.select(whole, row_id.alias("id"), text_key.alias("key"))
+    kept = wrapped.join(judged, same, "left_anti").select("whole.*")
     repeated = judged.where("stays")
     if repeated.isEmpty():
         return kept
-    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole")
-    copies = docs.join(repeated, same, "left_semi").select(whole, row_id.alias("id"), text_key.alias("key"))
-    return kept.union(copies.dropDuplicates(["id", "key"]).select("whole.*"))
+    return kept.union(wrapped.join(repeated, same, "left_semi").dropDuplicates(["id", "key"]).select("whole.*"))
 
 
 def jaccard_join_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.llm import byte_tokens
-from wardline.llm.common import read, stored
+from wardline.llm.common import read, stored, tidy
 
 TIERS = (256, 512, 1024)
 #: Windows of fewer tokens are not worth having: a shorter rest becomes one padded window.
@@ -140,7 +140,7 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "sequence_tokens", "step_id"]
             types = [batch.schema.field("doc_id").type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 5]
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                own = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_ID], np.dtype("<u4"))
+                own = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_ID], np.dtype("<u4"))
                 ids[count], keys[count], left[count] = own, key, len(own)
                 packer.add(count, len(own))
                 count += 1
@@ -152,7 +152,7 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
             yield written()
 
     frame = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    pieces = frame.mapInArrow(place, PIECES.format(key=docs.schema["doc_id"].dataType.simpleString()))
+    pieces = frame.mapInArrow(tidy(place), PIECES.format(key=docs.schema["doc_id"].dataType.simpleString()))
     return in_steps(stored(pieces, "packed-pieces"))
 
 

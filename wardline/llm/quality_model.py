@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import vectors
-from wardline.llm.common import bucket, read, stored
+from wardline.llm.common import bucket, read, stored, tidy
 
 FEATURES = 256
 FOLDS = 5
@@ -87,7 +87,7 @@ def statistics(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, to - at), flat], ["doc_id", "stats"])
 
     frame = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return frame.mapInArrow(measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, stats array<double>")
+    return frame.mapInArrow(tidy(measure), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, stats array<double>")
 
 
 @dataclass
@@ -152,7 +152,7 @@ def train(labelled: DataFrame) -> QualityModel:
                 total[k] += own.T @ np.column_stack([own, good[fold == k]])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-    parts = labelled.mapInArrow(sums, "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"]))
+    parts = labelled.mapInArrow(tidy(sums), "sums binary").rdd.map(lambda r: np.frombuffer(r["sums"]))
     total = parts.treeReduce(np.add, depth=3).reshape(FOLDS, FEATURES + 1, FEATURES + 2)
     penalty = np.eye(FEATURES + 1) * RIDGE
     penalty[-1, -1] = 1e-6
@@ -167,7 +167,7 @@ def train(labelled: DataFrame) -> QualityModel:
             step = np.round(np.clip(raw, -1, 2) * STEPS).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(step), batch.column("good")], ["step", "good"])
 
-    counted = labelled.mapInArrow(levels, "step int, good int").groupBy("step").agg(F.sum("good"), F.count("*"))
+    counted = labelled.mapInArrow(tidy(levels), "step int, good int").groupBy("step").agg(F.sum("good"), F.count("*"))
     step, good, n = np.array(counted.orderBy("step").collect(), float).T  # at most 3 * STEPS + 1 rows
     at, chances = rising(step / STEPS, good, n)
     return QualityModel(mean, scale, weights, at, chances)
@@ -188,7 +188,7 @@ def with_scores(stats: DataFrame, model: QualityModel, keep: str) -> DataFrame:
             rows = np.array(batch.column("stats").flatten()).reshape(-1, len(model.mean))
             yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(model.score(rows))], [keep, "score"])
 
-    return stats.mapInArrow(score, f"{keep} {stats.schema[keep].dataType.simpleString()}, score double")
+    return stats.mapInArrow(tidy(score), f"{keep} {stats.schema[keep].dataType.simpleString()}, score double")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -101,6 +101,8 @@ class Pieces:
         self.prefix = " " if normaliser.get(3, 1) else ""
         strip = [decoders.Strip(" ", 1, 0)] if self.prefix else []
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
+        #: What each piece stands for in a text.
+        self.spelled = [bytes([int(n[3:5], 16)]) if k == BYTE else n.replace(MARK, " ").encode() for n, k in zip(names, kinds)]
         table = normaliser.get(2, b"")
         tidy = [normalizers.Precompiled(table)] if table else []
         if normaliser.get(4, 1):  # extra spaces go
@@ -122,8 +124,16 @@ class Pieces:
         return [np.fromiter(chain.from_iterable(map(ids_of, words)), np.int32) for words in cut]
 
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        """The text of each list of ids."""
-        return self.tokenizer.decode_batch([i.tolist() for i in ids], skip_special_tokens=False)
+        """The text of each list of ids; only where bytes form no valid text does the library decide how it reads."""
+        texts = []
+        for own in ids:
+            spelled = b"".join(map(self.spelled.__getitem__, own.tolist()))
+            try:
+                text = spelled.decode()
+                texts.append(text[1:] if self.prefix and text.startswith(" ") else text)
+            except UnicodeDecodeError:
+                texts.append(self.tokenizer.decode(own.tolist(), skip_special_tokens=False))
+        return texts
 
 
 @lru_cache(maxsize=2)
