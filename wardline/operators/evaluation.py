@@ -101,3 +101,19 @@ def probability_of_one(col: str = "probability") -> F.Column:
 
     return vector_to_array(F.col(col))[1]
 
+
+
+def adjusted_rand_index(pairs: DataFrame, one: str, two: str, keys: list[str]) -> DataFrame:
+    """Per ``keys``: how far two groupings (columns ``one`` and ``two``) of the same rows agree.
+
+    1 for equal groupings, about 0 for unrelated ones. Found from the table of
+    counts, never from pairs of rows; null where one of the groupings leaves no choice.
+    """
+    choose = lambda n: n * (n - 1) / 2
+    cells = pairs.groupBy(*keys, one, two).agg(F.count(F.lit(1)).alias("n"))
+    side = lambda c, name: cells.groupBy(*keys, c).agg(F.sum("n").alias("n")).groupBy(*keys).agg(F.sum(choose(F.col("n"))).alias(name))
+    found = cells.groupBy(*keys).agg(F.sum("n").alias("rows"), F.sum(choose(F.col("n"))).alias("together"))
+    found = found.join(side(one, "in_one"), keys).join(side(two, "in_two"), keys)
+    expected = F.col("in_one") * F.col("in_two") / F.greatest(choose(F.col("rows")), F.lit(1))
+    most = (F.col("in_one") + F.col("in_two")) / 2
+    return found.select(*keys, "rows", F.try_divide(F.col("together") - expected, most - expected).alias("adjusted_rand_index"))

@@ -392,3 +392,11 @@ def risk_forest_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """R², RMSE and MAE of the department risk forest on its held-out departments."""
     fitted = risk_forest_job(spark, source_dir)
     return evaluation.regression_metrics(fitted.where(F.col("split") == "test"))
+
+
+def cluster_agreement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the department clusters of each two feature sets agree."""
+    rows = session.materialize(cluster_feature_sets_job(spark, source_dir).select("feature_set", "department_id", "cluster"))
+    other = rows.select(F.col("feature_set").alias("other_set"), "department_id", F.col("cluster").alias("other_cluster"))
+    pairs = rows.join(other, "department_id").where("feature_set < other_set")
+    return evaluation.adjusted_rand_index(pairs, "cluster", "other_cluster", ["feature_set", "other_set"]).withColumnRenamed("rows", "departments")
