@@ -224,3 +224,20 @@ def grand_total(col: str) -> Column:
     from pyspark.sql import Window
 
     return F.sum(col).over(Window.partitionBy())
+
+
+def pooled_rates(rows: DataFrame, event: Column, known: Column, levels: list[str], weight: float) -> DataFrame:
+    """``rate`` of ``event`` per combination of ``levels`` in ``rows``, learned from the ``known`` rows alone.
+
+    Each combination leans on the rate of the one without its last level, as if that
+    had been seen ``weight`` times, so rare and new combinations get a sound rate too.
+    """
+    cells = rows.groupBy(*levels).agg(
+        F.sum(F.when(known, 1).otherwise(0)).alias("_n"), F.sum(F.when(known & event, 1).otherwise(0)).alias("_k"))
+    # From here on there is one row per combination.
+    rate = F.lit(0.0)
+    for depth in range(len(levels) + 1):
+        group = Window.partitionBy(*levels[:depth])
+        cells = cells.withColumn("rate", (F.sum("_k").over(group) + weight * rate) / (F.sum("_n").over(group) + F.lit(weight)))
+        rate = F.col("rate")
+    return cells.select(*levels, "rate")

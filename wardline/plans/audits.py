@@ -5,8 +5,10 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.operators import profiling
+from wardline.operators.date_checks import DateCheck, check_dates
 from wardline.plans import common, sql_text
 from wardline.sources.raw import RAW_SCHEMAS, RAW_TABLES
 
@@ -206,3 +208,25 @@ PROVIDER_AUDIT_SQL = " UNION ALL ".join(
     + [f"SELECT 'categories', '{c}', count(DISTINCT {c}) - count(DISTINCT {sql_text.title(sql_text.strip(c))}) "
        f"FROM providers" for c in _PROVIDER_TEXT]
 )
+
+
+def date_order_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dates that contradict each other, the wait or the load time, and how many a day-first reading explains."""
+    in_order = lambda first, second: first <= second
+    loaded = lambda day: day <= F.to_date("ingested_at")
+    wait = F.when((F.col("wait_days") >= 0) & ~F.isnan("wait_days"), F.col("wait_days"))
+    checks = {
+        "appointments": [
+            DateCheck("scheduled_order", ("scheduled_date", "appointment_date"), in_order),
+            DateCheck("wait", ("scheduled_date", "appointment_date"), lambda first, second: F.date_diff(second, first) == wait),
+            DateCheck("appointment_load", ("appointment_date",), loaded),
+        ],
+        "workflow_tasks": [
+            DateCheck("completed_order", ("created_date", "completed_date"), in_order),
+            DateCheck("created_load", ("created_date",), loaded),
+            DateCheck("completed_load", ("completed_date",), loaded),
+        ],
+        "patients": [DateCheck("registration_order", ("dob", "registration_date"), in_order)],
+    }
+    found = [check_dates(common.raw(spark, source_dir, table), table, own) for table, own in checks.items()]
+    return found[0].union(found[1]).union(found[2])
