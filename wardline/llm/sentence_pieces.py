@@ -97,7 +97,6 @@ class Pieces:
             raise ValueError("only unigram and BPE models are supported")
 
         self.tokenizer = Tokenizer(model)
-        self.tokenizer.normalizer = normalizers.Replace(" ", MARK)
         self.prefix = " " if normaliser.get(3, 1) else ""
         strip = [decoders.Strip(" ", 1, 0)] if self.prefix else []
         self.tokenizer.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
@@ -119,7 +118,8 @@ class Pieces:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         new = list(set().union(*cut).difference(self.known))
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        marked = [word.replace(" ", MARK) for word in new]
+        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False))))
         ids_of = self.known.__getitem__
         return [np.fromiter(chain.from_iterable(map(ids_of, words)), np.int32) for words in cut]
 
