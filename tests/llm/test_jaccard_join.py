@@ -116,3 +116,15 @@ def test_kept_rows_may_have_any_column_names(spark):
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect())) == [data[0], data[3]]
     assert jaccard_join.keep_one_each(docs.limit(0)).collect() == []
+
+
+def test_documents_that_share_a_passage_leave_its_keys(spark, monkeypatch):
+    # A passage in unlike documents, some with near copies: the copies are found, the rest does not meet.
+    monkeypatch.setattr(jaccard_join, "CROWD", 3)
+    passage = prose(5, 30)
+    texts = [f"{prose(600 + i, 150 + 5 * i)} {passage}" for i in range(25)]
+    texts += [varied(t, 2, 1) for t in texts[::3]] + [varied(passage, 1, i) for i in range(6)] + corpus()
+    sets = [shingles(t) for t in texts]
+    groups = expected(links(sets))
+    found = jaccard_join.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: groups.get(i, i) for i in range(len(texts))}

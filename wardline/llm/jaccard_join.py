@@ -12,6 +12,10 @@ few also by the subsets with one element left out, each of which covers two
 differences; the very few sets for which even that is not enough meet under one key
 per band. A pair is missed only if neither set had enough, so the index loses nothing.
 
+A passage that many documents share brings them all together under the keys of the
+segments that hold nothing else. A set that has enough segments without these crowded
+keys meets all its partners there, and leaves the crowded ones.
+
 Sets sharing a key are not paired with each other but with the smallest of them.
 These pairs are verified exactly and joined into components. Only where the sets
 around one centre remain in several components are the rest of their pairs compared,
@@ -50,6 +54,8 @@ SLACK = 1.12
 #: Bits of a sketch per element, at least, and the least and most bits of all, as powers of two.
 BITS_EACH = 1.4
 BITS = (9, 17)
+#: A key of more sets than this is crowded.
+CROWD = 50
 #: Sets compared with each other in one task around a centre.
 BLOCK = 2000
 FILTER_BITS = 1 << 24
@@ -111,27 +117,42 @@ class ShingleSets:
         total = vectors.spans_sum(vectors.mix(self.elements + np.uint64(1)), self.bounds[:-1], self.bounds[1:])
         return np.where(self.sizes > 0, vectors.mix(total + self.sizes.astype(np.uint64)), 0).view(np.int64)
 
-    def keys(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index keys of the ``chosen`` sets, and the set that each key belongs to."""
+    def _bands(self, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The two ways in which ``chosen`` sets are indexed: which of them, in which band, and their largest difference there."""
         band = np.searchsorted(LIMITS, np.maximum(self.sizes, 1), side="right") - 1
         own = chosen & (self.sizes > 0)
-        need = most_different(self.sizes, self.sizes * 100 // LEAST_PERCENT)
-        found = [self._band_keys(own, band, need)]
+        yield own, band, most_different(self.sizes, self.sizes * 100 // LEAST_PERCENT)
         below = LIMITS[band] - 1  # the largest partner in the lower band
-        reaches = own & (band > 0) & (100 * below >= LEAST_PERCENT * self.sizes)
-        found.append(self._band_keys(reaches, band - 1, most_different(below, self.sizes)))
-        return np.concatenate([k for k, _ in found]), np.concatenate([d for _, d in found])
+        yield own & (band > 0) & (100 * below >= LEAST_PERCENT * self.sizes), band - 1, most_different(below, self.sizes)
 
-    def _band_keys(self, chosen: np.ndarray, band: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _segments(self, chosen: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Elements of the ``chosen`` sets, the set and segment of each, and where each set's segments start."""
         here = chosen[self.owner]
         elements, owner = self.elements[here], self.owner[here]
-        if not len(elements):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         count = segments_of(np.maximum(band, 0)).astype(np.uint64)
         segment = ((elements >> np.uint64(32)) * count[owner]) >> np.uint64(32)
         new = np.ones(len(elements), bool)
         new[1:] = (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])
-        starts = np.flatnonzero(new)
+        return elements, owner, segment, np.flatnonzero(new)
+
+    def spare(self) -> np.ndarray:
+        """How many non-empty segments each set has beyond its largest difference, in the even and the odd band it is indexed in."""
+        out = np.full((len(self.sizes), 2), np.iinfo(np.int32).max, np.int64)
+        for chosen, band, need in self._bands(self.sizes > 0):
+            _, owner, _, starts = self._segments(chosen, band)
+            covered = np.bincount(owner[starts], minlength=len(self.sizes))
+            out[chosen, band[chosen] & 1] = (covered - need)[chosen]
+        return out
+
+    def keys(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index keys of the ``chosen`` sets, and the set that each key belongs to. Keys of odd bands are odd."""
+        found = [self._band_keys(*way) for way in self._bands(chosen)]
+        return np.concatenate([k for k, _ in found]), np.concatenate([d for _, d in found])
+
+    def _band_keys(self, chosen: np.ndarray, band: np.ndarray, need: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        elements, owner, segment, starts = self._segments(chosen, band)
+        if not len(elements):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
         inner = vectors.mix(elements ^ np.uint64(0x9E3779B97F4A7C15))
         subsets = np.add.reduceat(inner, starts)
         size = np.diff(np.append(starts, len(elements)))
@@ -147,8 +168,9 @@ class ShingleSets:
         covered = covered + np.bincount(doc[size > 1], minlength=len(self.sizes))
         last = np.flatnonzero(chosen & (covered <= need))
         together = vectors.mix(band[last].astype(np.uint64) + np.uint64(1 << 60))
-        keys = np.concatenate([vectors.mix(subsets + place), vectors.mix(partial), together])
-        return keys.view(np.int64), np.concatenate([doc, doc[at], last])
+        keys = np.concatenate([vectors.mix(subsets + place), vectors.mix(partial), together]).view(np.int64)
+        sets = np.concatenate([doc, doc[at], last])
+        return (keys & ~1) | (band[sets] & 1), sets
 
     def sketches(self) -> list[bytes]:
         """For each set, a bitmap in which every element flips the bit named by the end of its hash.
@@ -177,20 +199,25 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, S
 
 
 def members(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles``, ``node`` (the hash of its set, 0 if empty) and ``sketch`` of every row."""
+    """``doc_id``, ``text_key``, ``n_shingles``, ``node`` (the hash of its set, 0 if empty), ``sketch`` and spare segments of every row."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, sets in _sets(batches):
             sketches = pa.array(sets.sketches(), pa.binary())
             columns = [part.column("doc_id"), part.column("text_key"), pa.array(sets.sizes.astype(np.int64)), pa.array(sets.nodes()), sketches]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "node", "sketch"])
+            columns += [pa.array(spare) for spare in sets.spare().T]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "node", "sketch", "spare_even", "spare_odd"])
 
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    return keyed.mapInArrow(tidy(summarise), "doc_id long, text_key long, n_shingles long, node long, sketch binary")
+    return keyed.mapInArrow(tidy(summarise), "doc_id long, text_key long, n_shingles long, node long, sketch binary, spare_even long, spare_odd long")
 
 
-def centred_pairs(docs: DataFrame) -> DataFrame:
-    """Pairs of ``centre`` and ``node``: each node with the smallest node it shares an index key with."""
+def centred_pairs(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of ``centre`` and ``node``: each node with the smallest node it shares an index key with.
+
+    Crowded keys count only for nodes that have no more spare segments (in ``known``)
+    than crowded keys.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()  # equal sets are indexed once per task
@@ -204,23 +231,42 @@ def centred_pairs(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes[doc])], ["key", "node"])
 
     def centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key, last_centre = None, None  # a group may run over many batches
-        for batch in batches:
-            key, node = (np.array(batch.column(c)) for c in ("key", "node"))
+        key = node = np.zeros(0, np.int64)
+        crowded_key = crowded_centre = None  # a crowded group may run over many batches
+        for batch in chain(batches, [None]):  # None: the end
+            if batch is not None:
+                key, node = (np.concatenate([kept, np.array(batch.column(c))]) for kept, c in ((key, "key"), (node, "node")))
             if not len(key):
                 continue
-            start = np.ones(len(key), bool)
-            start[1:] = key[1:] != key[:-1]
-            first = node[np.maximum.accumulate(np.where(start, np.arange(len(key)), 0))]
-            if key[0] == last_key:
-                first[: np.argmax(key != last_key) if key[-1] != last_key else len(key)] = last_centre
-            last_key, last_centre = key[-1], first[-1]
-            pairs = np.unique(np.column_stack([first, node])[first != node], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["centre", "node"])
+            new = np.append(True, (key[1:] != key[:-1]) | (node[1:] != node[:-1]))
+            key, node = key[new], node[new]
+            starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            size = np.diff(np.append(starts, len(key)))
+            first, many = node[starts], size > CROWD
+            if key[0] == crowded_key:
+                first[0], many[0] = crowded_centre, True
+            if many[-1]:
+                crowded_key, crowded_centre = key[-1], first[-1]
+            end = len(key) if many[-1] or batch is None else starts[-1]  # a small last group may go on
+            first, many = np.repeat(first, size)[:end], np.repeat(many, size)[:end]
+            told = np.flatnonzero(many | (first != node[:end]))
+            odd = key[told] & 1
+            columns = [first[told], node[told], many[told] * (1 - odd), many[told] * odd]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["centre", "node", "even", "odd"])
+            key, node = key[end:], node[end:]
 
     keyed = docs.where("doc_id is not null").select("text").mapInArrow(tidy(index), "key long, node long")
     grouped = keyed.repartition("key").sortWithinPartitions("key", "node")
-    return grouped.mapInArrow(tidy(centre), "centre long, node long").distinct()
+    met = grouped.mapInArrow(tidy(centre), "centre long, node long, even long, odd long").groupBy("centre", "node").agg(
+        F.sum("even").alias("even"), F.sum("odd").alias("odd"), F.min(F.col("even") + F.col("odd")).alias("crowded")
+    )
+    met = stored(met, "jaccard-met")
+    counts = met.groupBy(F.col("node").alias("of")).agg(F.sum("even").alias("even"), F.sum("odd").alias("odd")).where("even + odd > 0")
+    bound = counts.join(known, F.col("of") == F.col("node")).where("even >= spare_even or odd >= spare_odd").select("of")
+    pairs = met.where("centre != node")
+    return pairs.where("crowded = 0").select("centre", "node").union(
+        pairs.where("crowded = 1").join(bound, F.col("node") == F.col("of"), "left_semi").select("centre", "node")
+    )
 
 
 def may_hold(ids: DataFrame) -> Column:
@@ -404,10 +450,10 @@ def placed_rows(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = stored(members(docs), "jaccard-members")
     known = rows.where("node != 0 and doc_id is not null").select(
-        "node", "doc_id", F.struct("n_shingles", "sketch").alias("summary")
+        "node", "doc_id", F.struct("n_shingles", "sketch").alias("summary"), "spare_even", "spare_odd"
     ).dropDuplicates(["node"])
     known = stored(known, "jaccard-nodes")
-    pairs = stored(centred_pairs(docs), "jaccard-pairs")
+    pairs = stored(centred_pairs(docs, known), "jaccard-pairs")
 
     def confirmed(candidates: DataFrame, name: str) -> DataFrame:
         candidates = stored(candidates, f"{name}-candidates")
