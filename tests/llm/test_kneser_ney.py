@@ -1,6 +1,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,10 +76,18 @@ def test_scores_equal_a_plain_model(spark, small_texts, monkeypatch, order):
 
 def test_a_frequent_context_is_spread_over_the_shards(spark):
     docs = documents(spark, [" ".join(f"often w{i}" for i in range(4000))])
-    sizes = [r["count"] for r in kneser_ney.counted(docs, 2, 8).groupBy("shard").count().collect()]
+    folder = kneser_ney.local_path(shared_folder(spark, "words"))
+    kneser_ney.write_words(kneser_ney.counted_words(docs), folder, 8)
+    sizes = [kneser_ney.unpacked(r["block"], 3).shape[1] for r in kneser_ney.counted(docs, 2, folder, 8).collect()]
     assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8
 
 
+def test_blocks_give_back_their_rows():
+    rng = np.random.default_rng(1)
+    values = np.array([np.sort(rng.integers(0, 1 << 40, 500)), rng.integers(-5, 1 << 60, 500)])
+    assert (kneser_ney.unpacked(kneser_ney.packed(values), 2) == values).all()
+
+
 def test_held_out_texts_score_better_than_by_single_words(spark, small_dir):
     rows = kneser_ney.language_model_job(spark, small_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]

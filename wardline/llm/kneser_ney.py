@@ -2,13 +2,16 @@
 
 Tasks count n-grams in large chunks before the shuffle. The counts are dealt to
 shards by the whole n-gram, so that a frequent word or context is spread over all of
-them. Each shard is merged by one task, which writes it as sorted arrays to a folder
-that all workers share and hands on its part of the counts of the n-grams one word
-shorter, down to single words. Scoring tasks map these files into memory and look up
-only what their texts need, so neither the driver nor a worker ever holds the model.
+them, and travel as compressed blocks. Each shard is merged by one task, which writes
+it as sorted arrays to a folder that all workers share and hands on its part of the
+counts of the n-grams one word shorter, down to single words. Scoring tasks map these
+files into memory and look up only what their texts need, so neither the driver nor a
+worker ever holds the model.
 
-Words and n-grams are told apart by 64-bit hashes. Tokens are lower-cased words and
-one end per text; a text starts in a context of its own.
+Words are told apart by 64-bit hashes and then numbered, frequent ones first, since
+small numbers compress well. N-grams are told apart by 46 bits of a hash within their
+shard. Tokens are lower-cased words and one end per text; a text starts in a context
+of its own.
 
 Defined results: null texts count as empty and consist of the end alone. Repeated
 rows count as often as they occur and score alike. Rows with a null id are scored
@@ -19,30 +22,34 @@ Without training texts every score is the uniform one over an empty vocabulary,
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import vectors
-from wardline.llm.common import bucket, read, shared_folder, stored
+from wardline.llm.common import bucket, read, shared_folder, stored, tidy
 
+#: Hash of the end of a text.
 END = np.uint64(0xE7D5C3B1A9F80716)
-START = np.uint64(0x16078F9A1B3C5D7E)
+#: Numbers of words that the training texts lack, of the start of a text, and of the first word.
+UNKNOWN, START, FIRST = 0, 1, 2
 #: Words of the longest n-grams.
 ORDER = 3
 #: Tokens that a task counts before it hands them on, and training tokens of one shard.
 CHUNK_TOKENS = 1 << 21
 SHARD_TOKENS = 1 << 21
-#: Counts handed on at once.
-ROWS = 1 << 16
+#: Leading bits of an n-gram's hash that the model has an index for; the next 32 are stored.
+INDEX_BITS = 14
 ADDED = 0.1
 #: An n-gram's count; as a context, the sum of what follows it and how many of that have counts of 1, 2 and 3 or more.
 COUNTS = ("n", "total", "once", "twice", "more")
+BLOCKS = "shard int, block binary"
 
 
 def tokens(texts: vectors.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -68,15 +75,16 @@ def grams(words: np.ndarray, bounds: np.ndarray, order: int) -> list[np.ndarray]
 
 
 def key_of(gram: list[np.ndarray], size: int) -> np.ndarray:
-    """One hash for each of ``size`` n-grams; a single word is its own."""
+    """One hash for each of ``size`` rows of numbers."""
     key = np.zeros(size, np.uint64)
     for word in gram:
-        key = vectors.mix(key) + word
+        key = vectors.mix(key + word.astype(np.uint64))
     return key
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    return (vectors.mix(keys) % np.uint64(shards)).astype(np.int32)
+    """As ``pmod`` of the signed hash in Spark."""
+    return keys.view(np.int64) % shards
 
 
 def summed(gram: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
@@ -88,34 +96,62 @@ def summed(gram: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     return keys[starts], [g[order[starts]] for g in gram], [np.add.reduceat(c[order], starts) for c in counts]
 
 
-def columns(order: int, counts: tuple[str, ...]) -> list[str]:
-    return ["shard", *(f"w{i}" for i in range(order)), *counts]
+def packed(values: np.ndarray) -> bytes:
+    """Rows of integers in compressed form: the first one, which rises, as steps, and all of them byte by byte."""
+    values = np.array(values, "<i8", order="C")
+    values[0, 1:] -= values[0, :-1].copy()
+    planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1)
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
-def schema(order: int, counts: tuple[str, ...]) -> str:
-    return ", ".join(f"{c} {'int' if c == 'shard' else 'long'}" for c in columns(order, counts))
+def unpacked(block: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(block), np.uint8).reshape(width, 8, -1)
+    values = np.array(planes.transpose(0, 2, 1), order="C").view("<i8")[:, :, 0]
+    values[0] = np.cumsum(values[0])
+    return values
 
 
-def rows(shard: np.ndarray, gram: list[np.ndarray], counts: list[np.ndarray], names: tuple[str, ...]) -> list[pa.RecordBatch]:
-    """Counted n-grams in batches of ``ROWS``."""
-    values = [shard.astype(np.int32), *(g.view(np.int64) for g in gram), *(c.astype(np.int64) for c in counts)]
-    return pa.table(dict(zip(columns(len(gram), names), values))).to_batches(max_chunksize=ROWS)
+def blocks(gram: list[np.ndarray], counts: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
+    """Counted n-grams as one block for each shard that has some of them."""
+    shard = shard_of(key_of(gram, len(counts[0])), shards)
+    order = np.lexsort((*reversed(gram[:2]), shard))
+    values = np.array([*gram, *counts]).astype(np.int64)[:, order]
+    shard = shard[order]
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(shard)]):
+        yield block(shard[start], values[:, start:end])
 
 
-def counted(docs: DataFrame, order: int, shards: int = 1) -> DataFrame:
-    """``shard``, the words and ``n`` for the n-grams of all texts, summed per chunk of a task."""
+def block(shard: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "block": pa.array([packed(values)], pa.binary())})
+
+
+def counted_words(docs: DataFrame) -> DataFrame:
+    """``word``, its hash, and ``n`` for the tokens of all texts, summed per chunk of texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, texts in vectors.chunks(batch.column("text")):
+                words, n = np.unique(tokens(texts)[0], return_counts=True)
+                yield pa.record_batch({"word": words.view(np.int64), "n": n.astype(np.int64)})
+
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(tidy(count), "word long, n long")
+
+
+def counted(docs: DataFrame, order: int, folder: str, shards: int) -> DataFrame:
+    """Blocks of the n-grams of all texts with their counts, summed per chunk of a task; the words are in ``folder``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def handed_on() -> Iterator[pa.RecordBatch]:
-            keys, gram, n = summed([np.concatenate(g) for g in zip(*held)], [np.ones(size, np.int64)])
-            yield from rows(shard_of(keys, shards), gram, n, COUNTS[:1])
+            _, gram, n = summed([np.concatenate(g) for g in zip(*held)], [np.ones(size, np.int64)])
+            return blocks(gram, n, shards)
 
         for batch in batches:
             for _, _, texts in vectors.chunks(batch.column("text")):
                 words, bounds = tokens(texts)
-                held.append(grams(words, bounds, order))
+                held.append(grams(known_words(folder, shards, words)[:, 1], bounds, order))
                 size += len(words)
                 if size >= CHUNK_TOKENS:
                     yield from handed_on()
@@ -123,7 +159,7 @@ def counted(docs: DataFrame, order: int, shards: int = 1) -> DataFrame:
         if held:
             yield from handed_on()
 
-    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, schema(order, COUNTS[:1]))
+    return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(tidy(count), BLOCKS)
 
 
 def save(folder: str, name: str, array: np.ndarray) -> None:
@@ -147,11 +183,29 @@ def discounts(of_counts: list[int]) -> np.ndarray:
     return np.array(taken)
 
 
+def write_words(words: DataFrame, folder: str, shards: int) -> None:
+    """Write hash, count and number of every word. Each shard numbers its own by falling count, in steps of ``shards``."""
+
+    def write(table: pa.Table) -> pa.Table:
+        shard = table.column("shard")[0].as_py()
+        keys, n = np.array(table.column("word")).view(np.uint64), np.array(table.column("n"))
+        by_key = np.argsort(keys)
+        keys, n = keys[by_key], n[by_key]
+        number = np.empty_like(n)
+        number[np.argsort(-n, kind="stable")] = FIRST + shard + shards * np.arange(len(n))
+        save(folder, f"words-{shard}", keys)
+        save(folder, f"numbers-{shard}", smallest(np.column_stack([n, number])))
+        return pa.table({"written": [len(keys)]})
+
+    dealt = words.withColumn("shard", F.pmod("word", F.lit(shards)))
+    dealt.groupBy("shard").applyInArrow(write, "written long").agg(F.sum("written")).collect()
+
+
 def write_grams(parts: DataFrame, folder: str, shards: int, order: int, names: tuple[str, ...]) -> DataFrame:
     """Write the n-grams of ``order`` words; return parts of the counts of those one word shorter.
 
     An n-gram counts in the shorter one that it ends with as one context, and in the
-    one that it begins with as something that follows. Rows of shard ``-order`` have
+    one that it begins with as something that follows. Blocks of shard ``-order`` have
     how many n-grams have a count of 1 to 4, and are only passed on. At the start of a
     text there is nothing before the shorter n-gram that could vary, so that one keeps
     its full count.
@@ -159,31 +213,43 @@ def write_grams(parts: DataFrame, folder: str, shards: int, order: int, names: t
 
     def merge(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        values = [np.array(table.column(c)) for c in columns(order, names)[1:]]
-        gram, counts = [v.view(np.uint64) for v in values[:order]], values[order:]
         if shard < 0:
-            return pa.Table.from_batches(rows(np.full(len(table), shard), gram[1:], counts, COUNTS))
-        keys, gram, counts = summed(gram, counts)
+            return table
+        values = np.concatenate([unpacked(b.as_py(), order + len(names)) for b in table.column("block")], axis=1)
+        keys, gram, counts = summed(list(values[:order]), list(values[order:]))
         opening = (gram[0] == START) & (gram[1 % order] == START) & (order > 2)
         at_start, n_at_start = [g[opening] for g in gram[1:]], counts[0][opening]
         keys, gram, counts = keys[~opening], [g[~opening] for g in gram], [c[~opening] for c in counts]
+        save_grams(folder, f"{order}-{shard}", keys, counts)
         n = counts[0]
-        save(folder, f"keys-{order}-{shard}", keys)
-        save(folder, f"counts-{order}-{shard}", smallest(np.column_stack(counts)))
         none, none_at_start = np.zeros_like(n), np.zeros_like(n_at_start)
         ending = [n > 0, *[none] * 4]
         beginning = [none, n, n == 1, n == 2, n >= 3]
-        keys, gram, counts = summed(
+        _, gram, counts = summed(
             [np.concatenate(g) for g in zip(gram[1:], gram[:-1], at_start)],
             [np.concatenate(c, dtype=np.int64) for c in zip(ending, beginning, [n_at_start, *[none_at_start] * 4])],
         )
-        of_counts = [np.array([x]) for x in (0, *((n == i).sum() for i in range(1, 5)))]
-        return pa.Table.from_batches([
-            *rows(shard_of(keys, shards), gram, counts, COUNTS),
-            *rows(np.array([-order]), [np.zeros(1, np.uint64)] * (order - 1), of_counts, COUNTS),
-        ])
+        of_counts = np.array([[0], *([(n == i).sum()] for i in range(1, 5))])
+        return pa.Table.from_batches([*blocks(gram, counts, shards), block(-order, of_counts)])
+
+    return parts.groupBy("shard").applyInArrow(merge, BLOCKS)
+
+
+def save_grams(folder: str, name: str, keys: np.ndarray, counts: list[np.ndarray]) -> None:
+    """Write the counts of n-grams in the order of their hashes; equal rows of counts are stored once."""
+    _, first, row = np.unique(key_of(counts, len(keys)), return_index=True, return_inverse=True)
+    save(folder, f"counts-{name}", np.column_stack(counts)[first])
+    save(folder, f"rows-{name}", smallest(row))
+    save(folder, f"keys-{name}", stored_bits(keys))
+    save(folder, f"index-{name}", np.searchsorted(leading_bits(keys), np.arange((1 << INDEX_BITS) + 1)).astype(np.uint32))
+
+
+def leading_bits(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - INDEX_BITS)).astype(np.int64)
 
-    return parts.groupBy("shard").applyInArrow(merge, schema(order - 1, COUNTS))
+
+def stored_bits(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(32 - INDEX_BITS)).astype(np.uint32)
 
 
 def smallest(values: np.ndarray) -> np.ndarray:
@@ -192,12 +258,61 @@ def smallest(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def mapped(folder: str, name: str, shard: int) -> np.ndarray | None:
+def mapped(folder: str, name: str) -> np.ndarray | None:
     """An array of the model, mapped into memory; None if the shard is empty."""
-    path = os.path.join(folder, f"{name}-{shard}.npy")
+    path = os.path.join(folder, f"{name}.npy")
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
 
+def from_shards(keys: np.ndarray, shards: int, width: int, find: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """What ``find`` returns for each key's shard and keys, ``width`` numbers a key; it sees each key once."""
+    keys, place = np.unique(keys, return_inverse=True)
+    out = np.zeros((len(keys), width), np.int64)
+    shard = shard_of(keys, shards)
+    order = np.argsort(shard, kind="stable")
+    ends = np.flatnonzero(np.diff(shard[order])) + 1
+    for own in np.split(order, ends) if len(keys) else []:
+        found = find(int(shard[own[0]]), keys[own])
+        out[own, :found.shape[1]] = found
+    return out[place]
+
+
+def known_words(folder: str, shards: int, words: np.ndarray) -> np.ndarray:
+    """Count and number of each word, zeros for those that the training texts lack."""
+
+    def find(shard: int, keys: np.ndarray) -> np.ndarray:
+        known = mapped(folder, f"words-{shard}")
+        if known is None:
+            return np.zeros((len(keys), 2), np.int64)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where((known[at] == keys)[:, None], mapped(folder, f"numbers-{shard}")[at], UNKNOWN)
+
+    return from_shards(words, shards, 2, find)
+
+
+def known_grams(folder: str, shards: int, gram: list[np.ndarray]) -> np.ndarray:
+    """The counts of each n-gram, zeros for those that the model does not have."""
+
+    def find(shard: int, keys: np.ndarray) -> np.ndarray:
+        name = f"{len(gram)}-{shard}"
+        known = mapped(folder, f"keys-{name}")
+        if known is None or not len(known):
+            return np.zeros((len(keys), 1), np.int64)
+        index, wanted = mapped(folder, f"index-{name}"), stored_bits(keys)
+        low, end = (index[leading_bits(keys) + i].astype(np.int64) for i in (0, 1))
+        high = end
+        while (low < high).any():  # halve all ranges at once
+            middle = (low + high) // 2
+            less = (low < high) & (known[np.minimum(middle, len(known) - 1)] < wanted)
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+        at = np.minimum(low, len(known) - 1)
+        hit = (low < end) & (known[at] == wanted)
+        counts = mapped(folder, f"counts-{name}")
+        return np.where(hit[:, None], counts[mapped(folder, f"rows-{name}")[at]], 0)
+
+    return from_shards(key_of(gram, len(gram[0])), shards, len(COUNTS), find)
+
+
 class Model:
     """The written model as scoring tasks see it: totals, discounts and the folder of arrays.
 
@@ -208,46 +323,28 @@ class Model:
         self.folder, self.shards, self.total, self.words = folder, shards, total, words
         self.cuts, self.whole = cuts, whole
 
-    def look_up(self, keys: np.ndarray, kind: str) -> np.ndarray:
-        """The counts of each n-gram, zeros for those the model does not have."""
-        keys, place = np.unique(keys, return_inverse=True)
-        out = np.zeros((len(keys), len(COUNTS)), np.int64)
-        shard = shard_of(keys, self.shards)
-        order = np.argsort(shard, kind="stable")
-        ends = np.flatnonzero(np.diff(shard[order])) + 1
-        for own in np.split(order, ends) if len(keys) else []:
-            s = int(shard[own[0]])
-            known = mapped(self.folder, f"keys-{kind}", s)
-            if known is None or not len(known):
-                continue
-            at = np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)
-            hit = known[at] == keys[own]
-            found = mapped(self.folder, f"counts-{kind}", s)[at[hit]]
-            out[own[hit], :found.shape[1]] = found
-        return out[place]
-
     def chances(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The chance of each token after those before it, from the shortest context to the longest."""
         gram = grams(words, bounds, len(self.cuts))
         chance = np.full(len(words), 1 / (self.words + 1))
         context = np.broadcast_to(self.whole, (len(words), len(COUNTS)))
         for length, cuts in enumerate(self.cuts, 1):
-            found = self.look_up(key_of(gram[-length:], len(words)), str(length))
+            found = known_grams(self.folder, self.shards, gram[-length:])
             n, total = found[:, 0], np.maximum(context[:, 1], 1)
             back_off = np.where(context[:, 1] > 0, context[:, 2:] @ cuts[1:] / total, 1.0)
             chance = np.maximum(n - cuts[np.minimum(n, 3)], 0) / total + back_off * chance
             # The next longer context of a token is the n-gram that ends before it.
             context = np.roll(found, 1, axis=0)
-            context[bounds[:-1]] = self.look_up(np.array([START]), "1") if length == 1 else 0
+            context[bounds[:-1]] = known_grams(self.folder, self.shards, [np.array([START])]) if length == 1 else 0
         return chance
 
     def score(self, texts: vectors.Texts) -> dict[str, np.ndarray]:
         """Sums over each text's tokens."""
         words, bounds = tokens(texts)
         sums = lambda x: vectors.spans_sum(x, bounds[:-1], bounds[1:])
-        count = self.look_up(words, "words")[:, 0]
+        count, number = known_words(self.folder, self.shards, words).T
         base = np.log10((count + ADDED) / (self.total + ADDED * (self.words + 1)))
-        score = sums(np.log10(self.chances(words, bounds))) if self.total else np.zeros(len(texts))
+        score = sums(np.log10(self.chances(number, bounds))) if self.total else np.zeros(len(texts))
         return {"n_tokens": np.diff(bounds), "n_known": sums(count > 0), "base_score": sums(base), "score": score}
 
 
@@ -263,29 +360,22 @@ def fit(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
     """Count the n-grams of up to ``order`` words in ``docs`` and write the model's arrays to ``folder``, which all workers must share."""
     if order < 1:
         raise ValueError("an n-gram has at least one word")
-    words = stored(counted(docs, 1).groupBy("w0").agg(F.sum("n").alias("n")), "word-counts")
+    words = stored(counted_words(docs).groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shards = max(-(-total // SHARD_TOKENS), 1)
+    write_words(words, folder, shards)
 
-    def write(table: pa.Table) -> pa.Table:
-        keys, n = np.array(table.column("w0")).view(np.uint64), np.array(table.column("n"))
-        by_key = np.argsort(keys)
-        shard = table.column("shard")[0].as_py()
-        save(folder, f"keys-words-{shard}", keys[by_key])
-        save(folder, f"counts-words-{shard}", smallest(n[by_key, None]))
-        return pa.table({"written": [len(keys)]})
-
-    with_shard = words.mapInArrow(
-        lambda batches: (b.append_column("shard", pa.array(shard_of(np.array(b.column("w0")).view(np.uint64), shards))) for b in batches),
-        "w0 long, n long, shard int",
-    )
-    with_shard.groupBy("shard").applyInArrow(write, "written long").agg(F.sum("written")).collect()
-
-    parts, names = counted(docs, order, shards), COUNTS[:1]
+    parts, names = counted(docs, order, folder, shards), COUNTS[:1]
     for length in range(order, 0, -1):
         parts, names = write_grams(parts, folder, shards, length, names), COUNTS
+
+    def add(table: pa.Table) -> pa.Table:
+        sums = sum(unpacked(b.as_py(), len(COUNTS)).sum(axis=1) for b in table.column("block"))
+        return pa.table({"shard": table.column("shard")[:1], **{c: [int(x)] for c, x in zip(COUNTS, sums)}})
+
     # One row for the empty context and one per length.
-    sums = {r["shard"]: [r[c] for c in COUNTS] for r in parts.groupBy("shard").agg(*(F.sum(c).alias(c) for c in COUNTS)).collect()}
+    rows = parts.groupBy("shard").applyInArrow(add, ", ".join(["shard int", *(f"{c} long" for c in COUNTS)])).collect()
+    sums = {r["shard"]: [r[c] for c in COUNTS] for r in rows}
     none = [0] * len(COUNTS)
     cuts = [discounts(sums.get(-length, none)[1:]) for length in range(1, order + 1)]
     return Model(folder, shards, total, distinct, cuts, np.array(sums.get(0, none)))
@@ -306,7 +396,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
-        rate, f"doc_id {key}, n_tokens long, n_known long, base_score double, score double"
+        tidy(rate), f"doc_id {key}, n_tokens long, n_known long, base_score double, score double"
     )
 
 
