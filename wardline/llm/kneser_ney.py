@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import vectors
-from wardline.llm.common import bucket, read, shared_folder, stored, tidy
+from wardline.llm.common import bucket, read, release_memory, shared_folder, stored, tidy
 
 #: Hash of the end of a text.
 END = np.uint64(0xE7D5C3B1A9F80716)
@@ -44,6 +44,8 @@ ORDER = 3
 #: Tokens that a task counts before it hands them on, and training tokens of one shard.
 CHUNK_TOKENS = 1 << 21
 SHARD_TOKENS = 1 << 21
+#: Counted words handed on at once.
+ROWS = 1 << 16
 #: Leading bits of an n-gram's hash that the model has an index for; the next 32 are stored.
 INDEX_BITS = 14
 ADDED = 0.1
@@ -93,7 +95,7 @@ def summed(gram: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
     order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[starts], [g[order[starts]] for g in gram], [np.add.reduceat(c[order], starts) for c in counts]
+    return keys[starts], [g[order[starts]] for g in gram], [smallest(np.add.reduceat(c[order], starts, dtype=np.int64)) for c in counts]
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -115,25 +117,42 @@ def blocks(gram: list[np.ndarray], counts: list[np.ndarray], shards: int) -> Ite
     """Counted n-grams as one block for each shard that has some of them."""
     shard = shard_of(key_of(gram, len(counts[0])), shards)
     order = np.lexsort((*reversed(gram[:2]), shard))
-    values = np.array([*gram, *counts]).astype(np.int64)[:, order]
     shard = shard[order]
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(shard)]):
-        yield block(shard[start], values[:, start:end])
+        yield block(shard[start], np.array([c[order[start:end]] for c in (*gram, *counts)], np.int64))
+
+
+def from_blocks(table: pa.Table, width: int) -> list[np.ndarray]:
+    """The rows of all blocks of a shard, one array per column."""
+    return [np.concatenate(c) for c in zip(*([smallest(v) for v in unpacked(b.as_py(), width)] for b in table.column("block")))]
 
 
 def block(shard: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), "block": pa.array([packed(values)], pa.binary())})
 
 
+def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """The ``tokens`` of all texts, about ``CHUNK_TOKENS`` at once."""
+    held, size = [], 0
+    for batch in batches:
+        for _, _, texts in vectors.chunks(batch.column("text")):
+            held.append(tokens(texts))
+            size += len(held[-1][0])
+            if size >= CHUNK_TOKENS:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
 def counted_words(docs: DataFrame) -> DataFrame:
-    """``word``, its hash, and ``n`` for the tokens of all texts, summed per chunk of texts."""
+    """``word``, its hash, and ``n`` for the tokens of all texts, summed per chunk of a task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, _, texts in vectors.chunks(batch.column("text")):
-                words, n = np.unique(tokens(texts)[0], return_counts=True)
-                yield pa.record_batch({"word": words.view(np.int64), "n": n.astype(np.int64)})
+        for chunk in in_chunks(batches):
+            words, n = np.unique(np.concatenate([words for words, _ in chunk]), return_counts=True)
+            yield from pa.table({"word": words.view(np.int64), "n": n.astype(np.int64)}).to_batches(max_chunksize=ROWS)
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(tidy(count), "word long, n long")
 
@@ -142,22 +161,12 @@ def counted(docs: DataFrame, order: int, folder: str, shards: int) -> DataFrame:
     """Blocks of the n-grams of all texts with their counts, summed per chunk of a task; the words are in ``folder``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def handed_on() -> Iterator[pa.RecordBatch]:
-            _, gram, n = summed([np.concatenate(g) for g in zip(*held)], [np.ones(size, np.int64)])
-            return blocks(gram, n, shards)
-
-        for batch in batches:
-            for _, _, texts in vectors.chunks(batch.column("text")):
-                words, bounds = tokens(texts)
-                held.append(grams(known_words(folder, shards, words)[:, 1], bounds, order))
-                size += len(words)
-                if size >= CHUNK_TOKENS:
-                    yield from handed_on()
-                    held, size = [], 0
-        if held:
-            yield from handed_on()
+        for chunk in in_chunks(batches):
+            held = [grams(smallest(known_words(folder, shards, words)[:, 1]), bounds, order) for words, bounds in chunk]
+            gram = [np.concatenate(g) for g in zip(*held)]
+            del held
+            _, gram, n = summed(gram, [np.ones(len(gram[0]), bool)])
+            yield from blocks(gram, n, shards)
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(tidy(count), BLOCKS)
 
@@ -215,24 +224,31 @@ def write_grams(parts: DataFrame, folder: str, shards: int, order: int, names: t
         shard = table.column("shard")[0].as_py()
         if shard < 0:
             return table
-        values = np.concatenate([unpacked(b.as_py(), order + len(names)) for b in table.column("block")], axis=1)
-        keys, gram, counts = summed(list(values[:order]), list(values[order:]))
+        values = from_blocks(table, order + len(names))
+        keys, gram, counts = summed(values[:order], values[order:])
+        del values
         opening = (gram[0] == START) & (gram[1 % order] == START) & (order > 2)
         at_start, n_at_start = [g[opening] for g in gram[1:]], counts[0][opening]
         keys, gram, counts = keys[~opening], [g[~opening] for g in gram], [c[~opening] for c in counts]
         save_grams(folder, f"{order}-{shard}", keys, counts)
         n = counts[0]
-        none, none_at_start = np.zeros_like(n), np.zeros_like(n_at_start)
+        none, none_at_start = np.zeros(len(n), bool), np.zeros(len(n_at_start), bool)
         ending = [n > 0, *[none] * 4]
         beginning = [none, n, n == 1, n == 2, n >= 3]
         _, gram, counts = summed(
             [np.concatenate(g) for g in zip(gram[1:], gram[:-1], at_start)],
-            [np.concatenate(c, dtype=np.int64) for c in zip(ending, beginning, [n_at_start, *[none_at_start] * 4])],
+            [np.concatenate(c) for c in zip(ending, beginning, [n_at_start, *[none_at_start] * 4])],
         )
         of_counts = np.array([[0], *([(n == i).sum()] for i in range(1, 5))])
         return pa.Table.from_batches([*blocks(gram, counts, shards), block(-order, of_counts)])
 
-    return parts.groupBy("shard").applyInArrow(merge, BLOCKS)
+    def run(table: pa.Table) -> pa.Table:
+        try:
+            return merge(table)
+        finally:
+            release_memory()
+
+    return parts.groupBy("shard").applyInArrow(run, BLOCKS)
 
 
 def save_grams(folder: str, name: str, keys: np.ndarray, counts: list[np.ndarray]) -> None:
@@ -370,8 +386,8 @@ def fit(docs: DataFrame, folder: str, order: int = ORDER) -> Model:
         parts, names = write_grams(parts, folder, shards, length, names), COUNTS
 
     def add(table: pa.Table) -> pa.Table:
-        sums = sum(unpacked(b.as_py(), len(COUNTS)).sum(axis=1) for b in table.column("block"))
-        return pa.table({"shard": table.column("shard")[:1], **{c: [int(x)] for c, x in zip(COUNTS, sums)}})
+        sums = {name: [int(c.sum())] for name, c in zip(COUNTS, from_blocks(table, len(COUNTS)))}
+        return pa.table({"shard": table.column("shard")[:1], **sums})
 
     # One row for the empty context and one per length.
     rows = parts.groupBy("shard").applyInArrow(add, ", ".join(["shard int", *(f"{c} long" for c in COUNTS)])).collect()
