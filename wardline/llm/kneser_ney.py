@@ -99,7 +99,7 @@ def summed(gram: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Rows of integers in compressed form: the first one, which rises, as steps, and all of them byte by byte."""
+    """Rows of integers in compressed form: the first one, which mostly rises, as steps, and all of them byte by byte."""
     values = np.array(values, "<i8", order="C")
     values[0, 1:] -= values[0, :-1].copy()
     planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1)
@@ -116,7 +116,10 @@ def unpacked(block: bytes, width: int) -> np.ndarray:
 def blocks(gram: list[np.ndarray], counts: list[np.ndarray], shards: int) -> Iterator[pa.RecordBatch]:
     """Counted n-grams as one block for each shard that has some of them."""
     shard = shard_of(key_of(gram, len(counts[0])), shards)
-    order = np.lexsort((*reversed(gram[:2]), shard))
+    place = shard
+    for word, bits in zip(gram[:2], (24, 20)):  # rarer words share a place; only the compression suffers
+        place = place << bits | np.minimum(word.astype(np.int64), (1 << bits) - 1)
+    order = np.argsort(place)
     shard = shard[order]
     starts = np.flatnonzero(np.diff(shard, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(shard)]):
@@ -285,7 +288,7 @@ def from_shards(keys: np.ndarray, shards: int, width: int, find: Callable[[int,
     keys, place = np.unique(keys, return_inverse=True)
     out = np.zeros((len(keys), width), np.int64)
     shard = shard_of(keys, shards)
-    order = np.argsort(shard, kind="stable")
+    order = np.argsort(smallest(shard), kind="stable")  # much faster for 16 bits and less
     ends = np.flatnonzero(np.diff(shard[order])) + 1
     for own in np.split(order, ends) if len(keys) else []:
         found = find(int(shard[own[0]]), keys[own])
