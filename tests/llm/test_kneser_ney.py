@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,21 @@ def test_blocks_give_back_their_rows():
     assert (kneser_ney.unpacked(kneser_ney.packed(values), 2) == values).all()
 
 
+def test_keys_that_differ_in_their_last_bits_only_are_sorted():
+    keys = np.random.default_rng(2).permutation(np.append(np.arange(3000), np.arange(3000) << 40).astype(np.uint64))
+    order, in_order = kneser_ney.ascending(keys)
+    assert (in_order == np.sort(keys)).all() and (keys[order] == in_order).all()
+
+
+def test_each_shard_is_asked_once_for_many_texts(monkeypatch):
+    asked = []
+    monkeypatch.setattr(kneser_ney, "mapped", lambda folder, name: asked.append(name))
+    batch = pa.record_batch({"text": [f"a{i} b{i} c{i}" * 20000 for i in range(20)]})  # several chunks of bytes
+    for words, _ in kneser_ney.in_chunks([batch], kneser_ney.SCORED_TOKENS):
+        kneser_ney.known_words("model", 4, words)
+    assert sorted(asked) == [f"words-{i}" for i in range(4)]
+
+
 def test_held_out_texts_score_better_than_by_single_words(spark, small_dir):
     rows = kneser_ney.language_model_job(spark, small_dir).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]

@@ -9,7 +9,7 @@ files into memory and look up only what their texts need, so neither the driver
 worker ever holds the model.
 
 Words are told apart by 64-bit hashes and then numbered, frequent ones first, since
-small numbers compress well. N-grams are told apart by 46 bits of a hash within their
+small numbers compress well. N-grams are told apart by 48 bits of a hash within their
 shard. Tokens are lower-cased words and one end per text; a text starts in a context
 of its own.
 
@@ -22,7 +22,7 @@ Without training texts every score is the uniform one over an empty vocabulary,
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from urllib.parse import urlparse
 
@@ -44,10 +44,12 @@ ORDER = 3
 #: Tokens that a task counts before it hands them on, and training tokens of one shard.
 CHUNK_TOKENS = 1 << 21
 SHARD_TOKENS = 1 << 21
+#: Tokens that are scored at once: every shard is asked once for all of them.
+SCORED_TOKENS = 1 << 20
 #: Counted words handed on at once.
 ROWS = 1 << 16
 #: Leading bits of an n-gram's hash that the model has an index for; the next 32 are stored.
-INDEX_BITS = 14
+INDEX_BITS = 16
 ADDED = 0.1
 #: An n-gram's count; as a context, the sum of what follows it and how many of that have counts of 1, 2 and 3 or more.
 COUNTS = ("n", "total", "once", "twice", "more")
@@ -89,11 +91,24 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return keys.view(np.int64) % shards
 
 
+def ascending(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts 64-bit ``keys``, and the sorted keys.
+
+    Leading bits with the row number behind them sort faster than ``argsort`` does.
+    Rows that differ further back only are put right afterwards.
+    """
+    behind = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~behind | np.arange(len(keys), dtype=np.uint64)) & behind).astype(np.int64)
+    keys = keys[order]
+    if (keys[1:] < keys[:-1]).any():
+        late = np.argsort(keys, kind="stable")  # fast on rows that are nearly in order
+        order, keys = order[late], keys[late]
+    return order, keys
+
+
 def summed(gram: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Keys of the distinct n-grams in order, these n-grams, and the sums of their counts."""
-    keys = key_of(gram, len(counts[0]))
-    order = np.argsort(keys)
-    keys = keys[order]
+    order, keys = ascending(key_of(gram, len(counts[0])))
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[starts], [g[order[starts]] for g in gram], [smallest(np.add.reduceat(c[order], starts, dtype=np.int64)) for c in counts]
 
@@ -103,7 +118,7 @@ def packed(values: np.ndarray) -> bytes:
     values = np.array(values, "<i8", order="C")
     values[0, 1:] -= values[0, :-1].copy()
     planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1)
-    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(np.ascontiguousarray(planes).reshape(-1))
 
 
 def unpacked(block: bytes, width: int) -> np.ndarray:
@@ -135,26 +150,28 @@ def block(shard: int, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), "block": pa.array([packed(values)], pa.binary())})
 
 
-def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
-    """The ``tokens`` of all texts, about ``CHUNK_TOKENS`` at once."""
-    held, size = [], 0
+def in_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``tokens`` of all texts, about ``size`` at once."""
+    held, bounds, end = [], [np.array([0])], 0
     for batch in batches:
         for _, _, texts in vectors.chunks(batch.column("text")):
-            held.append(tokens(texts))
-            size += len(held[-1][0])
-            if size >= CHUNK_TOKENS:
-                yield held
-                held, size = [], 0
+            words, own = tokens(texts)
+            held.append(words)
+            bounds.append(own[1:] + end)
+            end += len(words)
+            if end >= size:
+                yield np.concatenate(held), np.concatenate(bounds)
+                held, bounds, end = [], [np.array([0])], 0
     if held:
-        yield held
+        yield np.concatenate(held), np.concatenate(bounds)
 
 
 def counted_words(docs: DataFrame) -> DataFrame:
     """``word``, its hash, and ``n`` for the tokens of all texts, summed per chunk of a task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            words, n = np.unique(np.concatenate([words for words, _ in chunk]), return_counts=True)
+        for words, _ in in_chunks(batches, CHUNK_TOKENS):
+            words, n = np.unique(words, return_counts=True)
             yield from pa.table({"word": words.view(np.int64), "n": n.astype(np.int64)}).to_batches(max_chunksize=ROWS)
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(tidy(count), "word long, n long")
@@ -164,10 +181,10 @@ def counted(docs: DataFrame, order: int, folder: str, shards: int) -> DataFrame:
     """Blocks of the n-grams of all texts with their counts, summed per chunk of a task; the words are in ``folder``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            held = [grams(smallest(known_words(folder, shards, words)[:, 1]), bounds, order) for words, bounds in chunk]
-            gram = [np.concatenate(g) for g in zip(*held)]
-            del held
+        for words, bounds in in_chunks(batches, CHUNK_TOKENS):
+            known, place = known_words(folder, shards, words)
+            gram = grams(smallest(known[:, 1])[place], bounds, order)
+            del known, place, words
             _, gram, n = summed(gram, [np.ones(len(gram[0]), bool)])
             yield from blocks(gram, n, shards)
 
@@ -280,24 +297,31 @@ def smallest(values: np.ndarray) -> np.ndarray:
 def mapped(folder: str, name: str) -> np.ndarray | None:
     """An array of the model, mapped into memory; None if the shard is empty."""
     path = os.path.join(folder, f"{name}.npy")
-    return np.load(path, mmap_mode="r") if os.path.exists(path) else None
+    return np.asarray(np.load(path, mmap_mode="r")) if os.path.exists(path) else None
 
 
-def from_shards(keys: np.ndarray, shards: int, width: int, find: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
-    """What ``find`` returns for each key's shard and keys, ``width`` numbers a key; it sees each key once."""
-    keys, place = np.unique(keys, return_inverse=True)
-    out = np.zeros((len(keys), width), np.int64)
+def from_shards(keys: np.ndarray, shards: int, width: int, find: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What ``find`` returns for the keys of each shard, ``width`` numbers for each distinct key, and the row of every key in it."""
+    order, keys = ascending(keys)
+    first = np.append(True, keys[1:] != keys[:-1])[:len(keys)]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(first) - 1
+    keys = keys[first]
     shard = shard_of(keys, shards)
     order = np.argsort(smallest(shard), kind="stable")  # much faster for 16 bits and less
-    ends = np.flatnonzero(np.diff(shard[order])) + 1
-    for own in np.split(order, ends) if len(keys) else []:
-        found = find(int(shard[own[0]]), keys[own])
-        out[own, :found.shape[1]] = found
-    return out[place]
+    row = np.empty(len(keys), np.int64)
+    row[order] = np.arange(len(keys))
+    keys, shard = keys[order], shard[order]
+    out = np.zeros((len(keys), width), np.int64)
+    starts = np.flatnonzero(np.diff(shard, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(keys)]):
+        out[start:end] = find(int(shard[start]), keys[start:end])
+    place = row[place]
+    return out, place
 
 
-def known_words(folder: str, shards: int, words: np.ndarray) -> np.ndarray:
-    """Count and number of each word, zeros for those that the training texts lack."""
+def known_words(folder: str, shards: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count and number of each distinct word, zeros for those that the training texts lack, and the row of every word."""
 
     def find(shard: int, keys: np.ndarray) -> np.ndarray:
         known = mapped(folder, f"words-{shard}")
@@ -309,8 +333,8 @@ def known_words(folder: str, shards: int, words: np.ndarray) -> np.ndarray:
     return from_shards(words, shards, 2, find)
 
 
-def known_grams(folder: str, shards: int, gram: list[np.ndarray]) -> np.ndarray:
-    """The counts of each n-gram, zeros for those that the model does not have."""
+def known_grams(folder: str, shards: int, gram: list[np.ndarray], width: int = len(COUNTS)) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``width`` counts of each distinct n-gram, zeros for those that the model does not have, and the row of every n-gram."""
 
     def find(shard: int, keys: np.ndarray) -> np.ndarray:
         name = f"{len(gram)}-{shard}"
@@ -327,9 +351,9 @@ def known_grams(folder: str, shards: int, gram: list[np.ndarray]) -> np.ndarray:
         at = np.minimum(low, len(known) - 1)
         hit = (low < end) & (known[at] == wanted)
         counts = mapped(folder, f"counts-{name}")
-        return np.where(hit[:, None], counts[mapped(folder, f"rows-{name}")[at]], 0)
+        return np.where(hit[:, None], counts[mapped(folder, f"rows-{name}")[at], :width], 0)
 
-    return from_shards(key_of(gram, len(gram[0])), shards, len(COUNTS), find)
+    return from_shards(key_of(gram, len(gram[0])), shards, width, find)
 
 
 class Model:
@@ -342,29 +366,35 @@ class Model:
         self.folder, self.shards, self.total, self.words = folder, shards, total, words
         self.cuts, self.whole = cuts, whole
 
+    def context(self, counts: np.ndarray, length: int) -> np.ndarray:
+        """What n-grams of ``length`` words need of their contexts' ``counts``: the total, and the share left to shorter ones."""
+        total = np.maximum(counts[:, 1], 1)
+        return np.column_stack([total, np.where(counts[:, 1] > 0, counts[:, 2:] @ self.cuts[length - 1][1:] / total, 1.0)])
+
     def chances(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The chance of each token after those before it, from the shortest context to the longest."""
         gram = grams(words, bounds, len(self.cuts))
         chance = np.full(len(words), 1 / (self.words + 1))
-        context = np.broadcast_to(self.whole, (len(words), len(COUNTS)))
+        context = self.context(self.whole[None], 1)
         for length, cuts in enumerate(self.cuts, 1):
-            found = known_grams(self.folder, self.shards, gram[-length:])
-            n, total = found[:, 0], np.maximum(context[:, 1], 1)
-            back_off = np.where(context[:, 1] > 0, context[:, 2:] @ cuts[1:] / total, 1.0)
-            chance = np.maximum(n - cuts[np.minimum(n, 3)], 0) / total + back_off * chance
-            # The next longer context of a token is the n-gram that ends before it.
-            context = np.roll(found, 1, axis=0)
-            context[bounds[:-1]] = known_grams(self.folder, self.shards, [np.array([START])]) if length == 1 else 0
+            counts, place = known_grams(self.folder, self.shards, gram[-length:], len(COUNTS) if length < len(self.cuts) else 1)
+            n = counts[:, 0]
+            chance = np.maximum(n - cuts[np.minimum(n, 3)], 0)[place] / context[:, 0] + context[:, 1] * chance
+            if length < len(self.cuts):
+                # The next longer context of a token is the n-gram that ends before it.
+                context = np.roll(self.context(counts, length + 1)[place], 1, axis=0)
+                before = known_grams(self.folder, self.shards, [np.array([START])])[0] if length == 1 else np.zeros((1, len(COUNTS)), np.int64)
+                context[bounds[:-1]] = self.context(before, length + 1)
         return chance
 
-    def score(self, texts: vectors.Texts) -> dict[str, np.ndarray]:
-        """Sums over each text's tokens."""
-        words, bounds = tokens(texts)
+    def score(self, words: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
+        """Sums over the tokens of each text."""
         sums = lambda x: vectors.spans_sum(x, bounds[:-1], bounds[1:])
-        count, number = known_words(self.folder, self.shards, words).T
+        known, place = known_words(self.folder, self.shards, words)
+        count, number = known.T
         base = np.log10((count + ADDED) / (self.total + ADDED * (self.words + 1)))
-        score = sums(np.log10(self.chances(number, bounds))) if self.total else np.zeros(len(texts))
-        return {"n_tokens": np.diff(bounds), "n_known": sums(count > 0), "base_score": sums(base), "score": score}
+        score = sums(np.log10(self.chances(number[place], bounds))) if self.total else np.zeros(len(bounds) - 1)
+        return {"n_tokens": np.diff(bounds), "n_known": sums((count > 0)[place]), "base_score": sums(base[place]), "score": score}
 
 
 def local_path(folder: str) -> str:
@@ -405,13 +435,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to, texts in vectors.chunks(batch.column("text")):
-                found = model.score(texts)
+            at = 0
+            for words, bounds in in_chunks([batch], SCORED_TOKENS):
+                found = model.score(words, bounds)
                 columns = [pa.array(found[c].astype(np.int64)) for c in ("n_tokens", "n_known")]
                 columns += [pa.array(found[c].astype(float)) for c in ("base_score", "score")]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, to - at), *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+                    [batch.column("doc_id").slice(at, len(bounds) - 1), *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score"]
                 )
+                at += len(bounds) - 1
 
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(
