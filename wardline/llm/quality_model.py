@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,12 +194,13 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a model fitted on all ``labels`` predicts to be good, with all their columns."""
     model = fit(stored(statistics(docs), "quality-statistics"), labels)
 
-    @F.pandas_udf("boolean")
-    def good(text: pd.Series) -> pd.Series:
-        found = [model.score(text_statistics(t)) >= GOOD_FROM for _, _, t in vectors.chunks(pa.array(text, pa.large_string()))]
-        return pd.Series(np.concatenate(found) if found else np.zeros(0, bool))
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = [model.score(text_statistics(t)) >= GOOD_FROM for _, _, t in vectors.chunks(batch.column("text"))]
+            if good:
+                yield batch.filter(pa.array(np.concatenate(good)))
 
-    return docs.where(good(F.col("text").cast("string")))
+    return docs.mapInArrow(tidy(keep), docs.schema)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, held_out_fold: int = 0, folds: int = 5) -> DataFrame:
