@@ -42,3 +42,11 @@ def test_history_window_is_split_by_month(spark, small_dir, capsys):
     plan = _plan(patient_history(common.clean_appointments(spark, small_dir)), capsys)
     windows = [line for line in plan.splitlines() if line.startswith("Arguments") and "sum(_counts" in line and "windowspec" in line]
     assert windows and all("windowspecdefinition(patient_id#" in w and "_month#" in w.split("appointment_date")[0] for w in windows)
+
+
+def test_frequent_patients_are_found_without_parsing_dates(spark, small_dir, capsys, monkeypatch):
+    counted = []
+    spread = reports.spread_join
+    monkeypatch.setattr(reports, "spread_join", lambda rows, other, key, among: counted.append(among) or spread(rows, other, key, among))
+    reports.noshow_training_set_job(spark, small_dir)
+    assert "gettimestamp" not in _plan(counted[0], capsys) and counted[0].columns == ["patient_id"]

@@ -21,3 +21,12 @@ def cluster(conf):
 ])
 def test_jobs_on_a_cluster_find_a_folder_for_their_outputs(conf, root):
     assert session.output_root(cluster(conf)) == root
+
+
+@pytest.mark.parametrize("given, kept", [({}, "8000"), ({session.METHOD_LIMIT_KEY: "65535"}, "65535")])
+def test_long_cleaning_rules_run_as_methods_that_the_jvm_compiles(given, kept):
+    class Conf(dict):
+        set = dict.__setitem__
+
+    prepared = session.prepare(SimpleNamespace(conf=Conf(given)))
+    assert prepared.conf[session.METHOD_LIMIT_KEY] == kept

@@ -15,6 +15,7 @@ from wardline.functions import (
     comorbidity_segment,
     flag,
     month_of,
+    normalize_patient_id,
     round_half_even,
 )
 from wardline.functions.dates import AGE_BANDS
@@ -344,11 +345,13 @@ HISTORY_COLUMNS = ["past_appointments", "past_no_show_rate"]
 def noshow_training_set_job(spark: SparkSession, source_dir: str, with_history: bool = True) -> DataFrame:
     """Cleaned appointments enriched for the no-show models, with or without the patient's past attendance."""
     appts = common.clean_appointments(spark, source_dir)
+    # Frequent patients are found before cleaning, which would parse every date once more.
+    booked = common.raw(spark, source_dir, "appointments").where("patient_id IS NOT NULL")
     rows = noshow_features(
         history.patient_history(appts) if with_history else appts,
         common.clean_patients(spark, source_dir),
         common.clean_providers(spark, source_dir),
-        counted=appts,
+        counted=booked.select(normalize_patient_id("patient_id").alias("patient_id")),
     )
     return rows.where(
         F.col("future_no_show_flag").isNotNull() & F.col("patient_age").isNotNull() & F.col("wait_days").isNotNull()
