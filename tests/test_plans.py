@@ -44,6 +44,11 @@ def test_history_window_is_split_by_month(spark, small_dir, capsys):
     assert windows and all("windowspecdefinition(patient_id#" in w and "_month#" in w.split("appointment_date")[0] for w in windows)
 
 
+def test_history_brings_in_earlier_months_without_a_join(spark, small_dir, capsys):
+    plan = _plan(patient_history(common.clean_appointments(spark, small_dir)), capsys)
+    assert "Join" not in plan and "Union" in plan
+
+
 def test_frequent_patients_are_found_without_parsing_dates(spark, small_dir, capsys, monkeypatch):
     counted = []
     spread = reports.spread_join
