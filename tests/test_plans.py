@@ -49,6 +49,13 @@ def test_history_brings_in_earlier_months_without_a_join(spark, small_dir, capsy
     assert "Join" not in plan and "Union" in plan
 
 
+def test_history_report_cleans_the_appointments_once(spark, small_dir):
+    report = reports.patient_appointment_history_job(spark, small_dir)
+    report.collect()
+    final = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+
+
 def test_frequent_patients_are_found_without_parsing_dates(spark, small_dir, capsys, monkeypatch):
     counted = []
     spread = reports.spread_join
